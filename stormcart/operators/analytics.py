@@ -144,10 +144,12 @@ def late_arrival_report(sales: DataFrame) -> DataFrame:
 
 def supermarket_price_comparison(clean: DataFrame) -> DataFrame:
     """Shelf price of each product at each chain, ranked within products sold by 2+ chains."""
+    # Ranked on the exact decimal mean, so equal means tie whatever the summation order.
     per = clean.groupBy("product_name", "supermarket_name").agg(
         F.count(F.lit(1)).alias("n_captures"),
         F.min("price_gbp").alias("min_price"),
         F.avg("price_gbp").alias("avg_price"),
+        (F.sum(F.col("price_gbp").cast("decimal(38,10)")) / F.count(F.lit(1))).alias("_exact_avg"),
     )
     by_product = Window.partitionBy("product_name")
     ranked = per.withColumn("_chains", F.count(F.lit(1)).over(by_product)).where(F.col("_chains") >= 2)
@@ -157,7 +159,7 @@ def supermarket_price_comparison(clean: DataFrame) -> DataFrame:
         "n_captures",
         "min_price",
         "avg_price",
-        F.dense_rank().over(Window.partitionBy("product_name").orderBy("avg_price")).cast("int").alias("price_rank"),
+        F.dense_rank().over(Window.partitionBy("product_name").orderBy("_exact_avg")).cast("int").alias("price_rank"),
     )
 
 

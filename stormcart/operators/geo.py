@@ -79,7 +79,7 @@ def count_box_violations(stations: DataFrame) -> DataFrame:
 
 def restrict_to_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``other`` (a semi join; no duplication)."""
-    return df.join(other.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    return df.join(other.select(key).where(F.col(key).isNotNull()), key, "left_semi").select(*df.columns)
 
 
 def restrict_cities_to_sales(gazetteer: DataFrame, clean_sales: DataFrame) -> DataFrame:
@@ -189,8 +189,8 @@ def nearest_neighbor(
     candidate, or without coordinates, get no row. Returns
     ``query_key + payload + distance_km``.
 
-    Both inputs and each level's unresolved queries are checkpointed to the shared
-    folder, so every level is a short plan over materialized inputs.
+    Each level's resolved queries are checkpointed to the shared folder, so a level's
+    plan only reads small materialized results of the levels before it.
     """
     query_key = list(query_key)
     keys = list(keys)
@@ -205,7 +205,7 @@ def nearest_neighbor(
         "_qlat",
         "_qlng",
         "_q",
-    ).checkpoint(eager=True)
+    )
     cand_cols = list(dict.fromkeys(keys + payload + list(tiebreak)))
     c = _with_xyz(
         located(candidates, cand_lat, cand_lng).select(
@@ -214,7 +214,7 @@ def nearest_neighbor(
         "_clat",
         "_clng",
         "_k",
-    ).checkpoint(eager=True)
+    )
     if levels is None:
         levels = grid_levels(c)
 
@@ -237,7 +237,7 @@ def nearest_neighbor(
         bound = _chord_to_km(h) * (1 - 1e-9)
         certain = best.where(F.col("_best.distance_km") < F.lit(bound)).checkpoint(eager=True)
         resolved.append(certain)
-        remaining = remaining.join(certain, same_key(remaining, certain), "left_anti").checkpoint(eager=True)
+        remaining = remaining.join(certain, same_key(remaining, certain), "left_anti")
         if remaining.isEmpty():
             break
     else:

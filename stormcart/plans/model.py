@@ -21,12 +21,14 @@ class SalesWeather:
 
     ``strategy`` chooses the city-station lookup: ``"two_stage"`` (each station picks
     its nearest city, each city keeps its closest picker) or ``"nearest"`` (each city
-    gets its truly nearest station).
+    gets its truly nearest station). A ``lookup`` already built (e.g. read back from
+    the silver layer) replaces the matching.
     """
 
-    def __init__(self, raw: RawTables, strategy: str = "two_stage"):
+    def __init__(self, raw: RawTables, strategy: str = "two_stage", lookup: DataFrame | None = None):
         self.raw = raw
         self.strategy = strategy
+        self._given_lookup = lookup
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, strategy: str = "two_stage") -> SalesWeather:
@@ -75,6 +77,8 @@ class SalesWeather:
         At most one row per gazetteer name; materialized once since the weather and
         sales joins both read it.
         """
+        if self._given_lookup is not None:
+            return self._given_lookup
         return self._lookup().checkpoint(eager=True)
 
     def _lookup(self) -> DataFrame:

@@ -8,6 +8,7 @@ to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the context.
+
+    In local mode (one machine, so any folder is shared) a fresh temporary folder is
+    used when none is configured; on a cluster a missing setting is an error.
+    """
     found = checkpoint_dir(spark)
+    if not found and spark.sparkContext.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="stormcart-checkpoints-")
+        spark.sparkContext.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
