@@ -57,5 +57,8 @@ STATION_FIELDS = (
     ("name", 42, 30, "string"),
 )
 
+# Reader options for headerless weather CSV files: empty fields are NULL.
+WEATHER_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE"}
+
 SALES_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 WEATHER_COLUMNS = [f.name for f in WEATHER_SCHEMA.fields]
