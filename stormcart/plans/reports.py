@@ -480,3 +480,21 @@ def unmatched_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows cleaning removes, with the reason (see ``plans.jobs`` for the quarantine write)."""
     return sales.sales_rejects(RawTables.load(spark, data_dir).sales)
+
+
+# -- models ----------------------------------------------------------------------
+
+
+def sales_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model of daily category units on temperature, rain and weekend."""
+    from stormcart.operators.models import sales_weather_regression as fit
+
+    return fit(_model(spark, data_dir).silver_rows)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's daily units per category and city from recent sales and weather."""
+    from stormcart.operators.models import demand_forecast
+
+    m = _model(spark, data_dir)
+    return demand_forecast(m.silver_rows, m.city_weather)
