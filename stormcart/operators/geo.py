@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormcart.session import materialize
 from stormcart.functions.columns import (
     EARTH_RADIUS_KM,
     UK_LAT_MAX,
@@ -82,11 +83,10 @@ def restrict_to_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(key).where(F.col(key).isNotNull()), key, "left_semi").select(*df.columns)
 
 
-def restrict_cities_to_sales(gazetteer: DataFrame, clean_sales: DataFrame) -> DataFrame:
-    """Gazetteer rows whose normalized name is among the cleaned sales cities."""
+def restrict_cities_to_sales(gazetteer: DataFrame, sale_city_keys: DataFrame) -> DataFrame:
+    """Gazetteer rows whose normalized name is among the sales ``city_clean`` keys."""
     cities = gazetteer.select("city", "lat", "lng", normalize_key("city").alias("city_clean"))
-    sale_keys = clean_sales.select(normalize_key("city").alias("city_clean"))
-    return restrict_to_keys(cities, sale_keys, "city_clean")
+    return restrict_to_keys(cities, sale_city_keys.select("city_clean"), "city_clean")
 
 
 def located(df: DataFrame, lat: str, lng: str) -> DataFrame:
@@ -145,8 +145,10 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     """Cell sizes to try, starting from the candidates' density.
 
-    The first size gives about one distinct candidate location per cell over the area
-    the candidates span (from one aggregation of their 3-D extent); each later size is four times
+    The first size puts about sixteen distinct candidate locations in a cell over the
+    area the candidates span (from one aggregation of their 3-D extent), so the first
+    level usually resolves every query while the work per query stays bounded by the
+    local density; each later size is four times
     larger, up to the size at which one block covers the whole sphere.
     """
     row = candidates_xyz.agg(
@@ -158,7 +160,7 @@ def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
         return []
     ext = sorted(float(row[f"e{a}"] or 0.0) for a in "xyz")
     area = max(ext[1] * ext[2], 1e-12)
-    h = min(max(2.0 * math.sqrt(area / n), 1e-6), 2.0)
+    h = min(max(8.0 * math.sqrt(area / n), 1e-6), 2.0)
     levels = []
     while h < 2.0:
         levels.append(h)
@@ -235,7 +237,7 @@ def nearest_neighbor(
         best = best_of(qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner"))
         # Strictly inside the certified radius: nothing outside the block can tie.
         bound = _chord_to_km(h) * (1 - 1e-9)
-        certain = best.where(F.col("_best.distance_km") < F.lit(bound)).checkpoint(eager=True)
+        certain = materialize(best.where(F.col("_best.distance_km") < F.lit(bound)), "nearest")
         resolved.append(certain)
         remaining = remaining.join(certain, same_key(remaining, certain), "left_anti")
         if remaining.isEmpty():
@@ -343,8 +345,8 @@ def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds
     ).dropDuplicates()
     pts = _city_points(cities)
     matched = []
-    cities_left = pts.select("city_clean").distinct().checkpoint(eager=True)
-    stations_left = st.checkpoint(eager=True)
+    cities_left = materialize(pts.select("city_clean").distinct(), "cities-left")
+    stations_left = materialize(st, "stations-left")
     for _ in range(max_rounds):
         pts_left = pts.join(cities_left, "city_clean", "left_semi")
         city_best = (
@@ -380,12 +382,12 @@ def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds
             )
             .select("station_id", F.col("_cand_city").alias("city_clean"))
         )
-        pairs = city_best.join(station_best, ["city_clean", "station_id"], "inner").checkpoint(eager=True)
+        pairs = materialize(city_best.join(station_best, ["city_clean", "station_id"], "inner"), "pairs")
         if pairs.isEmpty():
             break
         matched.append(pairs)
-        cities_left = cities_left.join(pairs, "city_clean", "left_anti").checkpoint(eager=True)
-        stations_left = stations_left.join(pairs, "station_id", "left_anti").checkpoint(eager=True)
+        cities_left = materialize(cities_left.join(pairs, "city_clean", "left_anti"), "cities-left")
+        stations_left = materialize(stations_left.join(pairs, "station_id", "left_anti"), "stations-left")
         if cities_left.isEmpty() or stations_left.isEmpty():
             break
     if not matched:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from stormcart.functions.columns import prefixed_id
 from stormcart.session import require_checkpoint_dir
 
-# Hash buckets per ordering-key value. A key value is numbered by up to this many
-# window groups, so a hot key is spread over as many tasks.
-DEFAULT_SALT_BUCKETS = 512
+# Rows per hash bucket when a key value is split: each bucket is numbered by one
+# window group (one task), so no task sorts more than about this many rows.
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
 def number_rows_by_key(
@@ -35,17 +35,25 @@ def number_rows_by_key(
     id_col: str,
     prefix: str,
     start: int = 101,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``id_col`` = ``prefix`` + (start - 1 + n), n running 1..N with ``key`` ascending.
 
-    Rows with a smaller ``key`` always get smaller numbers. Inside one key value the
-    order is ``(hash bucket, *order_within)``, which is deterministic as long as
-    ``order_within`` is a total order (e.g. every column of a de-duplicated table), so
-    a recomputed partition gets the same ids.
+    Rows with a smaller ``key`` always get smaller numbers. Each key value is split
+    into ceil(rows / ``rows_per_bucket``) hash buckets, so a key holding a third of all
+    rows is numbered by many tasks. Inside one key value the order is
+    ``(bucket, *order_within)``, deterministic as long as ``order_within`` is a total
+    order (e.g. every column of a de-duplicated table), so a recomputed partition gets
+    the same ids. Only two small tables - rows per key, rows per bucket - are summed.
     """
     order_within = list(order_within)
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_within), F.lit(salt_buckets)))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows")).select(
+        F.col(key).alias("_kkey"),
+        F.greatest(F.lit(1), F.ceil(F.col("_key_rows") / F.lit(rows_per_bucket))).alias("_nbuckets"),
+    )
+    keyed = df.join(per_key, F.col(key).eqNullSafe(F.col("_kkey")), "inner").withColumn(
+        "_bucket", F.pmod(F.xxhash64(*order_within), F.col("_nbuckets"))
+    ).drop("_kkey", "_nbuckets")
     sizes = keyed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.col(key).asc_nulls_first(), "_bucket").rowsBetween(
         Window.unboundedPreceding, -1

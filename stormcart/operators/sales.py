@@ -18,7 +18,7 @@ from stormcart.functions.columns import (
     is_weekend,
     normalize_key,
 )
-from stormcart.operators.keys import DEFAULT_SALT_BUCKETS, number_rows_by_key
+from stormcart.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows_by_key
 
 
 def incomplete(df: DataFrame) -> F.Column:
@@ -42,8 +42,23 @@ def drop_null_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
-    """One copy of each distinct complete sales row."""
-    return drop_null_rows(sales).dropDuplicates()
+    """One copy of each distinct complete sales row.
+
+    Copies are rare, so combining them inside each map task saves almost nothing; the
+    rows are hash-partitioned on every column instead and de-duplicated after that
+    single shuffle, spread over all shuffle partitions.
+    """
+    complete = drop_null_rows(sales)
+    return complete.repartition(*[F.col(f"`{c}`") for c in complete.columns]).dropDuplicates()
+
+
+def sales_city_keys(sales: DataFrame) -> DataFrame:
+    """Distinct normalized cities of the sales cleaning keeps.
+
+    De-duplication never removes a city (every copy has the same city), so the keys
+    come from the complete rows directly, without the de-duplicating shuffle.
+    """
+    return drop_null_rows(sales).select(normalize_key("city").alias("city_clean")).distinct()
 
 
 def sales_rejects(sales: DataFrame) -> DataFrame:
@@ -73,7 +88,7 @@ def with_sale_attributes(clean: DataFrame) -> DataFrame:
     )
 
 
-def prepare_sales(clean: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+def prepare_sales(clean: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Cleaned sales with derived columns and ``transc_id`` numbered by capture date."""
     base_cols = clean.columns
     enriched = with_sale_attributes(clean)
@@ -83,6 +98,6 @@ def prepare_sales(clean: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS) ->
         order_within=base_cols,
         id_col="transc_id",
         prefix="transc_",
-        salt_buckets=salt_buckets,
+        rows_per_bucket=rows_per_bucket,
     )
     return numbered.select(*enriched.columns, "transc_id")

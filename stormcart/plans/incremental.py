@@ -31,7 +31,7 @@ from stormcart.operators import sales as sales_ops
 from stormcart.operators.keys import number_rows_sorted
 from stormcart.operators.star import PRODUCT_KEY
 from stormcart.plans.model import SalesWeather
-from stormcart.session import fresh_work_dir
+from stormcart.session import fresh_work_dir, materialize
 from stormcart.sources.sinks import write_parquet
 from stormcart.sources.tables import RawTables
 
@@ -86,8 +86,8 @@ def dim_product_upsert(spark: SparkSession, data_dir: str, n_merges: int = 4) ->
         _landing_day(SalesWeather.load(spark, data_dir).silver_rows)
         .select(*PRODUCT_KEY, "_batch")
         .distinct()
-        .checkpoint(eager=True)
     )
+    silver = materialize(silver, "product-first-landing")
     days = [r["_batch"] for r in silver.select("_batch").distinct().orderBy("_batch").collect()]
     stored = spark.createDataFrame(
         [], "product_name string, category_name string, unit string, price_unit_gbp double, product_id string"

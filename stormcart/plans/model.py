@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcart.operators import enrich, geo, sales, weather
+from stormcart.session import materialize
 from stormcart.sources.tables import RawTables
 
 
@@ -64,7 +65,8 @@ class SalesWeather:
         Bounded by the gazetteer, and read by every matching step, so it is
         materialized once in the shared checkpoint folder.
         """
-        return geo.restrict_cities_to_sales(self.raw.gazetteer, self.clean).checkpoint(eager=True)
+        keys = sales.sales_city_keys(self.raw.sales)
+        return materialize(geo.restrict_cities_to_sales(self.raw.gazetteer, keys), "cities")
 
     @cached_property
     def nearest_city_per_station(self) -> DataFrame:
@@ -79,7 +81,7 @@ class SalesWeather:
         """
         if self._given_lookup is not None:
             return self._given_lookup
-        return self._lookup().checkpoint(eager=True)
+        return materialize(self._lookup(), "lookup")
 
     def _lookup(self) -> DataFrame:
         if self.strategy == "two_stage":

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -61,3 +61,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used working folder (one per run) under the shared folder."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the written table.
+
+    This cuts the lineage like a reliable checkpoint, but runs the plan only once
+    (an eager checkpoint computes it a second time to save it), and the re-read table
+    carries real file sizes for the planner's join decisions.
+    """
+    path = fresh_work_dir(df.sparkSession, f"materialized/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stormcart.functions.columns import normalize_key, pence, utc_midnight_seconds
 from stormcart.operators import enrich, sales, weather
+from stormcart.session import materialize
 from stormcart.sources.schemas import SALES_COLUMNS, SALES_SCHEMA, WEATHER_CSV_OPTIONS, WEATHER_SCHEMA
 from stormcart.streaming.ingest import landed_files
 
@@ -148,7 +149,7 @@ def sales_enrichment_stream(
     ``lookup`` and ``daily`` are fixed tables; the per-city weather is materialized
     once (bounded by cities x days) and joined to every micro-batch.
     """
-    city_weather = enrich.attach_city(enrich.weather_for_stations(daily, lookup), lookup).checkpoint(eager=True)
+    city_weather = materialize(enrich.attach_city(enrich.weather_for_stations(daily, lookup), lookup), "city-weather")
     stream = landed_files(spark, landing, "parquet", SALES_SCHEMA, None, max_files_per_trigger)
     rows = sales.with_sale_attributes(deduplicated_clean_sales(stream))
     enriched = enrich.attach_weather(rows, city_weather, "inner")
