@@ -11,14 +11,15 @@ from __future__ import annotations
 
 SALES_COLS = "supermarket_name, product_name, category_name, unit, price_gbp, price_unit_gbp, capture_date, city, loaded_at"
 
-# Shared building blocks, in dependency order.
+# Shared building blocks, in dependency order. A NaN is any value that is neither
+# finite nor infinite (this also catches NaN bit patterns isnan() does not report).
 _CLEAN = f"""
 clean_sales AS (
   SELECT DISTINCT {SALES_COLS}
   FROM retail_sales
   WHERE supermarket_name IS NOT NULL AND product_name IS NOT NULL AND category_name IS NOT NULL
-    AND unit IS NOT NULL AND price_gbp IS NOT NULL AND NOT isnan(price_gbp)
-    AND price_unit_gbp IS NOT NULL AND NOT isnan(price_unit_gbp)
+    AND unit IS NOT NULL AND price_gbp IS NOT NULL AND (isfinite(price_gbp) OR isinf(price_gbp))
+    AND price_unit_gbp IS NOT NULL AND (isfinite(price_unit_gbp) OR isinf(price_unit_gbp))
     AND capture_date IS NOT NULL AND city IS NOT NULL AND loaded_at IS NOT NULL
 )"""
 
