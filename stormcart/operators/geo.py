@@ -14,9 +14,9 @@ point outside the 3x3x3 block of cells around a query lies at chord distance >=
    ``h`` - no candidate outside the block can beat or tie it - and
 3. retries the unresolved queries with cells four times larger.
 
-Only queries with no candidate anywhere near reach the last, exact step, which
-compares them with every candidate sharing their join keys. Results are identical to
-an all-pairs search, including tie-breaking.
+Only queries with no candidate anywhere near reach the last level, whose cells are so
+large that every candidate sharing the query's keys is in its block. Results are
+identical to an all-pairs search, including tie-breaking.
 """
 
 from __future__ import annotations
@@ -243,11 +243,13 @@ def nearest_neighbor(
         if remaining.isEmpty():
             break
     else:
-        # Exact last step for queries with nothing nearby: all candidates with equal keys.
-        cfull = c.select(*cand_cols, "_clat", "_clng")
-        rest = remaining.select(*query_key, "_qlat", "_qlng")
-        last_pairs = rest.join(cfull, keys, "inner") if keys else rest.crossJoin(cfull)
-        resolved.append(best_of(last_pairs))
+        # Last level for queries with nothing nearby: cells of size 2 put the whole unit
+        # sphere inside every block, so the best candidate found is exact.
+        qe = remaining.select(*query_key, "_qlat", "_qlng", _neighbour_cells("_q", 2.0).alias("_n")).select(
+            *query_key, "_qlat", "_qlng", "_n.*"
+        )
+        ce = c.select(*cand_cols, "_clat", "_clng", *_cell("_k", 2.0))
+        resolved.append(best_of(qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner")))
     out = reduce(DataFrame.unionByName, resolved)
     return out.select(
         *query_key,

@@ -9,7 +9,7 @@ while the heavy work stays spread over the cluster:
   key that holds a third of all rows is numbered by many tasks. Only a small table
   of bucket sizes is summed in order.
 * ``number_rows_sorted`` - ids follow a full sort order. The rows are range
-  partitioned and sorted by Spark, pinned with a reliable checkpoint, and each
+  partitioned and sorted by Spark, pinned as a written table, and each
   partition's rows are offset by the sizes of the partitions before it.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import prefixed_id
-from stormcart.session import require_checkpoint_dir
+from stormcart.session import materialize, require_checkpoint_dir
 
 # Rows per hash bucket when a key value is split: each bucket is numbered by one
 # window group (one task), so no task sorts more than about this many rows.
@@ -84,9 +84,9 @@ def number_rows_sorted(
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..N in ``order_by`` order (ties in any order).
 
-    The sorted, partition-tagged rows are written once to the session's reliable
-    checkpoint folder, so the numbering cannot change if an executor is lost and a
-    partition is recomputed.
+    The sorted, partition-tagged rows are written once to the session's shared folder,
+    so the numbering cannot change if an executor is lost and a partition is
+    recomputed.
     """
     require_checkpoint_dir(df.sparkSession)
     cols = list(df.columns)
@@ -95,7 +95,8 @@ def number_rows_sorted(
         *cols,
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    )
+    tagged = materialize(tagged, "sorted-ids")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a size known in advance, safe to broadcast.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,18 +144,21 @@ def demand_forecast(silver: DataFrame, city_weather: DataFrame, history_days: in
     daily = silver.groupBy("category_name", "city_clean", "capture_date").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
     )
-    end = daily.agg(F.max("capture_date").alias("end"))
-    window_days = end.select(
-        F.explode(F.sequence(F.date_sub("end", history_days - 1), F.col("end"))).alias("capture_date"), "end"
-    )
-    pairs = daily.select("category_name", "city_clean").distinct()
-    grid = pairs.crossJoin(window_days)
-    filled = grid.join(daily, ["category_name", "city_clean", "capture_date"], "left").select(
-        "category_name", "city_clean", "capture_date", "end", F.coalesce("units", F.lit(0)).alias("units")
-    )
-    base = filled.groupBy("category_name", "city_clean", F.dayofweek("capture_date").alias("_dow"), "end").agg(
-        F.avg("units").alias("base_units")
+    end = daily.agg(F.max("capture_date").alias("end")).first()["end"]
+    pairs_cols = ["category_name", "city_clean"]
+    if end is None:
+        return silver.sparkSession.createDataFrame(
+            [], "category_name string, city_clean string, forecast_date date, day_name string, "
+            "base_units double, rain_factor double, forecast_units double"
+        )
+    end_lit = F.lit(end)
+    first = F.date_sub(end_lit, history_days - 1)
+    pairs = daily.select(*pairs_cols).distinct()
+    grid = pairs.select(*pairs_cols, F.explode(F.sequence(first, end_lit)).alias("capture_date"))
+    filled = grid.join(daily, [*pairs_cols, "capture_date"], "left").select(
+        *pairs_cols, "capture_date", F.coalesce("units", F.lit(0)).alias("units")
     )
+    base = filled.groupBy(*pairs_cols, F.dayofweek("capture_date").alias("_dow")).agg(F.avg("units").alias("base_units"))
     # Category rain response over all history.
     wet = (
         silver.groupBy("category_name", "city_clean", "capture_date", "rain_category")
@@ -167,16 +170,16 @@ def demand_forecast(silver: DataFrame, city_weather: DataFrame, history_days: in
         )
         .select("category_name", (F.try_divide(F.col("_rainy"), F.col("_dry")) - 1).alias("rain_response"))
     )
-    cw = city_weather.where(F.col("date").isNotNull()).crossJoin(end).where(
-        F.col("date").between(F.date_sub("end", history_days - 1), F.col("end"))
-    )
-    rain_share = cw.groupBy("city_clean").agg(
-        F.avg(F.when(F.col("date") > F.date_sub("end", 7), (F.col("rain_category") == "Rainy").cast("double"))).alias("_p7"),
+    recent = city_weather.where(F.col("date").between(first, end_lit))
+    rain_share = recent.groupBy("city_clean").agg(
+        F.avg(F.when(F.col("date") > F.date_sub(end_lit, 7), (F.col("rain_category") == "Rainy").cast("double"))).alias("_p7"),
         F.avg((F.col("rain_category") == "Rainy").cast("double")).alias("_pall"),
     )
-    horizon = end.select(F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon_days))).alias("forecast_date"))
-    fc = pairs.crossJoin(horizon).withColumn("_dow", F.dayofweek("forecast_date"))
-    fc = fc.join(base.drop("end"), ["category_name", "city_clean", "_dow"], "left")
+    horizon = F.sequence(F.date_add(end_lit, 1), F.date_add(end_lit, horizon_days))
+    fc = pairs.select(*pairs_cols, F.explode(horizon).alias("forecast_date")).withColumn(
+        "_dow", F.dayofweek("forecast_date")
+    )
+    fc = fc.join(base, [*pairs_cols, "_dow"], "left")
     fc = fc.join(wet, "category_name", "left").join(rain_share, "city_clean", "left")
     factor = F.greatest(
         F.lit(0.0),

@@ -18,24 +18,37 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def null_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
-    """One row per column: row_count, null_count and null_pct (NaN is a value, not NULL)."""
+def _distinct_rows(df: DataFrame) -> F.Column:
+    """Distinct whole rows (NULLs equal to NULLs, NaN to NaN), as one aggregate."""
+    return F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+
+
+def null_profile(df: DataFrame, table_name: str | None = None, with_duplicates: bool = False) -> DataFrame:
+    """One row per column: row_count, null_count and null_pct (NaN is a value, not NULL).
+
+    With ``with_duplicates`` the table's surplus whole-row copies are added to every
+    row, computed in the same aggregation.
+    """
     cols = df.columns
+    extra = [_distinct_rows(df).alias("_distinct")] if with_duplicates else []
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+        *extra,
     )
     stack = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(cols)])
     )
-    long = wide.select(F.col("_rows").alias("row_count"), stack.alias("_s")).select(
-        "row_count", "_s.column_name", "_s.null_count"
+    keep = ["_distinct"] if with_duplicates else []
+    long = wide.select(F.col("_rows").alias("row_count"), *keep, stack.alias("_s")).select(
+        "row_count", *keep, "_s.column_name", "_s.null_count"
     )
     out = long.select(
         "column_name",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("null_count").cast("long").alias("null_count"),
         percent("null_count", F.when(F.col("row_count") > 0, F.col("row_count"))).alias("null_pct"),
+        *([(F.col("row_count") - F.col("_distinct")).cast("long").alias("duplicate_rows")] if with_duplicates else []),
     )
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
@@ -57,12 +70,10 @@ def null_profile_wide(df: DataFrame) -> DataFrame:
 
 def duplicate_count(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """row_count, distinct whole rows (NULLs and NaNs equal) and the surplus copies."""
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    out = rows.crossJoin(distinct_rows).select(
-        F.col("row_count").cast("long"),
-        F.col("distinct_rows").cast("long"),
-        (F.col("row_count") - F.col("distinct_rows")).cast("long").alias("duplicate_rows"),
+    out = df.agg(F.count(F.lit(1)).alias("_rows"), _distinct_rows(df).alias("_distinct")).select(
+        F.col("_rows").cast("long").alias("row_count"),
+        F.col("_distinct").cast("long").alias("distinct_rows"),
+        (F.col("_rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"),
     )
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
@@ -73,7 +84,7 @@ def quality_report(stages: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     """Null profile and duplicate count of each (stage, table name, table), one row per column."""
     out = None
     for stage, name, df in stages:
-        prof = null_profile(df).crossJoin(duplicate_count(df).select("duplicate_rows"))
+        prof = null_profile(df, with_duplicates=True)
         prof = prof.select(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), *prof.columns)
         out = prof if out is None else out.unionByName(prof)
     return out
