@@ -332,69 +332,72 @@ def match_stations_nearest(stations: DataFrame, cities: DataFrame) -> DataFrame:
     ).select("city_clean", F.col("_b.station_id").alias("station_id"), F.col("_b.distance_km").alias("distance_km"))
 
 
-def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Greedy stable matching of cities and stations by distance, one station per city.
 
-    Edges are ordered by (distance, city_clean, station_id). A pair where the city's
-    best remaining station and the station's best remaining city point at each other
-    is the first edge greedy matching would take among their edges, so all such pairs
-    are matched together in one round; the rest repeat with what is left. Each round
-    is two nearest-neighbour searches, and its result is checkpointed to the shared
-    folder so the lineage stays short.
+    Edges are ordered by (distance, city_clean, station_id); greedy matching takes the
+    smallest remaining edge and removes both ends. A pair that is the best remaining
+    edge of both its city and its station is an edge greedy takes, so every such pair
+    is matched in one round. The rounds run on the edges no longer than a radius R
+    (a grid radius join): those are exactly the first edges greedy looks at, so the
+    rounds are exact until no edge between unmatched cities and stations is that
+    short, and then R grows fourfold. Every round's result is a written table.
     """
     st = located(stations, "latitude", "longitude").select(
         "station_id", F.col("latitude").alias("_st_lat"), F.col("longitude").alias("_st_lng")
     ).dropDuplicates()
     pts = _city_points(cities)
-    matched = []
-    cities_left = materialize(pts.select("city_clean").distinct(), "cities-left")
-    stations_left = materialize(st, "stations-left")
+    spark = pts.sparkSession
+    empty = spark.createDataFrame([], "city_clean string, station_id string, distance_km double")
+    levels = grid_levels(_with_xyz(st, "_st_lat", "_st_lng", "_k"))
+    if not levels or pts.isEmpty():
+        return empty
+    radius = _chord_to_km(levels[0])
+    longest = math.pi * EARTH_RADIUS_KM
+
+    rounds: list[DataFrame] = []
+
+    def unmatched(df: DataFrame, key: str) -> DataFrame:
+        out = df
+        for r in rounds:
+            out = out.join(r.select(key), key, "left_anti")
+        return out
+
+    edges = None
     for _ in range(max_rounds):
-        pts_left = pts.join(cities_left, "city_clean", "left_semi")
-        city_best = (
-            nearest_neighbor(
-                pts_left,
-                stations_left,
-                query_key=["city_clean", "lat", "lng"],
-                query_lat="lat",
-                query_lng="lng",
-                cand_lat="_st_lat",
-                cand_lng="_st_lng",
-                payload=["station_id"],
-                tiebreak=["station_id"],
+        if edges is None:
+            cities_left = materialize(unmatched(pts, "city_clean"), "cities-left")
+            stations_left = materialize(unmatched(st, "station_id"), "stations-left")
+            if cities_left.isEmpty() or stations_left.isEmpty():
+                break
+            pairs = within_radius_pairs(
+                cities_left, stations_left, radius, query_lat="lat", query_lng="lng", cand_lat="_st_lat", cand_lng="_st_lng"
             )
-            .groupBy("city_clean")
-            .agg(F.min(F.struct("distance_km", "station_id")).alias("_b"))
-            .select("city_clean", F.col("_b.station_id").alias("station_id"), F.col("_b.distance_km").alias("distance_km"))
-        )
-        city_pts = pts_left.select(
-            F.col("city_clean").alias("_cand_city"), F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng")
-        )
-        station_best = (
-            nearest_neighbor(
-                stations_left,
-                city_pts,
-                query_key=["station_id"],
-                query_lat="_st_lat",
-                query_lng="_st_lng",
-                cand_lat="_c_lat",
-                cand_lng="_c_lng",
-                payload=["_cand_city"],
-                tiebreak=["_cand_city"],
+            edges = materialize(
+                pairs.groupBy("city_clean", "station_id").agg(F.min("distance_km").alias("distance_km")), "edges"
             )
-            .select("station_id", F.col("_cand_city").alias("city_clean"))
+        city_best = edges.groupBy("city_clean").agg(F.min(F.struct("distance_km", "station_id")).alias("_c"))
+        station_best = edges.groupBy("station_id").agg(F.min(F.struct("distance_km", "city_clean")).alias("_s"))
+        mutual = city_best.join(
+            station_best,
+            (city_best["_c.station_id"] == station_best["station_id"]) & (station_best["_s.city_clean"] == city_best["city_clean"]),
+        ).select("city_clean", "station_id", F.col("_c.distance_km").alias("distance_km"))
+        mutual = materialize(mutual, "mutual")
+        if mutual.isEmpty():
+            # No edge this short joins an unmatched city and station: widen the radius.
+            if radius >= longest:
+                break
+            radius = min(radius * 4, longest)
+            edges = None
+            continue
+        rounds.append(mutual)
+        edges = materialize(
+            edges.join(mutual.select("city_clean"), "city_clean", "left_anti").join(
+                mutual.select("station_id"), "station_id", "left_anti"
+            ),
+            "edges",
         )
-        pairs = materialize(city_best.join(station_best, ["city_clean", "station_id"], "inner"), "pairs")
-        if pairs.isEmpty():
-            break
-        matched.append(pairs)
-        cities_left = materialize(cities_left.join(pairs, "city_clean", "left_anti"), "cities-left")
-        stations_left = materialize(stations_left.join(pairs, "station_id", "left_anti"), "stations-left")
-        if cities_left.isEmpty() or stations_left.isEmpty():
-            break
-    if not matched:
-        return pts.sparkSession.createDataFrame([], "city_clean string, station_id string, distance_km double")
-    return reduce(DataFrame.unionByName, matched).select("city_clean", "station_id", "distance_km")
+    return reduce(DataFrame.unionByName, rounds) if rounds else empty
 
 
 def within_radius_pairs(
