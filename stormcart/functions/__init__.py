@@ -2,6 +2,7 @@
 
 from stormcart.functions.columns import (
     EARTH_RADIUS_KM,
+    as_date,
     backfill_midpoint,
     date_key,
     day_name,
@@ -24,6 +25,7 @@ from stormcart.functions.columns import (
 
 __all__ = [
     "EARTH_RADIUS_KM",
+    "as_date",
     "backfill_midpoint",
     "date_key",
     "day_name",

@@ -149,6 +149,6 @@ def unit_vector(lat, lng) -> tuple[Column, Column, Column]:
     return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
 
 
-def is_nan_or_null(c) -> Column:
-    x = _col(c)
-    return x.isNull() | F.isnan(x)
+def as_date(c) -> Column:
+    """A date, timestamp or ISO date string as a date; NULL when it cannot be read."""
+    return _col(c).try_cast("date")

@@ -137,11 +137,6 @@ def _neighbour_cells(prefix: str, h: float) -> Column:
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
 def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     """Cell sizes to try, starting from the candidates' density.
 

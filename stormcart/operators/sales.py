@@ -41,6 +41,16 @@ def drop_null_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     return df.na.drop(how="any", subset=subset)
 
 
+def fill_nulls(df: DataFrame, values: dict) -> DataFrame:
+    """Replace NULLs column by column, e.g. ``{"prcp": 0.0}``."""
+    return df.fillna(values)
+
+
+def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` (one shuffle, partial de-duplication per task)."""
+    return df.select(*columns).distinct()
+
+
 def clean_sales(sales: DataFrame) -> DataFrame:
     """One copy of each distinct complete sales row.
 
