@@ -155,7 +155,7 @@ def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
         return []
     ext = sorted(float(row[f"e{a}"] or 0.0) for a in "xyz")
     area = max(ext[1] * ext[2], 1e-12)
-    h = min(max(8.0 * math.sqrt(area / n), 1e-6), 2.0)
+    h = min(max(4.0 * math.sqrt(area / n), 1e-6), 2.0)
     levels = []
     while h < 2.0:
         levels.append(h)
@@ -214,6 +214,22 @@ def nearest_neighbor(
     )
     if levels is None:
         levels = grid_levels(c)
+    # The neighbour relation between cells is symmetric, so whichever side has fewer
+    # rows is the one copied into its 27 neighbouring cells.
+    explode_queries = q.count() <= c.count()
+
+    def level_pairs(left: DataFrame, h: float) -> DataFrame:
+        if explode_queries:
+            qe = left.select(*query_key, "_qlat", "_qlng", _neighbour_cells("_q", h).alias("_n")).select(
+                *query_key, "_qlat", "_qlng", "_n.*"
+            )
+            ce = c.select(*cand_cols, "_clat", "_clng", *_cell("_k", h))
+        else:
+            qe = left.select(*query_key, "_qlat", "_qlng", *_cell("_q", h))
+            ce = c.select(*cand_cols, "_clat", "_clng", _neighbour_cells("_k", h).alias("_n")).select(
+                *cand_cols, "_clat", "_clng", "_n.*"
+            )
+        return qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner")
 
     def best_of(pairs: DataFrame) -> DataFrame:
         scored = pairs.withColumn("distance_km", haversine_km("_qlat", "_qlng", "_clat", "_clng"))
@@ -225,11 +241,7 @@ def nearest_neighbor(
     resolved = []
     remaining = q
     for h in levels:
-        qe = remaining.select(*query_key, "_qlat", "_qlng", _neighbour_cells("_q", h).alias("_n")).select(
-            *query_key, "_qlat", "_qlng", "_n.*"
-        )
-        ce = c.select(*cand_cols, "_clat", "_clng", *_cell("_k", h))
-        best = best_of(qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner"))
+        best = best_of(level_pairs(remaining, h))
         # Strictly inside the certified radius: nothing outside the block can tie.
         bound = _chord_to_km(h) * (1 - 1e-9)
         certain = materialize(best.where(F.col("_best.distance_km") < F.lit(bound)), "nearest")
@@ -240,11 +252,7 @@ def nearest_neighbor(
     else:
         # Last level for queries with nothing nearby: cells of size 2 put the whole unit
         # sphere inside every block, so the best candidate found is exact.
-        qe = remaining.select(*query_key, "_qlat", "_qlng", _neighbour_cells("_q", 2.0).alias("_n")).select(
-            *query_key, "_qlat", "_qlng", "_n.*"
-        )
-        ce = c.select(*cand_cols, "_clat", "_clng", *_cell("_k", 2.0))
-        resolved.append(best_of(qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner")))
+        resolved.append(best_of(level_pairs(remaining, 2.0)))
     out = reduce(DataFrame.unionByName, resolved)
     return out.select(
         *query_key,

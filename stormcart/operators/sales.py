@@ -71,6 +71,15 @@ def sales_city_keys(sales: DataFrame) -> DataFrame:
     return drop_null_rows(sales).select(normalize_key("city").alias("city_clean")).distinct()
 
 
+def sales_city_days(sales: DataFrame) -> DataFrame:
+    """Distinct (city_clean, capture_date) of the sales cleaning keeps, without de-duplicating."""
+    return (
+        drop_null_rows(sales)
+        .select(normalize_key("city").alias("city_clean"), F.col("capture_date"))
+        .distinct()
+    )
+
+
 def sales_rejects(sales: DataFrame) -> DataFrame:
     """The rows cleaning removes, each with its reason.
 

@@ -324,7 +324,7 @@ def city_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = m.nearest_city_per_station.select("station_id", "distance_km")
     daily = enrich.weather_for_stations(m.daily, lookup).where(F.col("date").isNotNull())
     weather_days = daily.groupBy("station_id").agg(F.count(F.lit(1)).alias("weather_days"))
-    sale_days = m.prepared_rows.select("city_clean", F.col("capture_date").alias("date")).distinct()
+    sale_days = sales.sales_city_days(m.raw.sales).select("city_clean", F.col("capture_date").alias("date"))
     with_station = sale_days.join(lookup.select("city_clean", "station_id"), "city_clean")
     flagged = with_station.join(daily.select("station_id", "date", F.lit(True).alias("_w")), ["station_id", "date"], "left")
     per_city = flagged.groupBy("city_clean").agg(
@@ -379,7 +379,7 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     g = geo.located(m.raw.gazetteer, "lat", "lng").select(
         normalize_key("city").alias("city_clean"), "lat", "lng"
     ).dropDuplicates()
-    days = m.prepared_rows.select("city_clean", F.col("capture_date").alias("date")).distinct()
+    days = sales.sales_city_days(m.raw.sales).select("city_clean", F.col("capture_date").alias("date"))
     queries = days.join(g, "city_clean", "inner")
     st = m.uk_stations.select("station_id", F.col("latitude").alias("_st_lat"), F.col("longitude").alias("_st_lng")).dropDuplicates(["station_id"])
     reporting = _uk_daily(m).where(F.col("date").isNotNull()).select(
