@@ -86,6 +86,28 @@ def rain_lag_sales(silver: DataFrame, city_weather: DataFrame) -> DataFrame:
     return sales_by(joined, ["category_name", "prev_rain_category"], with_units=False)
 
 
+def category_rain_uplift(silver: DataFrame) -> DataFrame:
+    """Units per city-day on rainy versus dry days, per category.
+
+    Raw totals mostly reflect how many rainy and dry days there were; averaging over
+    the city-days on which the category sold isolates the weather effect.
+    """
+    city_days = silver.groupBy("category_name", "city_clean", "capture_date", "rain_category").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units")
+    )
+    rainy = F.col("rain_category") == "Rainy"
+    per = city_days.groupBy("category_name").agg(
+        F.count_if(rainy).alias("rainy_city_days"),
+        F.count_if(~rainy).alias("dry_city_days"),
+        F.avg(F.when(rainy, F.col("_units"))).alias("units_per_rainy_day"),
+        F.avg(F.when(~rainy, F.col("_units"))).alias("units_per_dry_day"),
+    )
+    return per.withColumn(
+        "rain_uplift_pct",
+        F.try_divide(F.col("units_per_rainy_day") - F.col("units_per_dry_day"), F.col("units_per_dry_day")) * F.lit(100.0),
+    )
+
+
 def pearson(x: str, y: str) -> F.Column:
     """Pearson correlation; NULL with fewer than two points or a constant side."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

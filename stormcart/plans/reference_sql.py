@@ -325,6 +325,19 @@ FROM silver s JOIN city_weather w ON s.city_clean = w.city_clean AND s.capture_d
 GROUP BY 1, 2
 """
 
+CATEGORY_RAIN_UPLIFT_SQL = _SILVER_CHAIN + """
+SELECT category_name,
+       count(*) FILTER (WHERE rain_category = 'Rainy') AS rainy_city_days,
+       count(*) FILTER (WHERE rain_category <> 'Rainy') AS dry_city_days,
+       avg(units) FILTER (WHERE rain_category = 'Rainy') AS units_per_rainy_day,
+       avg(units) FILTER (WHERE rain_category <> 'Rainy') AS units_per_dry_day,
+       (avg(units) FILTER (WHERE rain_category = 'Rainy') - avg(units) FILTER (WHERE rain_category <> 'Rainy'))
+         / nullif(avg(units) FILTER (WHERE rain_category <> 'Rainy'), 0) * 1e2 AS rain_uplift_pct
+FROM (SELECT category_name, city_clean, capture_date, rain_category, coalesce(sum(quantity), 0) AS units
+      FROM silver GROUP BY 1, 2, 3, 4) d
+GROUP BY 1
+"""
+
 DIM_DATE_SQL = _SILVER_CHAIN + """
 SELECT capture_date AS full_date, CAST(strftime(capture_date, '%Y%m%d') AS INTEGER) AS date_id,
        CAST(year(capture_date) AS INTEGER) AS year, CAST(month(capture_date) AS INTEGER) AS month,
@@ -461,6 +474,7 @@ REFERENCE_SQL = {
     "rolling_7day_category_revenue": ROLLING_7DAY_CATEGORY_REVENUE_SQL,
     "rain_lag_sales": RAIN_LAG_SALES_SQL,
     "dim_date": DIM_DATE_SQL,
+    "category_rain_uplift": CATEGORY_RAIN_UPLIFT_SQL,
     "dim_supermarket": DIM_SUPERMARKET_SQL,
     "unmatched_sales_audit": UNMATCHED_SALES_AUDIT_SQL,
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,

@@ -440,6 +440,11 @@ def rain_lag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rain_lag_sales(m.silver_rows, m.city_weather)
 
 
+def category_rain_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per city-day on rainy versus dry days, per category."""
+    return analytics.category_rain_uplift(_model(spark, data_dir).silver_rows)
+
+
 def temperature_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.temperature_sales_correlation(_model(spark, data_dir).silver_rows, ["category_name"])
 
