@@ -80,20 +80,41 @@ def sales_city_days(sales: DataFrame) -> DataFrame:
     )
 
 
+def expand_copies(df: DataFrame, count_col: str, chunk: int = 1_000_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (0 drops it), without gathering copies in one task.
+
+    Counts are split into chunks of at most ``chunk`` copies; chunks are spread over the
+    cluster by a round-robin repartition before each is expanded.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    chunks = df.where(n > 0).select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("long"))).alias("_chunk"),
+    )
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.select(*cols, size.alias("_size")).repartition(parts)
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_copy")).drop("_copy")
+
+
 def sales_rejects(sales: DataFrame) -> DataFrame:
     """The rows cleaning removes, each with its reason.
 
-    Among copies of one row the first is the one cleaning would keep: it is rejected
-    as ``incomplete`` when it has a NULL or NaN. Every further copy is a ``duplicate``.
+    Copies of a row are counted with a grouped aggregation (a heavily repeated row
+    collapses inside each map task). The first copy is the one cleaning would keep: it
+    is rejected as ``incomplete`` when it has a NULL or NaN. Every further copy is a
+    ``duplicate``.
     """
     cols = sales.columns
-    copies = Window.partitionBy(*cols).orderBy(F.lit(1))
-    tagged = sales.withColumn("_copy", F.row_number().over(copies))
-    reason = (
-        F.when(F.col("_copy") > 1, F.lit("duplicate"))
-        .when(incomplete(sales), F.lit("incomplete"))
-    )
-    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols, "reason")
+    counted = sales.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    bad = incomplete(counted.select(*cols))
+    duplicates = expand_copies(
+        counted.select(*cols, (F.col("_copies") - 1).alias("_n")), "_n"
+    ).withColumn("reason", F.lit("duplicate"))
+    incompletes = counted.where(bad).select(*cols, F.lit("incomplete").alias("reason"))
+    return duplicates.unionByName(incompletes)
 
 
 def with_sale_attributes(clean: DataFrame) -> DataFrame:

@@ -213,6 +213,20 @@ FROM (
 WHERE prev_date IS NOT NULL AND price <> prev_price
 """
 
+SALES_REJECTS_SQL = f"""
+SELECT {SALES_COLS}, reason FROM (
+  SELECT *,
+         CASE WHEN row_number() OVER (PARTITION BY {SALES_COLS}) > 1 THEN 'duplicate'
+              WHEN supermarket_name IS NULL OR product_name IS NULL OR category_name IS NULL OR unit IS NULL
+                OR price_gbp IS NULL OR NOT (isfinite(price_gbp) OR isinf(price_gbp))
+                OR price_unit_gbp IS NULL OR NOT (isfinite(price_unit_gbp) OR isinf(price_unit_gbp))
+                OR capture_date IS NULL OR city IS NULL OR loaded_at IS NULL THEN 'incomplete'
+         END AS reason
+  FROM retail_sales
+) t
+WHERE reason IS NOT NULL
+"""
+
 DAILY_WEATHER_SQL = _with(_DAILY) + "SELECT * FROM daily"
 
 DAILY_WEATHER_EXTENDED_SQL = _with(_DAILY) + "SELECT * FROM daily_ext"
@@ -439,6 +453,7 @@ FROM groups gr LEFT JOIN far f ON gr.city_clean = f.city_clean
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "clean_sales": CLEAN_SALES_SQL,
+    "sales_rejects": SALES_REJECTS_SQL,
     "load_station_metadata": LOAD_STATION_METADATA_SQL,
     "uk_stations": UK_STATIONS_SQL,
     "count_box_violations": COUNT_BOX_VIOLATIONS_SQL,

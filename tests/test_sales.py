@@ -39,3 +39,9 @@ def test_prepare_sales_derives_columns_and_numbers_by_date(spark):
     assert last["capture_date"] == dt.date(2024, 1, 6) and last["quantity"] is None and last["is_weekend"] == 1
     first = prepared["transc_101"]
     assert first["quantity"] == 4 and first["city_clean"] == "york" and first["day_name"] == "Mon"
+
+
+def test_expand_copies_repeats_rows_in_chunks(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7)], "k string, n long")
+    got = sorted(r["k"] for r in sales.expand_copies(df, "n", chunk=3).collect())
+    assert got == ["b"] + ["c"] * 7
