@@ -137,30 +137,49 @@ def _neighbour_cells(prefix: str, h: float) -> Column:
     )
 
 
+def _levels_from_extent(n: int, extents: list[float]) -> list[float]:
+    if n == 0:
+        return []
+    ext = sorted(extents)
+    area = max(ext[1] * ext[2], 1e-12)
+    h = min(max(4.0 * math.sqrt(area / n), 1e-6), 2.0)
+    levels = []
+    while h < 2.0:
+        levels.append(h)
+        h *= 4.0
+    return levels
+
+
 def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     """Cell sizes to try, starting from the candidates' density.
 
     The first size puts about sixteen distinct candidate locations in a cell over the
     area the candidates span (from one aggregation of their 3-D extent), so the first
     level usually resolves every query while the work per query stays bounded by the
-    local density; each later size is four times
-    larger, up to the size at which one block covers the whole sphere.
+    local density; each later size is four times larger, up to the size at which one
+    block covers the whole sphere.
     """
     row = candidates_xyz.agg(
         F.approx_count_distinct(F.hash(*[f"{prefix}{a}" for a in "xyz"])).alias("n"),
         *[(F.max(f"{prefix}{a}") - F.min(f"{prefix}{a}")).alias(f"e{a}") for a in "xyz"],
     ).first()
-    n = row["n"] or 0
-    if n == 0:
-        return []
-    ext = sorted(float(row[f"e{a}"] or 0.0) for a in "xyz")
-    area = max(ext[1] * ext[2], 1e-12)
-    h = min(max(4.0 * math.sqrt(area / n), 1e-6), 2.0)
-    levels = []
-    while h < 2.0:
-        levels.append(h)
-        h *= 4.0
-    return levels
+    return _levels_from_extent(row["n"] or 0, [float(row[f"e{a}"] or 0.0) for a in "xyz"])
+
+
+def _search_plan(q: DataFrame, c: DataFrame) -> tuple[list[float], bool]:
+    """Grid levels and which side to copy into neighbouring cells, from one aggregation."""
+    tagged = q.select(F.lit(True).alias("_is_q"), *[F.lit(None).cast("double").alias(f"_k{a}") for a in "xyz"]).unionByName(
+        c.select(F.lit(False).alias("_is_q"), *[F.col(f"_k{a}") for a in "xyz"])
+    )
+    cand = ~F.col("_is_q")
+    row = tagged.agg(
+        F.count_if(F.col("_is_q")).alias("nq"),
+        F.count_if(cand).alias("nc"),
+        F.approx_count_distinct(F.when(cand, F.hash(*[f"_k{a}" for a in "xyz"]))).alias("n"),
+        *[(F.max(f"_k{a}") - F.min(f"_k{a}")).alias(f"e{a}") for a in "xyz"],
+    ).first()
+    levels = _levels_from_extent(row["n"] or 0, [float(row[f"e{a}"] or 0.0) for a in "xyz"])
+    return levels, row["nq"] <= row["nc"]
 
 
 def nearest_neighbor(
@@ -212,11 +231,11 @@ def nearest_neighbor(
         "_clng",
         "_k",
     )
-    if levels is None:
-        levels = grid_levels(c)
     # The neighbour relation between cells is symmetric, so whichever side has fewer
     # rows is the one copied into its 27 neighbouring cells.
-    explode_queries = q.count() <= c.count()
+    found_levels, explode_queries = _search_plan(q, c)
+    if levels is None:
+        levels = found_levels
 
     def level_pairs(left: DataFrame, h: float) -> DataFrame:
         if explode_queries:
