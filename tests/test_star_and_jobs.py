@@ -181,3 +181,18 @@ def test_forecast_covers_next_week_for_every_category_city(spark, sf001):
     pairs = SalesWeather.load(spark, sf001).silver_rows.select("category_name", "city_clean").distinct().count()
     assert fc.count() == 7 * pairs
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_keep_unmatched_enrichment_agrees_with_silver_and_audit(spark, sf001):
+    kept = reports.enrich_sales_keep_unmatched(spark, sf001)
+    model = SalesWeather.load(spark, sf001)
+    assert kept.count() == model.prepared.count()
+    with_weather = kept.where(F.col("rain_category").isNotNull()).drop("transc_id")
+    silver = model.silver_rows
+    assert with_weather.count() == silver.count()
+    assert with_weather.select(*silver.columns).exceptAll(silver).count() == 0
+    lookup_cities = {r["city_clean"] for r in model.lookup.select("city_clean").collect()}
+    no_station = kept.where(F.col("station_id").isNull()).select("city_clean").distinct().collect()
+    assert not ({r["city_clean"] for r in no_station} & lookup_cities)
+    audit = {r["reason"]: r["n_sales"] for r in reports.unmatched_sales_audit(spark, sf001).collect()}
+    assert sum(audit.values()) == kept.count() and audit["matched"] == silver.count()
