@@ -398,6 +398,40 @@ SELECT l.city_clean, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_streak, b.st
 FROM (SELECT DISTINCT city_clean FROM lookup) l LEFT JOIN best b ON l.city_clean = b.city_clean
 """
 
+DROP_SPARSE_COLUMNS_SQL = "SELECT station_id, obs_date, element, value, s_flag FROM weather_obs"
+
+NEAREST_REPORTING_STATION_SQL = _with(_CLEAN, _STATIONS, _DAILY) + f"""
+, points AS (
+  SELECT DISTINCT lower(trim(city)) AS city_clean, lat, lng FROM gazetteer_cities WHERE lat IS NOT NULL AND lng IS NOT NULL
+),
+days AS (SELECT DISTINCT lower(trim(city)) AS city_clean, capture_date AS date FROM clean_sales),
+reporting AS (
+  SELECT d.station_id, d.date, d.tavg, d.prcp, u.latitude, u.longitude
+  FROM daily d JOIN (SELECT station_id, min(latitude) AS latitude, min(longitude) AS longitude FROM uk GROUP BY 1) u
+    ON d.station_id = u.station_id
+  WHERE d.date IS NOT NULL
+),
+ranked AS (
+  SELECT y.city_clean, y.date, r.station_id, r.tavg, r.prcp,
+         {_haversine("p.lat", "p.lng", "CAST(r.latitude AS DOUBLE)", "CAST(r.longitude AS DOUBLE)")} AS distance_km
+  FROM days y JOIN points p ON y.city_clean = p.city_clean JOIN reporting r ON r.date = y.date
+)
+SELECT city_clean, date, station_id, distance_km, tavg AS avg_temp, prcp AS precipitation
+FROM (SELECT *, row_number() OVER (PARTITION BY city_clean, date ORDER BY distance_km, station_id) AS rn FROM ranked) t
+WHERE rn = 1
+"""
+
+CITY_STATION_COVERAGE_SQL = _with(_CLEAN, _STATIONS, _CITIES, _MATCH, _DAILY) + """
+, sale_days AS (SELECT DISTINCT lower(trim(city)) AS city_clean, capture_date FROM clean_sales)
+SELECT l.city_clean, l.station_id, n.distance_km,
+       (SELECT count(*) FROM daily d WHERE d.station_id = l.station_id AND d.date IS NOT NULL) AS weather_days,
+       (SELECT count(*) FROM sale_days s WHERE s.city_clean = l.city_clean) AS sales_days,
+       (SELECT count(*) FROM sale_days s WHERE s.city_clean = l.city_clean
+          AND NOT EXISTS (SELECT 1 FROM daily d WHERE d.station_id = l.station_id AND d.date = s.capture_date))
+         AS sales_days_without_weather
+FROM lookup l JOIN ncps n ON l.station_id = n.station_id
+"""
+
 NULL_PROFILE_SALES_SQL = """
 SELECT 'retail_sales' AS table_name, c AS column_name, n AS row_count, nn AS null_count,
        CAST(round(CAST(CAST(nn * 1e2 / n AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS null_pct
@@ -495,4 +529,7 @@ REFERENCE_SQL = {
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "gazetteer_name_conflicts": GAZETTEER_NAME_CONFLICTS_SQL,
+    "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
+    "nearest_reporting_station": NEAREST_REPORTING_STATION_SQL,
+    "city_station_coverage": CITY_STATION_COVERAGE_SQL,
 }
