@@ -17,6 +17,7 @@ def hav(lat1, lon1, lat2, lon2):
 
 
 def _points(n, seed, spread=((49.9, 60.9), (-8.6, 1.9))):
+    # Made-up coordinates for the test, uniform over the UK box.
     rnd = random.Random(seed)
     return [(round(rnd.uniform(*spread[0]), 4), round(rnd.uniform(*spread[1]), 4)) for _ in range(n)]
 
@@ -56,6 +57,7 @@ def test_nearest_neighbor_respects_keys(spark):
 
 
 def test_two_stage_match_leaves_cities_nobody_picked(spark):
+    # Made-up cities and stations for the test.
     cities = spark.createDataFrame([("A", 51.0, 0.0, "a"), ("B", 52.0, 0.0, "b")], "city string, lat double, lng double, city_clean string")
     stations = spark.createDataFrame(
         [("S1", 51.4, 0.0), ("S2", 50.9, 0.0)], "station_id string, latitude double, longitude double"

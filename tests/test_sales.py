@@ -12,6 +12,7 @@ T0 = dt.datetime(2024, 1, 2, 3, 0, 0)
 
 
 def _rows():
+    # Made-up sales rows for the test: a repeat, a redelivery, NULL and NaN values.
     base = ("Shop", "Tea 80 Bags", "drinks", "each", 2.10, 0.70, dt.date(2024, 1, 1), " York ", T0)
     later = base[:-1] + (dt.datetime(2024, 1, 5, 3, 0, 0),)
     null_unit = base[:3] + (None,) + base[4:]

@@ -170,6 +170,7 @@ def test_sampled_estimates_are_repeatable_and_close(spark, sf001):
 def test_correlation_is_null_for_constant_temperature(spark):
     from stormcart.operators.analytics import temperature_sales_correlation
 
+    # Made-up city-days for the test: one category with a constant temperature.
     rows = [("c", "x", f"2024-01-0{d}", 5.0, 1.0 * d) for d in range(1, 5)] + [("k", "x", "2024-01-01", 4.0, 2.0)]
     df = spark.createDataFrame(rows, "category_name string, city_clean string, capture_date string, avg_temp double, price_gbp double")
     got = {r["category_name"]: (r["n_points"], r["correlation"]) for r in temperature_sales_correlation(df).collect()}
