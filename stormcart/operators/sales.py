@@ -110,11 +110,12 @@ def sales_rejects(sales: DataFrame) -> DataFrame:
     cols = sales.columns
     counted = sales.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     bad = incomplete(counted.select(*cols))
-    duplicates = expand_copies(
-        counted.select(*cols, (F.col("_copies") - 1).alias("_n")), "_n"
-    ).withColumn("reason", F.lit("duplicate"))
-    incompletes = counted.where(bad).select(*cols, F.lit("incomplete").alias("reason"))
-    return duplicates.unionByName(incompletes)
+    per_reason = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("_n")),
+        F.struct(F.lit("incomplete").alias("reason"), F.when(bad, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_n")),
+    )
+    tagged = counted.select(*cols, F.explode(per_reason).alias("_r")).select(*cols, "_r.reason", "_r._n")
+    return expand_copies(tagged, "_n")
 
 
 def with_sale_attributes(clean: DataFrame) -> DataFrame:
