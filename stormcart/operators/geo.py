@@ -142,7 +142,7 @@ def _levels_from_extent(n: int, extents: list[float]) -> list[float]:
         return []
     ext = sorted(extents)
     area = max(ext[1] * ext[2], 1e-12)
-    h = min(max(4.0 * math.sqrt(area / n), 1e-6), 2.0)
+    h = min(max(8.0 * math.sqrt(area / n), 1e-6), 2.0)
     levels = []
     while h < 2.0:
         levels.append(h)
@@ -153,11 +153,11 @@ def _levels_from_extent(n: int, extents: list[float]) -> list[float]:
 def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     """Cell sizes to try, starting from the candidates' density.
 
-    The first size puts about sixteen distinct candidate locations in a cell over the
-    area the candidates span (from one aggregation of their 3-D extent), so the first
-    level usually resolves every query while the work per query stays bounded by the
-    local density; each later size is four times larger, up to the size at which one
-    block covers the whole sphere.
+    The first size puts about 64 distinct candidate locations in a cell, spread over
+    the area the candidates span (from one aggregation of their 3-D extent), so the
+    first level nearly always resolves every query - one round of jobs - while the work
+    per query stays bounded by the local density, not by the total count; each later
+    size is four times larger, up to the size at which one block covers the sphere.
     """
     row = candidates_xyz.agg(
         F.approx_count_distinct(F.hash(*[f"{prefix}{a}" for a in "xyz"])).alias("n"),
