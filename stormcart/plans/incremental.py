@@ -70,16 +70,25 @@ def _landing_day(df: DataFrame) -> DataFrame:
     return df.withColumn("_batch", utc_date("loaded_at"))
 
 
-def _day_groups(days: list, n_groups: int) -> list[tuple]:
-    """Split sorted landing days into ``n_groups`` consecutive ranges [first, last]."""
+def _day_groups(days: list, n_groups: int | None) -> list[tuple]:
+    """Split sorted landing days into ``n_groups`` consecutive ranges [first, last].
+
+    ``None`` gives one range per landing day.
+    """
     if not days:
         return []
+    if n_groups is None:
+        return [(d, d) for d in days]
     size = max(1, -(-len(days) // n_groups))
     return [(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
 
 
-def dim_product_upsert(spark: SparkSession, data_dir: str, n_merges: int = 4) -> DataFrame:
-    """Grow the product dimension batch by batch; return the final stored version."""
+def dim_product_upsert(spark: SparkSession, data_dir: str, n_merges: int | None = 4) -> DataFrame:
+    """Grow the product dimension batch by batch; return the final stored version.
+
+    ``n_merges`` consecutive groups of landing days are merged (the same result as
+    merging every day on its own); ``None`` merges one landing day at a time.
+    """
     root = fresh_work_dir(spark, "dim-product")
     # One row per product and landing day, materialized once for all merges.
     silver = (

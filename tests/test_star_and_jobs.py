@@ -197,3 +197,34 @@ def test_keep_unmatched_enrichment_agrees_with_silver_and_audit(spark, sf001):
     assert not ({r["city_clean"] for r in no_station} & lookup_cities)
     audit = {r["reason"]: r["n_sales"] for r in reports.unmatched_sales_audit(spark, sf001).collect()}
     assert sum(audit.values()) == kept.count() and audit["matched"] == silver.count()
+
+
+def test_product_upsert_day_by_day_equals_grouped_merges(spark, data_root):
+    import tempfile as _t
+
+    from stormcart.plans.model import SalesWeather as _SW
+    from stormcart.functions.columns import utc_date
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    silver = _SW.load(spark, data_dir).silver_rows
+    days = sorted({r["d"] for r in silver.select(utc_date("loaded_at").alias("d")).distinct().collect()})
+    stored = spark.createDataFrame([], "product_name string, category_name string, unit string, price_unit_gbp double, product_id string")
+    first_days = days[:5]
+    for d in first_days:
+        batch = silver.where(utc_date("loaded_at") == F.lit(d)).withColumn("_batch", F.lit(d))
+        stored = incremental.merge_dimension(stored, batch, star.PRODUCT_KEY, ["product_name", "category_name"], "product_id", "prod_", "_batch")
+        path = _t.mkdtemp(prefix="dim-")
+        stored.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+    grouped = incremental.merge_dimension(
+        spark.createDataFrame([], stored.schema),
+        silver.where(utc_date("loaded_at") <= F.lit(first_days[-1])).withColumn("_batch", utc_date("loaded_at")),
+        star.PRODUCT_KEY, ["product_name", "category_name"], "product_id", "prod_", "_batch",
+    )
+    key = lambda r: (r["product_name"], r["category_name"], r["unit"], r["price_unit_gbp"])
+    daily_ids = {key(r): int(r["product_id"][5:]) for r in stored.collect()}
+    grouped_ids = {key(r): int(r["product_id"][5:]) for r in grouped.collect()}
+    assert set(daily_ids) == set(grouped_ids)
+    # Ties inside one name and category may be numbered either way; batches and names may not.
+    order = lambda ids: sorted(ids, key=lambda k: ids[k])
+    assert [k[:2] for k in order(daily_ids)] == [k[:2] for k in order(grouped_ids)]
