@@ -432,25 +432,28 @@ SELECT l.city_clean, l.station_id, n.distance_km,
 FROM lookup l JOIN ncps n ON l.station_id = n.station_id
 """
 
-NULL_PROFILE_SALES_SQL = """
-SELECT 'retail_sales' AS table_name, c AS column_name, n AS row_count, nn AS null_count,
-       CAST(round(CAST(CAST(nn * 1e2 / n AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS null_pct
-FROM (
-  SELECT count(*) AS n,
-         count(*) FILTER (WHERE supermarket_name IS NULL) AS supermarket_name,
-         count(*) FILTER (WHERE product_name IS NULL) AS product_name,
-         count(*) FILTER (WHERE category_name IS NULL) AS category_name,
-         count(*) FILTER (WHERE unit IS NULL) AS unit,
-         count(*) FILTER (WHERE price_gbp IS NULL) AS price_gbp,
-         count(*) FILTER (WHERE price_unit_gbp IS NULL) AS price_unit_gbp,
-         count(*) FILTER (WHERE capture_date IS NULL) AS capture_date,
-         count(*) FILTER (WHERE city IS NULL) AS city,
-         count(*) FILTER (WHERE loaded_at IS NULL) AS loaded_at
-  FROM retail_sales
-) t
-UNPIVOT (nn FOR c IN (supermarket_name, product_name, category_name, unit, price_gbp, price_unit_gbp,
-                      capture_date, city, loaded_at))
-"""
+def _null_profile_sql(table: str, columns: list[str]) -> str:
+    counts = ",\n         ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in columns)
+    return f"""
+SELECT '{table}' AS table_name, c AS column_name, n AS row_count, nn AS null_count,
+       CAST(round(CAST(CAST(nn * 1e2 / nullif(n, 0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS null_pct
+FROM (SELECT count(*) AS n, {counts} FROM {table}) t
+UNPIVOT (nn FOR c IN ({", ".join(columns)}))"""
+
+
+NULL_PROFILE_SQL = "\nUNION ALL".join(
+    [
+        _null_profile_sql("retail_sales", SALES_COLS.split(", ")),
+        _null_profile_sql(
+            "weather_obs", ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
+        ),
+        _null_profile_sql("station_lines", ["line"]),
+        _null_profile_sql(
+            "gazetteer_cities",
+            ["city", "lat", "lng", "country", "iso2", "admin_name", "capital", "population", "population_proper"],
+        ),
+    ]
+)
 
 DUPLICATE_COUNT_SQL = """
 SELECT 'retail_sales' AS table_name, (SELECT count(*) FROM retail_sales) AS row_count,
@@ -528,6 +531,7 @@ REFERENCE_SQL = {
     "unmatched_sales_audit": UNMATCHED_SALES_AUDIT_SQL,
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
+    "null_profile": NULL_PROFILE_SQL,
     "gazetteer_name_conflicts": GAZETTEER_NAME_CONFLICTS_SQL,
     "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
     "nearest_reporting_station": NEAREST_REPORTING_STATION_SQL,
