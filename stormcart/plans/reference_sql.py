@@ -455,6 +455,30 @@ NULL_PROFILE_SQL = "\nUNION ALL".join(
     ]
 )
 
+def _quality_sql(stage: str, name: str, source: str, columns: list[str]) -> str:
+    counts = ",\n         ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in columns)
+    row = ", ".join(columns)
+    return f"""
+SELECT '{stage}' AS stage, '{name}' AS table_name, c AS column_name, n AS row_count, nn AS null_count,
+       CAST(round(CAST(CAST(nn * 1e2 / nullif(n, 0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS null_pct,
+       n - d AS duplicate_rows
+FROM (SELECT count(*) AS n, count(DISTINCT ({row})) AS d, {counts} FROM {source}) t
+UNPIVOT (nn FOR c IN ({row}))"""
+
+
+_WEATHER_COLS = ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
+_STATION_COLS = ["station_id", "latitude", "longitude", "elevation", "state", "name"]
+
+QUALITY_REPORT_SQL = _with(_CLEAN, _STATIONS) + "\nUNION ALL".join(
+    [
+        _quality_sql("raw", "weather", "weather_obs", _WEATHER_COLS),
+        _quality_sql("raw", "stations", "stations", _STATION_COLS),
+        _quality_sql("raw", "sales", "retail_sales", SALES_COLS.split(", ")),
+        _quality_sql("clean", "weather", "weather_obs", ["station_id", "obs_date", "element", "value", "s_flag"]),
+        _quality_sql("clean", "sales", "clean_sales", SALES_COLS.split(", ")),
+    ]
+)
+
 DUPLICATE_COUNT_SQL = """
 SELECT 'retail_sales' AS table_name, (SELECT count(*) FROM retail_sales) AS row_count,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_sales)) AS distinct_rows,
@@ -532,6 +556,7 @@ REFERENCE_SQL = {
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
     "gazetteer_name_conflicts": GAZETTEER_NAME_CONFLICTS_SQL,
     "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
     "nearest_reporting_station": NEAREST_REPORTING_STATION_SQL,
