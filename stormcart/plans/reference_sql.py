@@ -339,6 +339,22 @@ FROM silver s JOIN city_weather w ON s.city_clean = w.city_clean AND s.capture_d
 GROUP BY 1, 2
 """
 
+def _correlation_sql(by: list[str]) -> str:
+    keys = ", ".join(by)
+    return _SILVER_CHAIN + f"""
+SELECT {keys}, count(*) AS n_points,
+       CASE WHEN count(*) >= 2 THEN covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) END AS correlation
+FROM (SELECT {keys}, city_clean, capture_date, max(avg_temp) AS x, sum(price_gbp) AS y
+      FROM silver GROUP BY {keys}, city_clean, capture_date) p
+WHERE x IS NOT NULL
+GROUP BY {keys}
+"""
+
+
+TEMPERATURE_SALES_CORRELATION_SQL = _correlation_sql(["category_name"])
+
+TEMPERATURE_SALES_CORRELATION_BY_PRODUCT_SQL = _correlation_sql(["product_name", "category_name"])
+
 CATEGORY_RAIN_UPLIFT_SQL = _SILVER_CHAIN + """
 SELECT category_name,
        count(*) FILTER (WHERE rain_category = 'Rainy') AS rainy_city_days,
@@ -551,6 +567,8 @@ REFERENCE_SQL = {
     "rain_lag_sales": RAIN_LAG_SALES_SQL,
     "dim_date": DIM_DATE_SQL,
     "category_rain_uplift": CATEGORY_RAIN_UPLIFT_SQL,
+    "temperature_sales_correlation": TEMPERATURE_SALES_CORRELATION_SQL,
+    "temperature_sales_correlation_by_product": TEMPERATURE_SALES_CORRELATION_BY_PRODUCT_SQL,
     "dim_supermarket": DIM_SUPERMARKET_SQL,
     "unmatched_sales_audit": UNMATCHED_SALES_AUDIT_SQL,
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,
