@@ -183,6 +183,12 @@ WHERE capture_date IS NOT NULL
 GROUP BY 1
 """
 
+APPROX_TOP_PRODUCTS_SQL = _with(_CLEAN) + """
+SELECT CAST(row_number() OVER (ORDER BY approx_count DESC, product_name) AS INTEGER) AS rank, product_name, approx_count
+FROM (SELECT product_name, count(*) AS approx_count FROM clean_sales GROUP BY 1
+      ORDER BY approx_count DESC, product_name LIMIT 20) t
+"""
+
 MONTHLY_UNIT_PRICE_INDEX_SQL = _with(_CLEAN) + """
 SELECT category_name, unit, CAST(date_trunc('month', capture_date) AS DATE) AS month,
        count(*) AS n_captures, avg(price_unit_gbp) AS avg_unit_price
@@ -542,6 +548,7 @@ REFERENCE_SQL = {
     "unknown_sales_cities": UNKNOWN_SALES_CITIES_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "monthly_unit_price_index": MONTHLY_UNIT_PRICE_INDEX_SQL,
+    "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
     "supermarket_price_comparison": SUPERMARKET_PRICE_COMPARISON_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
     "daily_weather": DAILY_WEATHER_SQL,
