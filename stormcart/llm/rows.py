@@ -23,3 +23,19 @@ def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
     if shared.isEmpty():
         return F.col(id_column).cast("long")
     return F.xxhash64(id_column, *content)
+
+
+#: List entries that may be broadcast, at 16 bytes each; more are shuffled.
+BROADCAST_ENTRIES = 1 << 20
+
+
+def join_lists(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Give each row the list ``at`` of its places, from a written table (key, at).
+
+    The texts in ``rows`` need not move while the table has at most BROADCAST_ENTRIES rows.
+    Beyond that both sides are shuffled by key.
+    """
+    lists = places.groupBy("key").agg(F.collect_list("at").alias("at"))
+    if places.count() <= BROADCAST_ENTRIES:
+        lists = F.broadcast(lists)
+    return rows.join(lists, "key", how)
