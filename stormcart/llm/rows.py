@@ -44,3 +44,9 @@ def join_lists(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
     if places.count() <= BROADCAST_ENTRIES:
         lists = F.broadcast(lists)
     return rows.join(lists, "key", how)
+
+
+def sample_rows(rows: DataFrame, id_column: str, n: int) -> DataFrame:
+    """At most ``n`` rows with distinct ids, the same ones each time: those of the smallest id hashes."""
+    ids = rows.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(n)
+    return rows.join(F.broadcast(ids), id_column)

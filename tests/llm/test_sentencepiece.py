@@ -45,9 +45,10 @@ def test_total_score_equals_the_librarys(pieces):
     encoder, library = Encoder(pieces), as_unigram()
     total = lambda ids: sum(pieces.scores[i] for i in ids)
     for text in texts():
-        # The library adds in single precision, where one unknown character's score hides the others.
+        # The library adds in single precision, where one unknown character's score hides the
+        # others; and only its search for several best encodings is exact.
         text = "".join(c for c in text if c == " " or c in encoder.characters)
-        assert total(encoder.encode(text)) == pytest.approx(total(library.encode(text)), rel=1e-6)
+        assert total(encoder.encode(text)) == pytest.approx(total(library.nbest_encode(text, nbest_size=2)[0]), rel=1e-6)
 
 
 def test_round_trip(spark, pieces):
