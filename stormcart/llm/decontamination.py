@@ -137,7 +137,7 @@ class Item:
         positions: dict[int, int] = {}
         for k, word in enumerate(words):
             positions[word] = positions.get(word, 0) | 1 << k
-        ends = [k + 1 for k, x in enumerate(text.split()[:-1]) if x[-1] in ".?!:"]
+        ends = [k + 1 for k, x in enumerate(text.encode().split()[:-1]) if x[-1:] in b".?!:"]
         return Item(id, words, positions, words[ends[-1] if ends else 0 :])
 
     def found_in(self, words: list[int]) -> float:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormcart.llm.components import Sets, connected_components
 from stormcart.llm.rows import join_lists, read_table, row_key
@@ -145,8 +146,8 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             texts.append(text)
             removed.append(len(at or ()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(texts, type=pa.string()), pa.array(removed, type=pa.int64())],
-            names=["doc_id", "text", "n_removed"],
+            [batch.column("others"), pa.array(texts, type=pa.string()), pa.array(removed, type=pa.int64())],
+            names=["others", "text", "n_removed"],
         )
 
 
@@ -158,12 +159,13 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     (a shorter line is one shingle), and groups are linked by steps of similar lines. Of a
     group the first line stays, by doc_id and then by place in the text.
 
-    Returns one row per input row: doc_id, text without the removed lines, and n_removed. A
-    null text stays null. Rows repeated in full lose the same lines, as one document would.
-    Other columns are ignored.
+    Returns all input rows and columns, with texts that lack the removed lines, and after
+    them n_removed. A null text stays null. Rows repeated in full lose the same lines, as one
+    document would.
     """
     key = row_key(documents, "doc_id", "text")
-    rows = documents.select("doc_id", "text", key.alias("key"))
+    others = F.struct(*[F.col(f"`{x}`") for x in documents.columns if x != "text"])
+    rows = documents.select(others.alias("others"), "text", key.alias("key"))
     lines = materialize(
         rows.select("key", "text").mapInArrow(
             _line_rows, "line long, key long, at long, " + ", ".join(f"band{k} long" for k in range(BANDS))
@@ -174,11 +176,13 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     places = lines.select("line", "key", "at").join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
     first = places.groupBy("group").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     removed = places.join(first, "group").where(F.struct("key", "at") != F.col("first")).select("key", "at")
-    return join_lists(rows, materialize(removed.distinct(), "removed"), "left").mapInArrow(
-        _without_lines, "doc_id long, text string, n_removed long"
+    shorter = join_lists(rows, materialize(removed.distinct(), "removed"), "left").mapInArrow(
+        _without_lines, T.StructType([T.StructField("others", rows.schema["others"].dataType), T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
     )
+    columns = [F.col("text") if x == "text" else F.col(f"others.`{x}`") for x in documents.columns]
+    return shorter.select(*columns, "n_removed")
 
 
 def documents_without_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
-    return remove_similar_lines(read_table(spark, folder, "documents"))
+    return remove_similar_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

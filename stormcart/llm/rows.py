@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcart.session import materialize
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -50,3 +52,14 @@ def sample_rows(rows: DataFrame, id_column: str, n: int) -> DataFrame:
     """At most ``n`` rows with distinct ids, the same ones each time: those of the smallest id hashes."""
     ids = rows.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(n)
     return rows.join(F.broadcast(ids), id_column)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is not in a one-column table; rows without an id stay.
+
+    The ids are broadcast if there are at most BROADCAST_ENTRIES of them, else shuffled.
+    """
+    ids = materialize(ids.toDF(id_column).distinct(), "ids")
+    if ids.count() <= BROADCAST_ENTRIES:
+        ids = F.broadcast(ids)
+    return rows.join(ids, id_column, "left_anti").select(*rows.columns)

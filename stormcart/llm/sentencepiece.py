@@ -14,19 +14,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcart.llm.remembered import Remembered
 from stormcart.llm.rows import read_table, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
 
-#: Words that a task remembers at most before it begins anew.
-REMEMBERED = 1 << 19
-
 #: How much worse than the worst piece a character without a piece counts, as in the library.
 UNKNOWN_PENALTY = 10.0
 
@@ -68,7 +67,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.characters = frozenset(pieces.texts[i] for i in normal if len(pieces.texts[i]) == 1)
         self.unknown_score = min((pieces.scores[i] for i in normal), default=0.0) - UNKNOWN_PENALTY
-        self.known: dict[str, list[int]] = {}
+        self.known = Remembered(self.word)
 
     def best(self, text: str) -> list[int]:
         """The pieces of the highest total score; the longest last piece if several tie."""
@@ -97,34 +96,26 @@ class Encoder:
         while missing:
             yield missing.pop(), (1, self.unknown_score, -1)
 
-    def word(self, word: str) -> list[int]:
-        """The ids of a word with the spaces before it, given as such."""
-        found = self.known.get(word)
-        if found is None:
-            found = []
-            # The sign that stands for spaces has no piece of its own; its bytes do.
-            for k, part in enumerate(word.split(SPACE)):
-                if k:
-                    found += [self.pieces.bytes[b] for b in SPACE.encode()]
-                if part:
-                    found += self.best(part.replace(" ", SPACE))
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. An empty text has none."""
+    def word(self, word: str) -> bytes:
+        """The ids of a word with the spaces before it, as 32-bit integers."""
+        found = []
+        # The sign that stands for spaces has no piece of its own; its bytes do.
+        for k, part in enumerate(word.split(SPACE)):
+            if k:
+                found += [self.pieces.bytes[b] for b in SPACE.encode()]
+            if part:
+                found += self.best(part.replace(" ", SPACE))
+        return np.array(found, dtype=np.int32).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as 32-bit integers. An empty text has none."""
         if not text:
-            return []
-        word, found = self.word, []
+            return b""
         if "  " in text or text[0] == " " or text[-1] == " ":
-            for x in re.findall(" *[^ ]+| +", " " + text):
-                found += word(x)
+            words = re.findall(" *[^ ]+| +", " " + text)
         else:
-            for x in text.split(" "):
-                found += word(" " + x)
-        return found
+            words = [" " + x for x in text.split(" ")]
+        return self.known.join(words)
 
 
 class Decoder:
@@ -153,8 +144,12 @@ def encode_texts(documents: DataFrame, model: str, text: str = "text") -> DataFr
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
-                found = [None if x is None else encoder.encode(x) for x in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, type=pa.list_(pa.int32()))], names=["doc_id", "tokens"])
+                found = [encoder.encode(x or "") for x in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                tokens = pa.ListArray.from_arrays(
+                    pa.array(ends, type=pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), mask=part.column(1).is_null()
+                )
+                yield pa.RecordBatch.from_arrays([part.column(0), tokens], names=["doc_id", "tokens"])
 
     return documents.select("doc_id", text).mapInArrow(run, "doc_id long, tokens array<int>")
 

@@ -142,7 +142,14 @@ def fit_severity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
     return fit_ordinal(len(toxic), row, feature, share, _grades(toxic, row, feature, share))
 
 
-def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
+def _severity(column: pa.Array, model: SeverityModel) -> np.ndarray:
+    features, counts = _features(column)
+    sums = np.concatenate([[0.0], np.cumsum(model.weights[features], dtype=np.float64)])
+    scores = np.diff(sums[np.concatenate([[0], np.cumsum(2 * counts)])]) / np.maximum(counts, 1)
+    return np.where(counts > 0, model.severity(scores), 0.0)
+
+
+def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """Give every document its expected severity, from 0 to GRADES, and whether it is rejected.
 
     Whole texts are scored. A null text or one without words has severity 0. Returns
@@ -151,16 +158,23 @@ def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            features, counts = _features(batch.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(model.weights[features], dtype=np.float64)])
-            scores = np.diff(sums[np.concatenate([[0], np.cumsum(2 * counts)])]) / np.maximum(counts, 1)
-            severity = np.where(counts > 0, model.severity(scores), 0.0)
+            severity = _severity(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(severity), pa.array(severity >= REJECTED)],
                 names=["doc_id", "severity", "rejected"],
             )
 
-    return documents.select("doc_id", F.col(text).alias("text")).mapInArrow(run, "doc_id long, severity double, rejected boolean")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, severity double, rejected boolean")
+
+
+def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
+    """The documents that are not rejected, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield batch.filter(pa.array(_severity(batch.column("text"), model) < REJECTED))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -48,7 +49,7 @@ def test_total_score_equals_the_librarys(pieces):
         # The library adds in single precision, where one unknown character's score hides the
         # others; and only its search for several best encodings is exact.
         text = "".join(c for c in text if c == " " or c in encoder.characters)
-        assert total(encoder.encode(text)) == pytest.approx(total(library.nbest_encode(text, nbest_size=2)[0]), rel=1e-6)
+        assert total(np.frombuffer(encoder.encode(text), dtype=np.int32)) == pytest.approx(total(library.nbest_encode(text, nbest_size=2)[0]), rel=1e-6)
 
 
 def test_round_trip(spark, pieces):
