@@ -3,6 +3,7 @@
 from stormcart.streaming.incremental import (
     city_daily_sales_stream,
     daily_weather_stream,
+    enriched_sales,
     merged_city_daily_sales,
     merged_daily_weather,
     sales_enrichment_stream,
@@ -12,6 +13,7 @@ from stormcart.streaming.ingest import ingest_files, ingest_sales, ingest_weathe
 __all__ = [
     "city_daily_sales_stream",
     "daily_weather_stream",
+    "enriched_sales",
     "ingest_files",
     "ingest_sales",
     "ingest_weather",

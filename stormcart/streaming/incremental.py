@@ -7,8 +7,11 @@ per-batch partial results: every micro-batch writes its partial sums to a folder
 after its batch id (overwritten if the batch is retried, so a replay never counts
 twice) and readers merge the partials with one grouped aggregation. Sums and counts
 merge exactly, so the merged table equals a batch computation over the same rows in
-any arrival order, and the only streaming state is the de-duplication of sales rows,
-which a watermark on ``loaded_at`` keeps bounded.
+any arrival order.
+
+Repeated sales rows count once. Accepted rows are stored by landing day; copies share
+their ``loaded_at``, so a batch is compared only with the stored rows of the landing days
+that it holds, however late its files arrive.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormcart.functions.columns import normalize_key, pence, utc_midnight_seconds
 from stormcart.operators import enrich, sales, weather
@@ -24,9 +28,9 @@ from stormcart.session import materialize
 from stormcart.sources.schemas import SALES_COLUMNS, SALES_SCHEMA, WEATHER_CSV_OPTIONS, WEATHER_SCHEMA
 from stormcart.streaming.ingest import landed_files
 
-# How far behind the newest landing time a sales row may land and still be
-# de-duplicated against rows seen before it. Files land in loaded_at order.
-DEDUP_WATERMARK = "1 day"
+_STORED_SCHEMA = T.StructType(
+    [*SALES_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("landing_day", T.LongType())]
+)
 
 
 def _partials_writer(folder: str):
@@ -40,15 +44,28 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def deduplicated_clean_sales(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Complete, distinct sales rows of a sales stream (state bounded by the watermark)."""
-    complete = sales.drop_null_rows(stream)
-    return complete.withWatermark("loaded_at", watermark).dropDuplicates(SALES_COLUMNS)
+def accept_sales(batch: DataFrame, batch_id: int, accepted: str) -> DataFrame:
+    """Store a batch's complete sales rows that no earlier batch has stored, and return them.
+
+    A retried batch replaces what its earlier attempt stored.
+    """
+    spark = batch.sparkSession
+    day = F.floor(F.unix_seconds("loaded_at") / 86_400).cast("long")
+    rows = sales.drop_null_rows(batch).dropDuplicates(SALES_COLUMNS).withColumn("landing_day", day)
+    if batch_id:
+        days = [r.landing_day for r in batch.select(day.alias("landing_day")).distinct().collect()]
+        stored = spark.read.schema(_STORED_SCHEMA).parquet(accepted)
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("landing_day").isin(days))
+        rows = rows.join(earlier, [*SALES_COLUMNS, "landing_day"], "left_anti")
+    path = os.path.join(accepted, f"batch_id={batch_id}")
+    rows.write.mode("overwrite").partitionBy("landing_day").parquet(path)
+    return spark.read.schema(SALES_SCHEMA).parquet(path).select(*SALES_COLUMNS)
 
 
 def city_daily_sales_stream(
     spark: SparkSession,
     landing: str,
+    accepted: str,
     partials: str,
     checkpoint: str,
     max_late_days: int = 7,
@@ -63,16 +80,15 @@ def city_daily_sales_stream(
     on_time = stream.where(
         F.unix_seconds("loaded_at") < utc_midnight_seconds("capture_date", max_late_days + 1)
     )
-    rows = deduplicated_clean_sales(on_time)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(normalize_key("city").alias("city_clean"), "capture_date").agg(
+        part = accept_sales(batch, batch_id, accepted).groupBy(normalize_key("city").alias("city_clean"), "capture_date").agg(
             F.count(F.lit(1)).alias("n_sales"), F.sum(pence("price_gbp")).cast("long").alias("revenue_pence")
         )
         _partials_writer(partials)(part, batch_id)
 
     _run(
-        rows.writeStream.foreachBatch(write)
+        on_time.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -140,6 +156,7 @@ def sales_enrichment_stream(
     landing: str,
     lookup: DataFrame,
     daily: DataFrame,
+    accepted: str,
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -151,14 +168,19 @@ def sales_enrichment_stream(
     """
     city_weather = materialize(enrich.attach_city(enrich.weather_for_stations(daily, lookup), lookup), "city-weather")
     stream = landed_files(spark, landing, "parquet", SALES_SCHEMA, None, max_files_per_trigger)
-    rows = sales.with_sale_attributes(deduplicated_clean_sales(stream))
-    enriched = enrich.attach_weather(rows, city_weather, "inner")
-    query = (
-        enriched.writeStream.format("parquet")
-        .option("path", target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = sales.with_sale_attributes(accept_sales(batch, batch_id, accepted))
+        _partials_writer(target)(enrich.attach_weather(rows, city_weather, "inner"), batch_id)
+
+    _run(
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+
+
+def enriched_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The enriched sales of all batches so far."""
+    return spark.read.parquet(target).drop("batch_id")
