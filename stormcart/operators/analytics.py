@@ -110,7 +110,8 @@ def category_rain_uplift(silver: DataFrame) -> DataFrame:
 
 def pearson(x: str, y: str) -> F.Column:
     """Pearson correlation; NULL with fewer than two points or a constant side."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))  # merged deviations of equal values need not be exactly 0
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def temperature_sales_correlation(silver: DataFrame, by: Sequence[str] = ("category_name",)) -> DataFrame:
@@ -118,7 +119,7 @@ def temperature_sales_correlation(silver: DataFrame, by: Sequence[str] = ("categ
     by = list(by)
     points = (
         silver.groupBy(*by, "city_clean", "capture_date")
-        .agg(F.max("avg_temp").alias("_x"), F.sum("price_gbp").alias("_y"))
+        .agg(F.max("avg_temp").alias("_x"), F.sum(pence("price_gbp")).cast("double").alias("_y"))
         .where(F.col("_x").isNotNull())
     )
     return points.groupBy(*by).agg(

@@ -289,7 +289,7 @@ def nearest_city_per_station(stations: DataFrame, cities: DataFrame) -> DataFram
     """
     st = located(stations, "latitude", "longitude").select("station_id", "latitude", "longitude")
     ct = cities.select(F.col("city").alias("nearest_city"), F.col("lat").alias("_city_lat"), F.col("lng").alias("_city_lng"))
-    return nearest_neighbor(
+    per_place = nearest_neighbor(
         st,
         ct,
         query_key=["station_id", "latitude", "longitude"],
@@ -299,7 +299,12 @@ def nearest_city_per_station(stations: DataFrame, cities: DataFrame) -> DataFram
         cand_lng="_city_lng",
         payload=["nearest_city", "_city_lat", "_city_lng"],
         tiebreak=["nearest_city", "_city_lat", "_city_lng"],
-    ).dropDuplicates(["station_id"]).select("station_id", "latitude", "longitude", "nearest_city", "distance_km")
+    )
+    # A station listed at several places is as near as its nearest one.
+    best = per_place.groupBy("station_id").agg(
+        F.min(F.struct("distance_km", "nearest_city", "latitude", "longitude")).alias("_best")
+    )
+    return best.select("station_id", *(f"_best.{c}" for c in ("latitude", "longitude", "nearest_city", "distance_km")))
 
 
 def best_per_target(assigned: DataFrame) -> DataFrame:
@@ -354,7 +359,7 @@ def match_stations_nearest(stations: DataFrame, cities: DataFrame) -> DataFrame:
     ).select("city_clean", F.col("_b.station_id").alias("station_id"), F.col("_b.distance_km").alias("distance_km"))
 
 
-def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def match_stations_one_to_one(stations: DataFrame, cities: DataFrame) -> DataFrame:
     """Greedy stable matching of cities and stations by distance, one station per city.
 
     Edges are ordered by (distance, city_clean, station_id); greedy matching takes the
@@ -372,10 +377,8 @@ def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds
     spark = pts.sparkSession
     empty = spark.createDataFrame([], "city_clean string, station_id string, distance_km double")
     levels = grid_levels(_with_xyz(st, "_st_lat", "_st_lng", "_k"))
-    if not levels or pts.isEmpty():
-        return empty
-    radius = _chord_to_km(levels[0])
     longest = math.pi * EARTH_RADIUS_KM
+    radius = _chord_to_km(levels[0]) if levels else longest  # few stations far apart have no levels
 
     rounds: list[DataFrame] = []
 
@@ -386,7 +389,7 @@ def match_stations_one_to_one(stations: DataFrame, cities: DataFrame, max_rounds
         return out
 
     edges = None
-    for _ in range(max_rounds):
+    while True:
         if edges is None:
             cities_left = materialize(unmatched(pts, "city_clean"), "cities-left")
             stations_left = materialize(unmatched(st, "station_id"), "stations-left")

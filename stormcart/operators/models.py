@@ -35,13 +35,16 @@ def least_squares_by_group(
     group_cols = list(group_cols)
     xs = list(xs)
     k = len(xs)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(F.col(y).cast("double")).alias("_sy"), F.sum(F.col(y).cast("double") ** 2).alias("_syy")]
+    number = {c: F.col(c).cast("double") for c in (y, *xs)}
+    spread = lambda c: F.min(number[c]) < F.max(number[c])
+    aggs = [
+        F.count(F.lit(1)).alias("_n"), F.avg(number[y]).alias("_my"), F.var_pop(number[y]).alias("_syy"), spread(y).alias("_vy")
+    ]
     for i, x in enumerate(xs):
-        xi = F.col(x).cast("double")
-        aggs.append(F.sum(xi).alias(_stat_name("x", i)))
-        aggs.append(F.sum(xi * F.col(y).cast("double")).alias(_stat_name("xy", i)))
+        aggs += [F.avg(number[x]).alias(_stat_name("x", i)), spread(x).alias(_stat_name("v", i))]
+        aggs.append(F.covar_pop(number[x], number[y]).alias(_stat_name("xy", i)))
         for j in range(i, k):
-            aggs.append(F.sum(xi * F.col(xs[j]).cast("double")).alias(_stat_name("xx", i, j)))
+            aggs.append(F.covar_pop(number[x], number[xs[j]]).alias(_stat_name("xx", i, j)))
     stats = points.groupBy(*group_cols).agg(*aggs)
 
     out_fields = [points.schema[c] for c in group_cols] + [
@@ -53,6 +56,7 @@ def least_squares_by_group(
     schema = T.StructType(out_fields)
     # Plain values only: the grouped map below is shipped to Python workers by value.
     x_names = [_stat_name("x", i) for i in range(k)]
+    v_names = [_stat_name("v", i) for i in range(k)]
     xy_names = [_stat_name("xy", i) for i in range(k)]
     xx_names = {(i, j): _stat_name("xx", i, j) for i in range(k) for j in range(i, k)}
     out_names = [f.name for f in out_fields]
@@ -62,17 +66,16 @@ def least_squares_by_group(
         rows = []
         for _, r in pdf.iterrows():
             n = float(r["_n"])
-            mx = np.array([r[x_names[i]] for i in range(k)]) / n
-            my = r["_sy"] / n
+            mx = np.array([r[x_names[i]] for i in range(k)])
+            my = r["_my"]
             sxx = np.empty((k, k))
             for i in range(k):
                 for j in range(i, k):
-                    v = r[xx_names[(i, j)]] - n * mx[i] * mx[j]
-                    sxx[i, j] = sxx[j, i] = v
-            sxy = np.array([r[xy_names[i]] - n * mx[i] * my for i in range(k)])
-            syy = r["_syy"] - n * my * my
+                    sxx[i, j] = sxx[j, i] = r[xx_names[(i, j)]]
+            sxy = np.array([r[xy_names[i]] for i in range(k)])
+            syy = r["_syy"]
+            usable = np.array([bool(r[v]) for v in v_names], dtype=bool)
             scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-            usable = scale > 1e-12 * max(1.0, float(np.max(np.abs(mx))) if k else 1.0)
             unique = bool(usable.all()) and n > k
             beta = np.full(k, np.nan)
             r2 = None
@@ -87,7 +90,7 @@ def least_squares_by_group(
                     beta = np.linalg.solve(sxx, sxy)
             else:
                 explained = 0.0
-            if syy > 1e-12 * max(1.0, abs(r["_syy"])):
+            if r["_vy"]:
                 r2 = explained / syy
                 r2 = float(min(1.0, max(0.0, r2))) if abs(r2) < 1.0 + 1e-9 else float(r2)
             out = {c: r[c] for c in group_cols}

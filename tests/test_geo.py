@@ -109,3 +109,19 @@ def test_float_coordinates_on_the_box_edge_fall_outside(spark):
     assert [r["station_id"] for r in geo.uk_stations(df).collect()] == ["UKB"]
     counts = geo.count_box_violations(df).first()
     assert (counts["in_box"], counts["non_uk_in_box"]) == (2, 1)
+
+
+def test_station_at_two_places_counts_at_its_nearest(spark):
+    cities = spark.createDataFrame([("A", 51.0, 0.0, "a")], "city string, lat double, lng double, city_clean string")
+    places = [("S1", 51.5, 0.0), ("S1", 51.01, 0.0), ("S1", 52.0, 0.0), ("S1", 51.01, 0.0)]
+    stations = spark.createDataFrame(places, "station_id string, latitude double, longitude double")
+    (row,) = geo.nearest_city_per_station(stations, cities).collect()
+    assert row.latitude == 51.01 and abs(row.distance_km - hav(51.0, 0.0, 51.01, 0.0)) < 1e-9
+
+
+def test_one_to_one_matching_of_few_distant_stations(spark):
+    cities = spark.createDataFrame([("A", 51.0, 0.0, "a")], "city string, lat double, lng double, city_clean string")
+    places = [("S1", -40.0, 170.0), ("S2", 10.0, -100.0), ("S3", 60.0, 90.0)]
+    stations = spark.createDataFrame(places, "station_id string, latitude double, longitude double")
+    nearest = min(places, key=lambda s: hav(51.0, 0.0, s[1], s[2]))[0]
+    assert [r.station_id for r in geo.match_stations_one_to_one(stations, cities).collect()] == [nearest]
