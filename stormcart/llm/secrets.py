@@ -28,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: Documents of which the chain model learns at most, and words on each side of what it learns.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 8_000
 CONTEXT = 8
 
 OUTSIDE, BEGIN, INSIDE = range(3)

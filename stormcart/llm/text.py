@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; numpy needs some forty times as much for its work arrays.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True

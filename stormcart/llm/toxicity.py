@@ -23,7 +23,7 @@ FEATURES = 1 << 19
 BEGINNING = 5
 
 #: Labelled documents that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 8_000
 
 #: Toxic documents are graded 1 to GRADES by the share of telling words.
 GRADES = 3
