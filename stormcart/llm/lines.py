@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormcart.llm.components import Sets, connected_components
+from stormcart.llm.components import connected_components
 from stormcart.llm.rows import join_lists, read_table, row_key
 from stormcart.llm.shingles import min_hashes, shingle_hashes
 from stormcart.llm.text import SpanHasher, blocks, mix
@@ -27,7 +27,7 @@ BANDS = 8
 BAND_ROWS = 4
 
 #: Lines of one bucket that are compared within one task.
-BUCKET_LINES = 2000
+BUCKET_LINES = 1000
 
 _NEWLINE = 10
 _SPACES = np.array([9, 11, 12, 13, 32], dtype=np.uint32)
@@ -91,25 +91,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A line is compared with the bucket's lines that are not yet in its group, so a large
     group of alike lines costs about one comparison a line, and no link between groups is
-    missed.
+    missed. Only a group's newest line keeps its shingles; those of others are cut anew.
     """
-    bucket, groups, sets = None, {}, Sets()
+    alike = lambda x, y: (shared := len(x & y)) >= SIMILARITY * (len(x) + len(y) - shared)
+    bucket, groups = None, {}
     for batch in batches:
         links = []
         columns = (batch.column(x).to_pylist() for x in ("bucket", "line", "words"))
         for at, line, words in zip(*columns, strict=True):
             if at != bucket:
-                bucket, groups, sets = at, {}, Sets()
-            own, members = shingles(words), [(line, words)]
-            for root in list(groups):
-                for other, its in groups[root]:
-                    theirs = shingles(its)
-                    shared = len(own & theirs)
-                    if shared >= SIMILARITY * (len(own) + len(theirs) - shared):
-                        links.append((line, other))
-                        members = groups.pop(root) + members
-                        break
-            groups[line] = members
+                bucket, groups = at, {}
+            own, members = shingles(words), [words]
+            for newest, (its, others) in list(groups.items()):
+                if alike(own, its) or any(alike(own, shingles(x)) for x in others[:-1]):
+                    links.append((line, newest))
+                    members = groups.pop(newest)[1] + members
+            groups[line] = own, members
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], type=pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
@@ -137,7 +134,7 @@ def _similar_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in blocks(batches):
         texts, removed = [], []
         for text, at in zip(batch.column("text").to_pylist(), batch.column("at").to_pylist(), strict=True):
             if at:

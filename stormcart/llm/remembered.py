@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Words that are remembered at most before it begins anew.
-LIMIT = 1 << 17
+LIMIT = 1 << 16
 
 
 class Remembered(dict):
