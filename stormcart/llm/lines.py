@@ -116,8 +116,10 @@ def _similar_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
         F.min(F.struct("key", "at")).alias("first"), *(F.first(f"band{k}").alias(f"band{k}") for k in range(BANDS))
     )
     members = distinct.select("line", "first", F.explode(F.array(*[f"band{k}" for k in range(BANDS)])).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(sizes, "bucket"), "similar-lines")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("content")).where("n > 1")
+    # Alike lines meet in several bands; buckets of the same lines are compared once.
+    sizes = sizes.groupBy("n", "content").agg(F.min("bucket").alias("bucket")).drop("content")
+    members =materialize(members.join(sizes, "bucket"), "similar-lines")
     places = members.select("first.key", "first.at").distinct()
     texts = join_lists(rows, materialize(places, "places"), "inner").mapInArrow(_chosen_texts, "line long, words string")
     # A bucket of many lines is cut into parts, and every two parts meet in one task.
@@ -170,9 +172,16 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
         "lines",
     )
     groups = connected_components(_similar_lines(rows.select("key", "text"), lines)).toDF("line", "group")
-    places = lines.select("line", "key", "at").join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
-    first = places.groupBy("group").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    removed = places.join(first, "group").where(F.struct("key", "at") != F.col("first")).select("key", "at")
+    groups = groups.union(groups.select("group", "group").distinct())
+    # Copies are counted by line before groups are formed, so that a very common line is one row.
+    counted = lines.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
+    repeated = materialize(
+        counted.join(groups, "line", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "line")),
+        "repeated-lines",
+    )
+    first = materialize(repeated.groupBy("group").agg(F.min("first").alias("first")), "first-lines")
+    kept = repeated.select("line", "group").join(first, "group").select("line", "first")
+    removed = lines.select("line", "key", "at").join(kept, "line").where(F.struct("key", "at") != F.col("first")).select("key", "at")
     shorter = join_lists(rows, materialize(removed.distinct(), "removed"), "left").mapInArrow(
         _without_lines, T.StructType([T.StructField("others", rows.schema["others"].dataType), T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
     )
