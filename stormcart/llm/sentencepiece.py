@@ -3,7 +3,7 @@
 An Aho-Corasick automaton over all pieces reads a text once and reports, at every
 character, each piece that ends there. Each report may improve the best score of the text so
 far (Viterbi). No piece reaches over the start of a word, so words are encoded one by one,
-and a task remembers the words that it has met.
+and a worker remembers the words that it has met.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -118,6 +118,12 @@ class Encoder:
         return self.known.join(words)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(pieces: Pieces) -> Encoder:
+    """A model's encoder, which a Python worker keeps from task to task."""
+    return Encoder(pieces)
+
+
 class Decoder:
     def __init__(self, pieces: Pieces):
         shown = {"n": lambda x: x.replace(SPACE, " ").encode(), "b": lambda x: bytes([int(x[3:5], 16)]), "s": lambda _: b""}
@@ -140,7 +146,7 @@ def encode_texts(documents: DataFrame, model: str, text: str = "text") -> DataFr
     pieces = Pieces.load(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pieces)
+        encoder = encoder_of(pieces)
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
