@@ -11,8 +11,8 @@ resume at any slot.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormcart.llm.remembered import Remembered
 from stormcart.llm.rows import read_table, tokenizer_file
 from stormcart.llm.text import mix
 from stormcart.session import materialize
@@ -40,8 +39,6 @@ SHARD = 8192
 KEY = 20240607
 FEISTEL_ROUNDS = 6
 
-_EDGES = re.compile(r"\s\s|^\s|\s$")
-
 
 class Tokenizer:
     """Byte-level BPE, giving two bytes for each token id."""
@@ -49,22 +46,21 @@ class Tokenizer:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.known = Remembered(self.whole)
 
-    def whole(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
         return np.array(self.coder.encode_ordinary(text), dtype="<u2").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text. Between words with one space, the pattern always cuts before the space."""
-        if _EDGES.search(text):
-            return self.whole(text)
-        first, *others = text.split(" ")
-        return self.whole(first) + self.known.join([" " + x for x in others])
+
+@lru_cache(maxsize=1)
+def tokenizer_of(ranks: bytes) -> Tokenizer:
+    """A vocabulary's tokenizer, which a Python worker keeps from task to task."""
+    return Tokenizer(ranks)
 
 
 def _sequences(ranks: bytes, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, number = Tokenizer(ranks), TaskContext.get().partitionId(), 0
+        tokenizer, task, number = tokenizer_of(ranks), TaskContext.get().partitionId(), 0
         stride = 2 * length
         for batch in batches:
             for k in range(0, batch.num_rows, 200):

@@ -1,11 +1,13 @@
 """The permutation, and round trips from texts to written shards and back."""
 
+import base64
 import os
 import random
 
 import numpy as np
+import regex
 
-from stormcart.llm.training_order import END_OF_TEXT, Tokenizer, in_training_order, permuted, read_from, write_shards
+from stormcart.llm.training_order import END_OF_TEXT, PATTERN, Tokenizer, in_training_order, permuted, read_from, write_shards
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -24,11 +26,23 @@ def texts():
     return [" ".join(random.choice(signs) for _ in range(random.randrange(1, 60))) for _ in range(300)]
 
 
-def test_words_encode_like_whole_texts():
+def merged(word, ranks):
+    """Byte-pair encoding by its definition: join the neighbours of the lowest rank until none is left."""
+    parts = [word[i : i + 1] for i in range(len(word))]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        at = min(pairs)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[x] for x in parts]
+
+
+def test_ids_equal_byte_pair_merges():
     with open(RANKS, "rb") as file:
-        tokenizer = Tokenizer(file.read())
+        data = file.read()
+    tokenizer = Tokenizer(data)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
     for text in texts():
-        assert tokenizer.encode(text) == tokenizer.whole(text)
+        wanted = [i for word in regex.findall(PATTERN, text) for i in merged(word.encode(), ranks)]
+        assert np.frombuffer(tokenizer.encode(text), dtype="<u2").tolist() == wanted
 
 
 def test_round_trip_and_resuming(spark, tmp_path):
