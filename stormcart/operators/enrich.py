@@ -3,9 +3,8 @@
 Join planning
 -------------
 The city-station lookup has at most one row per gazetteer name, so it is bounded by
-the (fixed) gazetteer. Daily weather is first cut to the looked-up stations with a
-semi join, so only matched stations are carried into the join with sales. The
-per-city weather table then holds at most cities x days rows; Spark broadcasts it
+the (fixed) gazetteer. Readings are cut to the looked-up stations before they are
+reshaped into days, so other stations' weather is never shuffled. The per-city weather table then holds at most cities x days rows; Spark broadcasts it
 when its measured size allows (adaptive execution checks the real size at runtime)
 and otherwise shuffles both sides on (city, day), where adaptive skew handling
 splits a hot city.
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 WEATHER_OUT = ["station_id", "avg_temp", "max_temp", "min_temp", "precipitation", "temp_category", "rain_category"]
 
 
-def weather_for_stations(daily: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Daily weather rows of the stations present in ``lookup`` only."""
-    return daily.join(lookup.select("station_id").distinct(), "station_id", "left_semi")
+def readings_of_stations(observations: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The observations of the stations present in ``lookup`` only."""
+    return observations.join(lookup.select("station_id").distinct(), "station_id", "left_semi")
 
 
 def attach_city(daily: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner"
 
 def enrich_sales(prepared: DataFrame, daily: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Silver sales: prepared sales with the weather of their city's lookup station."""
-    city_weather = attach_city(weather_for_stations(daily, lookup), lookup)
+    city_weather = attach_city(daily, lookup)
     return attach_weather(prepared, city_weather, how)
 
 
@@ -70,7 +69,7 @@ def enrich_keep_unmatched(prepared: DataFrame, daily: DataFrame, lookup: DataFra
     station's weather when that day has a row; NULLs where nothing matched."""
     stations = lookup.select(F.col("city_clean").alias("_l_city"), F.col("station_id"))
     with_station = prepared.join(stations, prepared["city_clean"] == stations["_l_city"], "left").drop("_l_city")
-    dw = weather_for_stations(daily, lookup).where(F.col("date").isNotNull()).select(
+    dw = daily.where(F.col("date").isNotNull()).select(
         F.col("station_id").alias("_w_station"),
         F.col("date").alias("_w_date"),
         F.col("tavg").alias("avg_temp"),
@@ -103,7 +102,7 @@ def unmatched_reasons(prepared: DataFrame, gazetteer: DataFrame, daily: DataFram
     )
     stations = lookup.select(F.col("city_clean").alias("_l_city"), F.col("station_id").alias("_l_station"))
     days = (
-        weather_for_stations(daily, lookup)
+        daily
         .where(F.col("date").isNotNull())
         .select(F.col("station_id").alias("_w_station"), F.col("date").alias("_w_date"), F.lit(True).alias("_has_w"))
     )

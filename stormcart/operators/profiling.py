@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from stormcart.functions.columns import percent
 
+#: Holds how often a row occurs, in tables that keep each distinct row once.
+COPIES = "_copies"
+
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -23,17 +26,33 @@ def _distinct_rows(df: DataFrame) -> F.Column:
     return F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
 
 
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct whole row once (NULLs equal, NaNs equal), with its number of copies.
+
+    Copies are added up inside each map task first, so a row that repeats without end
+    reaches the shuffle once per task.
+    """
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def null_profile(df: DataFrame, table_name: str | None = None, with_duplicates: bool = False) -> DataFrame:
     """One row per column: row_count, null_count and null_pct (NaN is a value, not NULL).
 
     With ``with_duplicates`` the table's surplus whole-row copies are added to every
-    row, computed in the same aggregation.
+    row, computed in the same aggregation. A table from ``count_copies`` is profiled as
+    the rows that it stands for, without another shuffle of them.
     """
-    cols = df.columns
-    extra = [_distinct_rows(df).alias("_distinct")] if with_duplicates else []
+    counted = COPIES in df.columns
+    cols = [c for c in df.columns if c != COPIES]
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(COPIES))), F.lit(0)) if counted else F.count_if(condition)
+
+    distinct = F.count(F.lit(1)) if counted else _distinct_rows(df)
+    extra = [distinct.alias("_distinct")] if with_duplicates else []
     wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+        rows_where(F.lit(True)).alias("_rows"),
+        *[rows_where(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
         *extra,
     )
     stack = F.explode(

@@ -19,6 +19,7 @@ from stormcart.functions.columns import (
     normalize_key,
 )
 from stormcart.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows_by_key
+from stormcart.operators.profiling import COPIES, count_copies
 
 
 def incomplete(df: DataFrame) -> F.Column:
@@ -54,12 +55,15 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
 def clean_sales(sales: DataFrame) -> DataFrame:
     """One copy of each distinct complete sales row.
 
-    Copies are rare, so combining them inside each map task saves almost nothing; the
-    rows are hash-partitioned on every column instead and de-duplicated after that
-    single shuffle, spread over all shuffle partitions.
+    Copies are combined inside each map task before the shuffle, so a row that is
+    delivered over and over never gathers in one task.
     """
-    complete = drop_null_rows(sales)
-    return complete.repartition(*[F.col(f"`{c}`") for c in complete.columns]).dropDuplicates()
+    return drop_null_rows(sales).dropDuplicates()
+
+
+def kept_rows(counted: DataFrame) -> DataFrame:
+    """The rows that cleaning keeps, from sales whose copies are counted already."""
+    return drop_null_rows(counted.drop(COPIES))
 
 
 def sales_city_keys(sales: DataFrame) -> DataFrame:
@@ -100,18 +104,21 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = 1_000_000) -> Data
 
 
 def sales_rejects(sales: DataFrame) -> DataFrame:
-    """The rows cleaning removes, each with its reason.
+    """The rows cleaning removes, each with its reason (see ``rejected_rows``)."""
+    return rejected_rows(count_copies(sales))
+
+
+def rejected_rows(counted: DataFrame) -> DataFrame:
+    """The rows cleaning removes, from sales whose copies are counted already.
 
-    Copies of a row are counted with a grouped aggregation (a heavily repeated row
-    collapses inside each map task). The first copy is the one cleaning would keep: it
+    The first copy is the one cleaning would keep: it
     is rejected as ``incomplete`` when it has a NULL or NaN. Every further copy is a
     ``duplicate``.
     """
-    cols = sales.columns
-    counted = sales.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    cols = [c for c in counted.columns if c != COPIES]
     bad = incomplete(counted.select(*cols))
     per_reason = F.array(
-        F.struct(F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("_n")),
+        F.struct(F.lit("duplicate").alias("reason"), (F.col(COPIES) - 1).alias("_n")),
         F.struct(F.lit("incomplete").alias("reason"), F.when(bad, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_n")),
     )
     tagged = counted.select(*cols, F.explode(per_reason).alias("_r")).select(*cols, "_r.reason", "_r._n")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcart.operators import profiling, sales, star, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.plans.reports import quality_stages
-from stormcart.session import fresh_work_dir
+from stormcart.session import fresh_work_dir, materialize
 from stormcart.sources.sinks import publish_tables, read_published, write_parquet
 from stormcart.sources.tables import RAW_TABLE_NAMES, RawTables, table_path
 
@@ -73,15 +73,17 @@ def missing_inputs(spark: SparkSession, data_dir: str, names=RAW_TABLE_NAMES) ->
 def run_raw_to_silver(spark: SparkSession, data_dir: str, layers: Layers, strategy: str = "two_stage") -> None:
     """Clean, profile, match and enrich; write silver sales, lookup, profile and quarantine."""
     raw = RawTables.load(spark, data_dir)
+    # The one shuffle of whole sales rows; profile, rejects and clean sales all come from it.
+    counted = materialize(profiling.count_copies(raw.sales), "sales-copies")
     # Profile nulls and duplicates before cleaning (and after, for comparison).
-    write_parquet(profiling.quality_report(quality_stages(raw)), layers.quality)
+    write_parquet(profiling.quality_report(quality_stages(raw, counted)), layers.quality)
     # Drop weather columns that are mostly empty, as measured on this delivery.
     raw = dataclasses.replace(raw, weather=weather.drop_sparse_columns(raw.weather))
-    write_parquet(sales.sales_rejects(raw.sales), layers.quarantine)
+    write_parquet(sales.rejected_rows(counted), layers.quarantine)
     model = SalesWeather(raw, strategy)
     write_parquet(model.lookup, layers.silver_lookup)
     written_lookup = spark.read.parquet(layers.silver_lookup)
-    model_from_lookup = SalesWeather(raw, strategy, lookup=written_lookup)
+    model_from_lookup = SalesWeather(raw, strategy, lookup=written_lookup, clean=sales.kept_rows(counted))
     write_parquet(model_from_lookup.silver, layers.silver_sales)
 
 

@@ -1,8 +1,9 @@
-"""The sales-and-weather model: every derived table, defined once and lazily.
+"""The sales-and-weather model: every derived table, defined once.
 
-``SalesWeather`` wires the operators into the raw-to-silver flow. Each property is a
-lazy DataFrame (nothing runs until an action), so a query that needs only part of
-the flow plans only that part, and Catalyst prunes unused columns end to end.
+``SalesWeather`` wires the operators into the raw-to-silver flow. A property is built
+when it is first asked for, so a query plans only the part of the flow that it needs, and
+Catalyst prunes unused columns end to end. ``cities`` and ``lookup`` are written to the
+shared folder at that moment; all others stay lazy.
 """
 
 from __future__ import annotations
@@ -23,13 +24,20 @@ class SalesWeather:
     ``strategy`` chooses the city-station lookup: ``"two_stage"`` (each station picks
     its nearest city, each city keeps its closest picker) or ``"nearest"`` (each city
     gets its truly nearest station). A ``lookup`` already built (e.g. read back from
-    the silver layer) replaces the matching.
+    the silver layer) replaces the matching, and ``clean`` sales replace the cleaning.
     """
 
-    def __init__(self, raw: RawTables, strategy: str = "two_stage", lookup: DataFrame | None = None):
+    def __init__(
+        self,
+        raw: RawTables,
+        strategy: str = "two_stage",
+        lookup: DataFrame | None = None,
+        clean: DataFrame | None = None,
+    ):
         self.raw = raw
         self.strategy = strategy
         self._given_lookup = lookup
+        self._given_clean = clean
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, strategy: str = "two_stage") -> SalesWeather:
@@ -38,7 +46,7 @@ class SalesWeather:
     # -- sales -------------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        return sales.clean_sales(self.raw.sales)
+        return sales.clean_sales(self.raw.sales) if self._given_clean is None else self._given_clean
 
     @cached_property
     def prepared_rows(self) -> DataFrame:
@@ -98,11 +106,12 @@ class SalesWeather:
     # -- weather -----------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:
-        return weather.daily_weather(self.raw.weather)
+        """Daily weather of the looked-up stations; others' readings are dropped before the reshape."""
+        return weather.daily_weather(enrich.readings_of_stations(self.raw.weather, self.lookup))
 
     @cached_property
     def city_weather(self) -> DataFrame:
-        return enrich.attach_city(enrich.weather_for_stations(self.daily, self.lookup), self.lookup)
+        return enrich.attach_city(self.daily, self.lookup)
 
     # -- silver --------------------------------------------------------------
     @cached_property

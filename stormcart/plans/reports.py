@@ -80,14 +80,20 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_counts(_raw_tables(spark, data_dir))
 
 
-def quality_stages(raw: RawTables) -> list[tuple[str, str, DataFrame]]:
-    """Tables profiled before cleaning and after it."""
+def quality_stages(raw: RawTables, counted_sales: DataFrame | None = None) -> list[tuple[str, str, DataFrame]]:
+    """Tables profiled before cleaning and after it.
+
+    Both sales profiles come from the distinct rows with their copies counted, which a
+    job that needs them elsewhere can pass in.
+    """
+    counted = profiling.count_copies(raw.sales) if counted_sales is None else counted_sales
+    once = sales.kept_rows(counted).withColumn(profiling.COPIES, F.lit(1).cast("long"))
     return [
         ("raw", "weather", raw.weather),
         ("raw", "stations", raw.stations),
-        ("raw", "sales", raw.sales),
+        ("raw", "sales", counted),
         ("clean", "weather", weather.drop_sparse_columns(raw.weather)),
-        ("clean", "sales", sales.clean_sales(raw.sales)),
+        ("clean", "sales", once),
     ]
 
 
@@ -322,7 +328,7 @@ def city_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     lookup = m.lookup
     dist = m.nearest_city_per_station.select("station_id", "distance_km")
-    daily = enrich.weather_for_stations(m.daily, lookup).where(F.col("date").isNotNull())
+    daily = m.daily.where(F.col("date").isNotNull())
     weather_days = daily.groupBy("station_id").agg(F.count(F.lit(1)).alias("weather_days"))
     sale_days = sales.sales_city_days(m.raw.sales).select("city_clean", F.col("capture_date").alias("date"))
     with_station = sale_days.join(lookup.select("city_clean", "station_id"), "city_clean")

@@ -166,7 +166,7 @@ def sales_enrichment_stream(
     ``lookup`` and ``daily`` are fixed tables; the per-city weather is materialized
     once (bounded by cities x days) and joined to every micro-batch.
     """
-    city_weather = materialize(enrich.attach_city(enrich.weather_for_stations(daily, lookup), lookup), "city-weather")
+    city_weather = materialize(enrich.attach_city(daily, lookup), "city-weather")
     stream = landed_files(spark, landing, "parquet", SALES_SCHEMA, None, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from stormcart.operators import profiling, sales
 from stormcart.plans import reports
+from stormcart.plans.model import SalesWeather
 
 
 def executed_plan(df) -> str:
@@ -23,9 +26,25 @@ def test_no_product_and_no_python(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_weather_is_cut_to_matched_stations_before_the_reshape(spark, sf0001):
-    plan = executed_plan(reports.sales_by_rain(spark, sf0001))
-    assert "LeftSemi" in plan
+def first_line(plan: str, *words: str) -> int:
+    return next(i for i, line in enumerate(plan.splitlines()) if all(w in line for w in words))
+
+
+@pytest.mark.parametrize("name", ["silver", "silver_rows", "city_weather"])
+def test_weather_is_cut_to_matched_stations_before_the_reshape(spark, sf0001, name):
+    plan = getattr(SalesWeather.load(spark, sf0001), name)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans list an operator's inputs below it.
+    assert first_line(plan, "Join LeftSemi", "station_id") > first_line(plan, "Aggregate [station_id")
+
+
+def test_copies_of_a_sale_are_combined_before_the_shuffle(spark):
+    # Made-up sales for the test: one row, delivered a hundred thousand times.
+    sale = spark.range(0, 100_000, 1, 4).select(F.lit("Shop").alias("supermarket_name"), F.lit(1.5).alias("price_gbp"))
+    for combined in (sales.clean_sales(sale), profiling.count_copies(sale)):
+        plan = executed_plan(combined)
+        lines = plan.splitlines()
+        shuffle = first_line(plan, "Exchange hashpartitioning")
+        assert any("HashAggregate" in line for line in lines[shuffle + 1 : shuffle + 4])
 
 
 def test_sales_never_pass_through_a_single_partition(spark, sf0001):
