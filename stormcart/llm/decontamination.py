@@ -1,15 +1,17 @@
 """Finding benchmark items in a corpus by latent semantic retrieval.
 
-Texts are compared as TF-IDF vectors over the words of the benchmark; a word's weight comes
+Texts are compared as weighted vectors over the words of the benchmark; a word's weight comes
 from all corpus documents. A randomised singular value decomposition of the items' matrix,
 summed up over Spark tasks, gives the latent directions. Every document is cut into short
-overlapping windows, and windows whose cosine with an item is high enough are candidates. For
-these the longest common subsequence of words decides, with the item's last sentence (its
-answer) for paraphrases.
+pieces, and in the latent space each stretch of them shows how much of every item it holds,
+whatever other words stand there. Stretches that hold as much as the lightest copy or
+paraphrase would are candidates. For these the longest common subsequence of words decides,
+with the item's last sentence (its answer) for paraphrases.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +23,9 @@ from pyspark.sql import functions as F
 from stormcart.llm.rows import read_table
 from stormcart.llm.text import SpanHasher, blocks, find_words
 
-#: Words of a window; windows begin every STRIDE words.
-WINDOW = 32
+#: Words of a piece; the stretches that are searched begin with one.
 STRIDE = 16
 
-#: Least cosine of a window with an item to be compared word by word.
-COSINE = 0.35
-
 #: Share of an item's words, in order, that make a copy; and a paraphrase that has the answer.
 COPIED = 0.8
 PARAPHRASED = 0.6
@@ -36,6 +34,12 @@ PARAPHRASED = 0.6
 BLOCK_ITEMS = 500
 DIRECTIONS = 256
 
+#: Room for rounding errors in what a stretch holds of an item.
+ROUNDING = 1e-3
+
+#: So many of the commonest words are counted by piece, which is faster than adding each up.
+COMMON = 256
+
 #: Buckets of word hashes in which documents are counted.
 BUCKETS = 1 << 20
 
@@ -65,27 +69,26 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def word_weights(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hash bucket, from all documents."""
+    """A positive weight for every hash bucket, the higher the fewer documents have it."""
     counts = documents.select("text").mapInArrow(_document_counts, "bucket long, documents long")
     found = counts.groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
     bucket, n = found.column("bucket").to_numpy(), found.column("documents").to_numpy()
     total = int(n[bucket < 0].sum())
-    weights = np.full(BUCKETS, np.log(total + 1.0), dtype=np.float32)
-    weights[bucket[bucket >= 0]] = np.log((total + 1.0) / n[bucket >= 0])
-    weights[weights < 1] = 0  # words of over a third of all documents tell nothing
-    return weights
+    weights = np.full(BUCKETS, np.log(total + 2.0), dtype=np.float32)
+    weights[bucket[bucket >= 0]] = np.log(1.0 + (total + 1.0) / n[bucket >= 0])
+    return weights**1.5  # fewer stretches without a copy are compared than with the logarithm itself
 
 
 def _item_rows(vocabulary: np.ndarray, weights: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of whole texts, as a dense matrix over the vocabulary."""
+    """The weights of each text's distinct words, as a dense matrix over the vocabulary."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     found = np.zeros((len(first) - 1, len(vocabulary)), dtype=np.float32)
-    np.add.at(found, (text, np.searchsorted(vocabulary, hashes)), weights[(hashes % np.uint64(BUCKETS)).astype(np.int64)])
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    found[text, np.searchsorted(vocabulary, hashes)] = weights[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
+    return found
 
 
 def latent_directions(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
-    """The leading right singular vectors of the items' TF-IDF matrix, by random projections.
+    """The leading right singular vectors of the items' matrix, by random projections.
 
     Each task adds up A'(A X) over its rows for a block X of directions. Two such rounds turn
     random directions into the leading ones.
@@ -100,6 +103,7 @@ def latent_directions(items: DataFrame, vocabulary: np.ndarray, weights: np.ndar
             total = np.zeros(block.shape)
             for batch in batches:
                 rows = _item_rows(vocabulary, weights, *_tokens(batch.column("text")))
+                rows /= np.linalg.norm(rows, axis=1, keepdims=True)
                 total += rows.T @ (rows @ block)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], type=pa.binary())], names=["part"])
 
@@ -115,11 +119,9 @@ def common_subsequence(positions: dict[int, int], size: int, words: list[int]) -
     """
     full = (1 << size) - 1
     row = full
-    for word in words:
-        match = positions.get(word)
-        if match:
-            both = row & match
-            row = (row + both | row - both) & full
+    for match in filter(None, map(positions.get, words)):
+        both = row & match
+        row = (row + both | row - both) & full
     return size - row.bit_count()
 
 
@@ -140,71 +142,85 @@ class Item:
         ends = [k + 1 for k, x in enumerate(text.encode().split()[:-1]) if x[-1:] in b".?!:"]
         return Item(id, words, positions, words[ends[-1] if ends else 0 :])
 
+    @property
+    def reach(self) -> int:
+        """Words of a document among which the item's words may be spread."""
+        return 32 + 5 * len(self.words) // 2
+
     def found_in(self, words: list[int]) -> float:
         """The share of the item found in order, 0 if it is neither a copy nor a paraphrase."""
+        present = sum(self.positions[x].bit_count() for x in self.positions.keys() & set(words))
+        if present / len(self.words) < PARAPHRASED:
+            return 0.0
         share = common_subsequence(self.positions, len(self.words), words) / len(self.words)
         if share >= COPIED or share >= PARAPHRASED and self._answered(words):
             return share
         return 0.0
 
+    def least_weight(self, weights: np.ndarray) -> float:
+        """No words in which the item is found have a smaller sum of squared weights."""
+        squares = lambda words: weights[np.array(words, dtype=np.uint64) % np.uint64(BUCKETS)].astype(np.float64) ** 2
+        lightest = np.append(0, np.cumsum(np.sort(squares(self.words))))
+        copied, paraphrased = (math.ceil(share * len(self.words) - 1e-9) for share in (COPIED, PARAPHRASED))
+        answered = squares(self.answer).sum() + lightest[max(paraphrased - len(self.answer), 0)]
+        return min(lightest[copied], answered)
+
     def _answered(self, words: list[int]) -> bool:
         n = len(self.answer)
         return any(words[k : k + n] == self.answer for k in range(len(words) - n + 1))
 
 
 def _search(items: list[Item], vocabulary: np.ndarray, weights: np.ndarray, directions: np.ndarray, latent: np.ndarray):
-    """Items in each document, from windows that are near them in the latent space."""
-    row_of = np.full(BUCKETS, -1, dtype=np.int32)
-    row_of[(vocabulary % np.uint64(BUCKETS)).astype(np.int64)] = np.arange(len(vocabulary))
+    """Items in each document, from stretches that hold enough of them in the latent space."""
+    in_items = np.zeros(BUCKETS, dtype=bool)
+    in_items[(vocabulary % np.uint64(BUCKETS)).astype(np.int64)] = True
+    weight = weights[(vocabulary % np.uint64(BUCKETS)).astype(np.int64)]
+    weighted = directions * weight[:, None]
+    common = np.argsort(weight, kind="stable")[:COMMON]
+    rank = np.full(len(vocabulary), -1)
+    rank[common] = np.arange(len(common))
+    # Of each item, a stretch holds 1 or more if it can be found there.
+    latent = latent / np.array([x.least_weight(weights) for x in items], dtype=np.float32)[:, None]
+    # So many pieces cover any stretch of an item's reach, wherever it begins in the first.
+    reach = np.array([-(-(x.reach - 1) // STRIDE) + 1 for x in items])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             hashes, first = _tokens(batch.column("text"))
-            ids, found = batch.column("doc_id").to_pylist(), []
-            bucket = (hashes % np.uint64(BUCKETS)).astype(np.int64)
-            weight = weights[bucket]
+            ids, best = batch.column("doc_id").to_pylist(), {}
             counts = np.diff(first)
-            # Pieces of STRIDE words; a window is two neighbouring pieces of one text.
             pieces = -(-counts // STRIDE)
             piece_text = np.repeat(np.arange(len(counts)), pieces)
-            piece_first = np.cumsum(pieces) - pieces
-            starts = first[piece_text] + STRIDE * (np.arange(len(piece_text)) - piece_first[piece_text])
-            piece_of = np.searchsorted(starts, np.arange(len(hashes)), side="right") - 1
-            length = np.bincount(piece_of, weights=weight.astype(np.float64) ** 2, minlength=len(starts))
-            row = row_of[bucket]
-            known = np.flatnonzero((row >= 0) & (weight > 0))
-            known = known[vocabulary[row[known]] == hashes[known]]
-            matched = np.bincount(piece_of[known], weights=weight[known].astype(np.float64) ** 2, minlength=len(starts))
-            follows = np.append(piece_text[1:] == piece_text[:-1], False)[: len(starts)]
-            both = lambda x: x + np.where(follows, np.append(x[1:], 0)[: len(x)], 0)
-            # No window has a higher cosine than its words in the vocabulary allow.
-            hopeful = both(matched) >= COSINE**2 * np.maximum(both(length), 1e-9)
-            windows = np.flatnonzero(hopeful)
-            if len(windows):
-                used = np.zeros(len(starts) + 1, dtype=bool)
-                used[windows] = True
-                used[windows[follows[windows]] + 1] = True
-                chosen = known[used[piece_of[known]]]
-                own = piece_of[chosen]
-                cuts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.empty(0, dtype=np.int64)
-                place = np.full(len(starts) + 1, len(cuts))
-                place[own[cuts]] = np.arange(len(cuts))
-                sums = np.zeros((len(cuts) + 1, directions.shape[1]), dtype=np.float32)
+            text_end = np.cumsum(pieces)
+            starts = first[piece_text] + STRIDE * (np.arange(len(piece_text)) - (text_end - pieces)[piece_text])
+            known = np.flatnonzero(in_items[(hashes % np.uint64(BUCKETS)).astype(np.int64)])
+            row = np.minimum(np.searchsorted(vocabulary, hashes[known]), len(vocabulary) - 1)
+            same = vocabulary[row] == hashes[known]
+            known, row = known[same], row[same]
+            own = np.searchsorted(starts, known, side="right") - 1
+            often = rank[row] >= 0
+            if len(known):
+                cells = own[often] * len(common) + rank[row[often]]
+                table = np.bincount(cells, minlength=len(starts) * len(common)).reshape(len(starts), len(common))
+                sums = table.astype(np.float32) @ weighted[common]
+                own, row = own[~often], row[~often]
+                cuts = np.flatnonzero(np.diff(own, prepend=-1))
                 if len(cuts):
-                    sums[:-1] = np.add.reduceat(directions[row[chosen]] * weight[chosen][:, None], cuts, axis=0)
-                near = sums[place[windows]] + np.where(follows[windows][:, None], sums[place[windows + 1]], 0)
-                cosine = near @ latent.T / np.sqrt(np.maximum(both(length)[windows], 1e-9))[:, None]
-                pairs = np.argwhere(cosine >= COSINE)
-                best: dict[tuple[int, int], float] = {}
-                for window, item in pairs.tolist():
-                    text, its = int(piece_text[windows[window]]), items[item]
-                    if best.get((text, item), 0) < 1:
-                        at, slack = int(starts[windows[window]]), len(its.words) + len(its.words) // 4
-                        words = hashes[max(first[text], at - slack) : min(first[text + 1], at + WINDOW + slack)].tolist()
-                        share = its.found_in(words)
-                        if share:
-                            best[text, item] = max(share, best.get((text, item), 0))
-                found = [(ids[text], items[item].id, share) for (text, item), share in best.items()]
+                    sums[own[cuts]] += np.add.reduceat(weighted[row], cuts, axis=0)
+                held = np.zeros((len(items), len(starts) + 1))
+                np.cumsum(latent @ sums.T, axis=1, dtype=np.float64, out=held[:, 1:])
+                for size in np.unique(reach):
+                    chosen = np.flatnonzero(reach == size)
+                    stop = np.minimum(np.arange(len(starts)) + size, text_end[piece_text])
+                    near = held[chosen][:, stop] - held[chosen, :-1] >= 1 - ROUNDING
+                    for k, piece in np.argwhere(near).tolist():
+                        text, item = int(piece_text[piece]), int(chosen[k])
+                        if best.get((text, item), 0) < 1:
+                            words = hashes[starts[piece] : min(first[text + 1], starts[piece] + size * STRIDE)].tolist()
+                            share = items[item].found_in(words)
+                            if share:
+                                best[text, item] = max(share, best.get((text, item), 0))
+            found = [(ids[text], items[item].id, share) for (text, item), share in best.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], type=t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 names=["doc_id", "item_id", "share"],

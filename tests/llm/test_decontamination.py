@@ -71,9 +71,28 @@ def test_all_verbatim_items_of_a_table(spark, data_root):
     assert copies and copies <= got.keys() and all(got[x] == 1 for x in copies)
 
 
+def test_items_that_many_documents_share(spark):
+    random.seed(3)
+    draw = lambda n, kind: [f"{kind}{random.randrange(100000)}" for _ in range(n)]
+    for share in (0.2, 0.34, 0.5, 1):
+        items = [draw(n, "word") for n in (5, 12, 30, 90)]
+        texts, wanted = [], set()
+        for d in range(100):
+            text = draw(200, "rare")
+            for i, item in enumerate(items):
+                if (d + 25 * i) % 100 < 100 * share:
+                    at = 50 * i + random.randrange(50)
+                    text[at] = " ".join([text[at], *item])
+                    wanted.add((d, i, 1.0))
+            texts.append((d, " ".join(text)))
+        documents = spark.createDataFrame(texts, "doc_id long, text string")
+        benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+        assert {tuple(r) for r in find_benchmark_items(documents, benchmark).collect()} == wanted
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (2, None), (3, "")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "A b c d e"), (7, "A b c d e"), (8, None), (9, " "), (None, "a")], "item_id long, text string")
-    assert {tuple(r) for r in find_benchmark_items(documents, benchmark).collect()} <= {(1, 7, 1.0)}
+    assert {tuple(r) for r in find_benchmark_items(documents, benchmark).collect()} == {(1, 7, 1.0)}
     assert find_benchmark_items(documents.limit(0), benchmark).count() == 0
     assert find_benchmark_items(documents, benchmark.limit(0)).count() == 0
