@@ -30,9 +30,8 @@ STRIDE = 16
 COPIED = 0.8
 PARAPHRASED = 0.6
 
-#: Items that are searched for at once, and latent directions for them.
+#: Items that are searched for at once.
 BLOCK_ITEMS = 500
-DIRECTIONS = 256
 
 #: Room for rounding errors in what a stretch holds of an item.
 ROUNDING = 1e-3
@@ -87,17 +86,18 @@ def _item_rows(vocabulary: np.ndarray, weights: np.ndarray, hashes: np.ndarray,
     return found
 
 
-def latent_directions(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
+def latent_directions(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """The leading right singular vectors of the items' matrix, by random projections.
 
     Each task adds up A'(A X) over its rows for a block X of directions. Two such rounds turn
-    random directions into the leading ones.
+    random directions into the leading ones. With as many directions as items, the items lose
+    nothing in the latent space.
     """
     size = min(count, len(vocabulary))
     block = np.random.default_rng(9).standard_normal((len(vocabulary), size))
 
     for _ in range(2):
-        block = np.linalg.qr(block)[0].astype(np.float32)
+        block = np.linalg.qr(block)[0]
 
         def multiply(batches: Iterator[pa.RecordBatch], block: np.ndarray = block) -> Iterator[pa.RecordBatch]:
             total = np.zeros(block.shape)
@@ -257,7 +257,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
             Item.of(i, t, hashes[a:b].tolist())
             for i, t, a, b in zip(table.column("item_id").to_pylist(), texts.to_pylist(), first[:-1], first[1:], strict=True)
         ]
-        directions = latent_directions(part, vocabulary, weights)
+        directions = latent_directions(part, vocabulary, weights, len(items))
         latent = _item_rows(vocabulary, weights, hashes, first) @ directions
         search = _search(items, vocabulary, weights, directions, latent)
         found = found.union(rows.mapInArrow(search, "doc_id long, item_id long, share double"))

@@ -90,6 +90,19 @@ def test_items_that_many_documents_share(spark):
         assert {tuple(r) for r in find_benchmark_items(documents, benchmark).collect()} == wanted
 
 
+def test_large_benchmark(spark):
+    random.seed(4)
+    items = [[f"word{random.randrange(20000)}" for _ in range(random.randrange(8, 60))] for _ in range(500)]
+    texts = []
+    for i, item in enumerate(items):
+        text = [f"rare{random.randrange(100000)}" for _ in range(100)]
+        at = random.randrange(100)
+        texts.append((i, " ".join(text[:at] + item + text[at:])))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {tuple(r) for r in find_benchmark_items(documents, benchmark).collect()} == {(i, i, 1.0) for i in range(500)}
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (2, None), (3, "")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "A b c d e"), (7, "A b c d e"), (8, None), (9, " "), (None, "a")], "item_id long, text string")
