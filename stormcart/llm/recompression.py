@@ -64,14 +64,14 @@ def shared_symbols(values: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray
 
 
 def _with_gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word fingerprints with a separator after each document, and each document's start."""
+    """Word fingerprints with a separator before and after each document, and each document's start."""
     counts = words.counts
-    begins = words.first[:-1] + np.arange(len(counts))
-    values = np.empty(len(words.starts) + len(counts), dtype=np.uint64)
-    ends = begins + counts
-    values[ends] = mix(np.arange(len(counts), dtype=np.uint64) + np.uint64(1 << 40))
+    begins = words.first[:-1] + np.arange(len(counts)) + 1
+    values = np.empty(len(words.starts) + len(counts) + 1, dtype=np.uint64)
+    gaps = np.append(0, begins + counts)
+    values[gaps] = mix(np.arange(len(gaps), dtype=np.uint64) + np.uint64(1 << 40))
     is_word = np.ones(len(values), dtype=bool)
-    is_word[ends] = False
+    is_word[gaps] = False
     values[is_word] = words.hashes()
     return values, begins
 
@@ -84,7 +84,7 @@ def _symbol_rows(window: int):
             values, begins = _with_gaps(words)
             low, high = shared_symbols(values)
             doc = np.searchsorted(begins, low, side="right") - 1
-            inside = (high - low <= window) & (high <= begins[doc] + counts[doc])
+            inside = (low > 0) & (high - low <= window) & (high <= begins[doc] + counts[doc])
             low, high, doc = low[inside], high[inside], doc[inside]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -42,6 +42,24 @@ def test_equals_search_over_all_windows(spark):
     check(spark, texts, 5)
 
 
+def test_passages_that_begin_a_batch(spark):
+    random.seed(6)
+    draw = lambda n: [f"w{random.randrange(5000)}" for _ in range(n)]
+    texts = []
+    for n in [35] * 20 + [36, 50] * 10:
+        passage = draw(n)
+        texts += [passage + draw(20), draw(20) + passage + draw(20), draw(5)]
+        texts += [passage] if n == 50 else []
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows in ("1", "3"):
+            spark.conf.set(size, rows)
+            check(spark, [" ".join(x) for x in texts], 35)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(40))
     other = " ".join(f"v{i}" for i in range(40))
