@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormcart.session import materialize
@@ -63,3 +63,18 @@ def without_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     if ids.count() <= BROADCAST_ENTRIES:
         ids = F.broadcast(ids)
     return rows.join(ids, id_column, "left_anti").select(*rows.columns)
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``at``, the place of each row from 0 on, in the order of the given columns.
+
+    The sorted rows are written first, so their places stay the same if a task is repeated.
+    Rows that are equal in all these columns follow one another in any order.
+    """
+    sorted_rows = materialize(
+        rows.orderBy(*order).select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "sorted"
+    )
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
+    begins = sorted_rows.groupBy("part").agg(F.count("*").alias("n"), F.min("at").alias("least"))
+    begins = begins.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("least")).alias("shift"))
+    return sorted_rows.join(F.broadcast(begins), "part").withColumn("at", F.col("at") + F.col("shift")).drop("part", "shift")
