@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormcart.llm.rows import BROADCAST_ENTRIES
 from stormcart.session import materialize
 
 
@@ -34,21 +33,32 @@ class Sets:
         self.parent[max(a, b)] = min(a, b)
         return True
 
-    def links(self) -> Iterable[tuple[int, int]]:
-        """Every member that is not a root, with its root."""
-        return ((x, self.root(x)) for x in list(self.parent))
+
+def first_reachable(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that its links reach."""
+    found = np.arange(len(near))
+    while True:
+        least = np.where(near, found, len(near)).min(axis=1, initial=len(near))
+        least = np.minimum(found, least)
+        least = least[least]
+        if (least == found).all():
+            return found
+        found = least
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each Arrow batch of links by as few links as connect the same members."""
-    for batch in batches:
-        sets = Sets()
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            sets.join(a, b)
-        found = [x for x in sets.links() if x[0] != x[1]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x[k] for x in found], type=pa.int64()) for k in (0, 1)], names=["high", "low"]
-        )
+def _with_least(links: DataFrame, column: str, least: DataFrame) -> DataFrame:
+    """Join links to a written table of their column's ids (with n, the links of each).
+
+    The table is broadcast if it has at most BROADCAST_ENTRIES rows. Else only the ids with
+    very many links are, which cannot be more than that; the others are shuffled.
+    """
+    count, total = least.agg(F.count("*"), F.sum("n")).first()
+    if count <= BROADCAST_ENTRIES:
+        return links.join(F.broadcast(least), column)
+    many = F.col("n") > total / BROADCAST_ENTRIES
+    large = F.broadcast(least.where(many))
+    others = links.join(large.select(column), column, "left_anti").join(least.where(~many), column)
+    return links.join(large, column).unionByName(others)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -65,21 +75,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = materialize(
-        links.select(F.col(a).cast("long").alias("high"), F.col(b).cast("long").alias("low"))
-        .where("high != low")
-        .mapInArrow(_contract, "high long, low long"),
-        "links",
+        links.select(F.col(a).cast("long").alias("high"), F.col(b).cast("long").alias("low")).where("high != low"), "links"
     )
     while True:
         both = edges.union(edges.select("low", "high")).toDF("id", "beside")
-        least = both.groupBy("id").agg(F.least(F.min("beside"), F.first("id")).alias("least"))
-        large = (
-            both.where("beside > id").join(least, "id").select(F.col("beside").alias("high"), F.col("least").alias("low"))
-        ).distinct()
-        large = materialize(large, "links")
-        least = large.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n"))
-        several = large.join(least.where("n > 1"), "high").where("low != least").select("low", "least")
+        least = both.groupBy("id").agg(F.least(F.min("beside"), F.first("id")).alias("least"), F.count("*").alias("n"))
+        larger = _with_least(both.where("beside > id"), "id", materialize(least, "least"))
+        large = materialize(larger.select(F.col("beside").alias("high"), F.col("least").alias("low")).distinct(), "links")
+        least = materialize(large.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n")), "least")
+        several = _with_least(large, "high", least.where("n > 1")).where("low != least").select("low", "least")
         edges = materialize(least.select("high", "least").union(several).toDF("high", "low").distinct(), "links")
         chained = edges.join(edges.select(F.col("high").alias("low")), "low", "left_semi")
-        if several.isEmpty() and chained.isEmpty():
+        if least.where("n > 1").isEmpty() and chained.isEmpty():
             return edges.toDF("id", "component")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcart.llm.components import connected_components
+from stormcart.llm.components import connected_components, first_reachable
 from stormcart.llm.rows import read_table
 from stormcart.llm.runs import matrix, runs
 from stormcart.session import materialize
@@ -53,18 +53,6 @@ def _codes(passes: int):
     return run
 
 
-def _groups(near: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row that its links reach."""
-    found = np.arange(len(near))
-    while True:
-        least = np.where(near, found, len(near)).min(axis=1, initial=len(near))
-        least = np.minimum(found, least)
-        least = least[least]
-        if (least == found).all():
-            return found
-        found = least
-
-
 def _neighbours(cosine: float, width: int):
     """Links that connect near vectors, from rows sorted by (pass, label, code)."""
 
@@ -83,7 +71,7 @@ def _neighbours(cosine: float, width: int):
                         ids, vectors = np.concatenate([ids, new_ids]), np.concatenate([vectors, new])
                     else:
                         place, ids, vectors = here, new_ids, new
-                    first = _groups(vectors @ vectors.T >= cosine)
+                    first = first_reachable(vectors @ vectors.T >= cosine)
                     linked = first != np.arange(len(first))
                     yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[first[linked]])], names=["a", "b"])
                     ids, vectors = ids[-width:], vectors[-width:]

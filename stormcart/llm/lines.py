@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormcart.llm.components import connected_components
+from stormcart.llm.components import connected_components, first_reachable
 from stormcart.llm.rows import join_lists, read_table, row_key
-from stormcart.llm.shingles import min_hashes, shingle_hashes
+from stormcart.llm.shingles import min_hashes, shared_shingles, shingle_hashes
 from stormcart.llm.text import SpanHasher, blocks, mix
 from stormcart.session import materialize
 
@@ -53,18 +53,27 @@ def _names(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All lines with their places. Of copies within a block, only the first has band values."""
     for batch in blocks(batches):
         codes, starts, sizes, text, number = _cut(batch.column("text"))
-        signature = min_hashes(*shingle_hashes(codes, starts, sizes, SHINGLE_CHARS), BANDS * BAND_ROWS)
+        names = _names(codes, starts, sizes)
+        first = np.sort(np.unique(names, return_index=True)[1])
+        copy = np.ones(len(names), dtype=bool)
+        copy[first] = False
+        hashes, counts = shingle_hashes(codes, starts[first], sizes[first], SHINGLE_CHARS)
+        signature = min_hashes((hashes >> np.uint64(32)).astype(np.uint32), counts, BANDS * BAND_ROWS)
         bands = []
         for band in range(BANDS):
-            name = np.full(len(starts), band, dtype=np.uint64)
+            name = np.full(len(first), band, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 name = mix(name * np.uint64(31) + signature[band * BAND_ROWS + k])
-            bands.append(pa.array(name.view(np.int64)))
+            values = np.zeros(len(names), dtype=np.int64)
+            values[first] = name.view(np.int64)
+            bands.append(pa.array(values, mask=copy))
+        own = (pa.array(batch.column(x)).take(pa.array(text)) for x in ("doc_id", "key"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_names(codes, starts, sizes)), pa.array(batch.column("key").to_numpy()[text]), pa.array(number), *bands],
-            names=["line", "key", "at", *(f"band{k}" for k in range(BANDS))],
+            [pa.array(names), *own, pa.array(number), *bands],
+            names=["line", "doc_id", "key", "at", *(f"band{k}" for k in range(BANDS))],
         )
 
 
@@ -87,40 +96,46 @@ def shingles(line: str) -> set[str]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each bucket, from rows (bucket, line, words) in which buckets stand together.
+    """Links that connect the similar lines of each bucket.
 
-    A line is compared with the bucket's lines that are not yet in its group, so a large
-    group of alike lines costs about one comparison a line, and no link between groups is
-    missed. Only a group's newest line keeps its shingles; those of others are cut anew.
+    The rows (bucket, line, words) of a bucket stand together, and it has each line once.
     """
-    alike = lambda x, y: (shared := len(x & y)) >= SIMILARITY * (len(x) + len(y) - shared)
-    bucket, groups = None, {}
-    for batch in batches:
-        links = []
-        columns = (batch.column(x).to_pylist() for x in ("bucket", "line", "words"))
-        for at, line, words in zip(*columns, strict=True):
+    bucket, lines, hashes, counts = None, [], [], []
+
+    def links() -> pa.RecordBatch:
+        names = np.array(lines, dtype=np.int64)
+        first = np.empty(0, dtype=np.int64)
+        if len(lines) > 1:
+            shared, sizes = shared_shingles(np.concatenate(hashes), np.array(counts))
+            first = first_reachable(shared >= SIMILARITY * (sizes[:, None] + sizes - shared))
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        return pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[first[linked]])], names=["a", "b"])
+
+    for batch in blocks(batches, "words"):
+        texts = batch.column("words").to_pylist()
+        sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        found, its = shingle_hashes(codes, np.cumsum(sizes) - sizes, sizes, SHINGLE_CHARS)
+        own = np.split(found, np.cumsum(its)[:-1])
+        for at, line, values in zip(batch.column("bucket").to_pylist(), batch.column("line").to_pylist(), own, strict=True):
             if at != bucket:
-                bucket, groups = at, {}
-            own, members = shingles(words), [words]
-            for newest, (its, others) in list(groups.items()):
-                if alike(own, its) or any(alike(own, shingles(x)) for x in others[:-1]):
-                    links.append((line, newest))
-                    members = groups.pop(newest)[1] + members
-            groups[line] = own, members
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], type=pa.int64()) for k in (0, 1)], names=["a", "b"])
+                yield links()
+                bucket, lines, hashes, counts = at, [], [], []
+            lines.append(line)
+            hashes.append(values)
+            counts.append(len(values))
+    yield links()
 
 
-def _similar_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def _similar_lines(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links that connect all similar lines which share a band."""
-    distinct = lines.groupBy("line").agg(
-        F.min(F.struct("key", "at")).alias("first"), *(F.first(f"band{k}").alias(f"band{k}") for k in range(BANDS))
-    )
-    members = distinct.select("line", "first", F.explode(F.array(*[f"band{k}" for k in range(BANDS)])).alias("bucket"))
+    members = distinct.select("line", F.explode(F.array(*[f"band{k}" for k in range(BANDS)])).alias("bucket")).repartition("bucket")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("content")).where("n > 1")
+    members = materialize(members.join(sizes, "bucket"), "shared-bands")
     # Alike lines meet in several bands; buckets of the same lines are compared once.
-    sizes = sizes.groupBy("n", "content").agg(F.min("bucket").alias("bucket")).drop("content")
-    members =materialize(members.join(sizes, "bucket"), "similar-lines")
-    places = members.select("first.key", "first.at").distinct()
+    chosen = members.groupBy("n", "content").agg(F.min("bucket").alias("bucket")).select("bucket")
+    members = members.join(chosen, "bucket", "left_semi").drop("content")
+    places = distinct.join(members.select("line").distinct(), "line", "left_semi").select("first.key", "first.at")
     texts = join_lists(rows, materialize(places, "places"), "inner").mapInArrow(_chosen_texts, "line long, words string")
     # A bucket of many lines is cut into parts, and every two parts meet in one task.
     parts = F.ceil(F.col("n") / BUCKET_LINES)
@@ -135,19 +150,15 @@ def _similar_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        texts, removed = [], []
-        for text, at in zip(batch.column("text").to_pylist(), batch.column("at").to_pylist(), strict=True):
-            if at:
-                gone = set(at)
-                text = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
-            texts.append(text)
-            removed.append(len(at or ()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("others"), pa.array(texts, type=pa.string()), pa.array(removed, type=pa.int64())],
-            names=["others", "text", "n_removed"],
-        )
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
+def _without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Each text without the lines whose numbers are listed, and how many those are."""
+    shorter, removed = [], []
+    for text, at in zip(texts, places, strict=True):
+        text, gone = text.as_py(), set(at.as_py() or ())
+        shorter.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
+        removed.append(len(gone))
+    return pa.StructArray.from_arrays([pa.array(shorter, type=pa.string()), pa.array(removed, type=pa.int64())], names=["text", "n_removed"])
 
 
 def remove_similar_lines(documents: DataFrame) -> DataFrame:
@@ -156,7 +167,8 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     Lines are parts of a text between newlines; blank ones are left alone. Two lines are
     similar if their sets of 7-character shingles have a Jaccard similarity of 0.8 or more
     (a shorter line is one shingle), and groups are linked by steps of similar lines. Of a
-    group the first line stays, by doc_id and then by place in the text.
+    group the first line stays, by doc_id (null last), then by a hash of the text where ids
+    repeat, then by place in the text.
 
     Returns all input rows and columns, with texts that lack the removed lines, and after
     them n_removed. A null text stays null. Rows repeated in full lose the same lines, as one
@@ -165,28 +177,30 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     key = row_key(documents, "doc_id", "text")
     others = F.struct(*[F.col(f"`{x}`") for x in documents.columns if x != "text"])
     rows = documents.select(others.alias("others"), "text", key.alias("key"))
+    bands = [f"band{k}" for k in range(BANDS)]
     lines = materialize(
-        rows.select("key", "text").mapInArrow(
-            _line_rows, "line long, key long, at long, " + ", ".join(f"band{k} long" for k in range(BANDS))
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key")).mapInArrow(
+            _line_rows, "line long, doc_id long, key long, at long, " + ", ".join(f"{x} long" for x in bands)
         ),
         "lines",
     )
-    groups = connected_components(_similar_lines(rows.select("key", "text"), lines)).toDF("line", "group")
-    groups = groups.union(groups.select("group", "group").distinct())
     # Copies are counted by line before groups are formed, so that a very common line is one row.
-    counted = lines.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "at")
+    distinct = materialize(
+        lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.max(x).alias(x) for x in bands)), "distinct-lines"
+    )
+    groups = connected_components(_similar_lines(rows.select("key", "text"), distinct)).toDF("line", "group")
+    groups = groups.union(groups.select("group", "group").distinct())
     repeated = materialize(
-        counted.join(groups, "line", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "line")),
+        distinct.select("line", "first", "n").join(groups, "line", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "line")),
         "repeated-lines",
     )
     first = materialize(repeated.groupBy("group").agg(F.min("first").alias("first")), "first-lines")
-    kept = repeated.select("line", "group").join(first, "group").select("line", "first")
-    removed = lines.select("line", "key", "at").join(kept, "line").where(F.struct("key", "at") != F.col("first")).select("key", "at")
-    shorter = join_lists(rows, materialize(removed.distinct(), "removed"), "left").mapInArrow(
-        _without_lines, T.StructType([T.StructField("others", rows.schema["others"].dataType), T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
-    )
-    columns = [F.col("text") if x == "text" else F.col(f"others.`{x}`") for x in documents.columns]
-    return shorter.select(*columns, "n_removed")
+    kept = repeated.select("line", "group").join(first, "group").select("line", "first.key", "first.at").toDF("line", "first_key", "first_at")
+    removed = lines.select("line", "key", "at").join(kept, "line").where("key != first_key or at != first_at").select("key", "at")
+    shorter = join_lists(rows, materialize(removed.distinct(), "removed"), "left").select("others", _without_lines("text", "at").alias("shorter"))
+    columns = [F.col("shorter.text") if x == "text" else F.col(f"others.`{x}`") for x in documents.columns]
+    return shorter.select(*columns, "shorter.n_removed")
 
 
 def documents_without_similar_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,14 @@ from stormcart.llm.text import mix
 #: Shingle hashes handled at once.
 CACHED = 1 << 15
 
+#: Entries of the table of lines and shingles that is filled at once.
+CELLS = 1 << 21
+
 _STEP = np.uint64(0x100000001B3)
 
 
 def shingle_hashes(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all shingles of ``width`` characters, line after line.
+    """64-bit hashes of all shingles of ``width`` characters, line after line.
 
     ``codes`` holds code points; line k is codes[starts[k]:starts[k] + sizes[k]]. A line of
     fewer characters is one shingle, an empty one too. Returns the hashes and how many each
@@ -38,7 +41,27 @@ def shingle_hashes(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wid
     is_short[np.cumsum(counts)[short] - 1] = True
     found[~is_short] = hashes[used]
     found[is_short] = own
-    return (mix(found) >> np.uint64(32)).astype(np.uint32), counts
+    return mix(found), counts
+
+
+def shared_shingles(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different shingles each two lines share, and how many each line has."""
+    line = np.repeat(np.arange(len(counts)), counts)
+    _, shingle, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    sizes = np.bincount(line[times[shingle] == 1], minlength=len(counts)).astype(np.float64)
+    common = np.cumsum(times > 1) - 1  # shingles that occur once are shared by no two lines
+    line, shingle = line[times[shingle] > 1], common[shingle[times[shingle] > 1]]
+    order = np.argsort(shingle, kind="stable")
+    line, shingle = line[order], shingle[order]
+    shared = np.zeros((len(counts), len(counts)))
+    width = max(1, CELLS // len(counts))
+    for begun in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, width):
+        part = slice(*np.searchsorted(shingle, [begun, begun + width]))
+        holds = np.zeros((len(counts), min(width, int(shingle[-1]) + 1 - begun)), dtype=np.float32)
+        holds[line[part], shingle[part] - begun] = 1
+        shared += holds @ holds.T
+        sizes += holds.sum(axis=1)
+    return shared, sizes
 
 
 def min_hashes(hashes: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:

@@ -3,7 +3,11 @@
 import random
 
 from stormcart.llm import lines
-from stormcart.llm.lines import remove_similar_lines, shingles
+from stormcart.llm.lines import remove_similar_lines
+
+
+def shingles(line):
+    return {line[k : k + 7] for k in range(max(1, len(line) - 6))}
 
 
 def expected(texts):
@@ -51,3 +55,13 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = remove_similar_lines(frame).collect()
     assert len(got) == 4 and sum((r.text or "").count("b") for r in got) <= 2
     assert remove_similar_lines(frame.limit(0)).count() == 0
+
+
+def test_repeated_ids_elsewhere_change_nothing(spark):
+    rows = [(k, f"a line that all of these documents share\nown {k * k}") for k in range(1, 21)]
+    schema = "doc_id long, text string"
+    before = {r.doc_id: r.text for r in remove_similar_lines(spark.createDataFrame(rows, schema)).collect()}
+    assert [k for k, text in before.items() if "share" in text] == [1]
+    rows += [(99, "something else"), (99, "unrelated"), (None, "a line that all of these documents share")]
+    after = {r.doc_id: r.text for r in remove_similar_lines(spark.createDataFrame(rows, schema)).collect()}
+    assert {k: after[k] for k in before} == before

@@ -29,15 +29,24 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_components_of_chains_stars_and_repeats(spark):
+def test_star_of_a_million_links(spark):
+    star = spark.range(1, 1_000_001).selectExpr("500 as center", "id")
+    found = connected_components(star).groupBy("component").count().collect()
+    assert [tuple(r) for r in found] == [(1, 999_999)]
+
+
+def test_components_of_chains_stars_and_repeats(spark, monkeypatch):
     random.seed(1)
     links = [(k, k + 1) for k in range(0, 60)] + [(100, k) for k in range(101, 140)] + [(7, 7), (-5, 100), (-5, 100)]
     links += [(random.randrange(200, 400), random.randrange(200, 400)) for _ in range(120)]
     random.shuffle(links)
     frame = spark.createDataFrame([*links, (None, 3)], "x long, y long").repartition(5)
     label = components({x for pair in links for x in pair}, links)
-    got = {r.id: r.component for r in connected_components(frame).collect()}
-    assert got == {k: v for k, v in label.items() if k != v}
+    wanted = {k: v for k, v in label.items() if k != v}
+    assert {r.id: r.component for r in connected_components(frame).collect()} == wanted
+    # The same where only ids with many links are broadcast.
+    monkeypatch.setattr("stormcart.llm.components.BROADCAST_ENTRIES", 20)
+    assert {r.id: r.component for r in connected_components(frame).collect()} == wanted
     assert connected_components(frame.limit(0)).count() == 0
 
 
