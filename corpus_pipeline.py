@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from stormcart.llm.decontamination import find_benchmark_items
 from stormcart.llm.lines import remove_similar_lines
-from stormcart.llm.rows import read_table, tokenizer_file, without_ids
+from stormcart.llm.rows import read_table, tokenizer_file, with_row_numbers, without_ids
 from stormcart.llm.sentencepiece import MODEL, encode_texts
 from stormcart.llm.simhash import simhash_groups
 from stormcart.llm.toxicity import fit_severity, without_toxic
 from stormcart.session import materialize
 
+#: A column that tells the rows of a table apart while a stage decides.
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model fitted on the labelled ones rejects."""
@@ -29,14 +32,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without_ids(docs, simhash_groups(docs).where("doc_id != component_id").select("doc_id"), "doc_id")
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Repeated rows are duplicates as well. Where ids are missing or repeat, the first row in
+    the table's own order stays. Documents without words form one group.
+    """
+    rows = with_row_numbers(docs, "doc_id", ROW)
+    groups = simhash_groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return without_ids(rows, groups.where("doc_id != component_id").select("doc_id"), ROW).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold items of the benchmark."""
-    found = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, found.select("doc_id"), "doc_id")
+    """Drop documents that hold items of the benchmark, whatever their ids."""
+    rows = with_row_numbers(docs, "doc_id", ROW)
+    found = find_benchmark_items(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return without_ids(rows, found.select("doc_id"), ROW).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

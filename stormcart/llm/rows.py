@@ -32,6 +32,17 @@ def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
     return F.xxhash64(id_column, *content)
 
 
+def with_row_numbers(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add a long column that is different in every row: the id, if every row has its own.
+
+    If ids are missing or repeat, the rows are written with numbers. One small job looks.
+    """
+    shared = rows.groupBy(id_column).count().where(F.col(id_column).isNull() | (F.col("count") > 1))
+    if shared.isEmpty():
+        return rows.withColumn(name, F.col(id_column).cast("long"))
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 #: List entries that may be broadcast, at 16 bytes each; more are shuffled.
 BROADCAST_ENTRIES = 1 << 20
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormcart.llm.rows import read_table, sample_rows
 from stormcart.llm.text import SpanHasher, blocks, find_words
@@ -168,13 +169,15 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
-    """The documents that are not rejected, with all their columns."""
+    """The documents that are not rejected, with all their columns; those without a text stay."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            yield batch.filter(pa.array(_severity(batch.column("text"), model) < REJECTED))
+    @F.arrow_udf(T.BooleanType())
+    def accepted(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        severity = [_severity(x.column("text"), model) for x in blocks(iter([batch]))]
+        return pa.array(np.concatenate([*severity, np.empty(0)]) < REJECTED)
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(accepted("text"))
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:
