@@ -244,7 +244,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     chosen = benchmark.select("item_id", "text").where("item_id is not null and text rlike '[^ \\t-\\r]'").distinct()
-    weights, found = None, spark.createDataFrame([], "doc_id long, item_id long, share double")
+    weights, found = None, spark.range(0).selectExpr("id as doc_id", "id as item_id", "0D as share")
     ids = [x.item_id for x in chosen.select("item_id").distinct().sort("item_id").toLocalIterator()]
     for k in range(0, len(ids), BLOCK_ITEMS):
         weights = word_weights(rows) if weights is None else weights
