@@ -27,7 +27,7 @@ from stormcart.operators import profiling, sales, star, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.plans.reports import quality_stages
 from stormcart.session import fresh_work_dir, materialize
-from stormcart.sources.sinks import publish_tables, read_published, write_parquet
+from stormcart.sources.sinks import path_exists, publish_tables, read_published, write_parquet
 from stormcart.sources.tables import RAW_TABLE_NAMES, RawTables, table_path
 
 
@@ -60,14 +60,7 @@ class Layers:
 
 def missing_inputs(spark: SparkSession, data_dir: str, names=RAW_TABLE_NAMES) -> list[str]:
     """Input tables that do not exist (checked on the cluster's file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    missing = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        if not path.getFileSystem(conf).exists(path):
-            missing.append(name)
-    return missing
+    return [name for name in names if not path_exists(spark, table_path(data_dir, name))]
 
 
 def run_raw_to_silver(spark: SparkSession, data_dir: str, layers: Layers, strategy: str = "two_stage") -> None:

@@ -13,6 +13,7 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Order in which the star tables are published: every dimension before the fact.
 STAR_TABLE_ORDER = ("DIM_DATE", "DIM_PRODUCT", "DIM_SUPERMARKET", "DIM_STATION", "FACT_SALES")
@@ -26,6 +27,29 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on the file system that the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame) -> None:
+    """Replace some partitions of the Parquet dataset at ``path``; other partitions keep their files.
+
+    ``values`` has the partitions to replace in one column, few enough for the driver (dates,
+    say), and ``df``, which must not read from ``path``, has all their rows. A partition left
+    without rows becomes empty. Rows of a value are written by few tasks, a very common one's
+    by more.
+    """
+    rows = df.hint("rebalance", column)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    gone = values.toDF(column).join(df.select(column).distinct(), column, "left_anti")
+    for row in gone.select(F.col(column).cast("string")).collect():
+        folder = os.path.join(path, f"{column}={row[0]}")
+        if path_exists(df.sparkSession, folder):
+            df.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def publish_tables(
     tables: Mapping[str, DataFrame],
     format: str = "parquet",
