@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcart.functions.columns import pence
+from stormcart.functions.columns import pence, utc_date
 
 
 def _sales_measures(with_units: bool = True) -> list:
@@ -243,3 +243,63 @@ def top_products(clean: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("approx_count").desc(), F.col("product_name").asc()).limit(k)
     w = Window.orderBy(F.col("approx_count").desc(), F.col("product_name").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_name", "approx_count")
+
+
+def like_for_like_inflation(clean: DataFrame) -> DataFrame:
+    """Monthly price change per category over items that one supermarket sold in both months.
+
+    An item's monthly price is its mean shelf price; ratios to the month before are averaged
+    geometrically. The index starts at 100 and is null from the first later month without such
+    items. Windows run over items' months and then over categories' months.
+    """
+    item = ["category_name", "product_name", "supermarket_name"]
+    month = F.trunc("capture_date", "month")
+    prices = clean.where("price_gbp > 0").groupBy(*item, month.alias("month")).agg(F.avg("price_gbp").alias("price"))
+    before = Window.partitionBy(*item).orderBy("month")
+    ratio = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.ln(F.col("price") / F.lag("price").over(before)))
+    months = prices.withColumn("change", ratio).groupBy("category_name", "month").agg(
+        F.count("change").alias("n_matched"), F.avg("change").alias("change")
+    )
+    past = Window.partitionBy("category_name").orderBy("month")
+    broken = F.count_if(F.col("change").isNull()).over(past) > 1  # the first month has no change either
+    return months.select(
+        "category_name", "month", "n_matched", F.exp("change").alias("price_ratio"),
+        F.when(~broken, 100 * F.exp(F.coalesce(F.sum("change").over(past), F.lit(0.0)))).alias("price_index"),
+    )
+
+
+def redelivered_sales(clean: DataFrame) -> DataFrame:
+    """Per delivery date, how many sales equal one delivered on an earlier date, and their revenue.
+
+    Equal sales of one delivery are counted in one row before they are compared across
+    deliveries, so a sale sent over and over never gathers in one task.
+    """
+    sale = [c for c in clean.columns if c != "loaded_at"]
+    counted = clean.groupBy(*sale, utc_date("loaded_at").alias("delivery_date")).agg(F.count("*").alias("n"))
+    first = F.min("delivery_date").over(Window.partitionBy(*sale))
+    resent = F.when(F.col("delivery_date") > F.col("first_date"), F.col("n")).otherwise(0)
+    return counted.withColumn("first_date", first).groupBy("delivery_date").agg(
+        F.sum("n").alias("n_sales"), F.sum(resent).alias("n_resent"), F.sum(resent * pence("price_gbp")).alias("resent_pence")
+    )
+
+
+DASHBOARD_KEYS = ("month", "category_name", "supermarket_name", "temp_category", "rain_category")
+
+
+def sales_dashboard(fact: DataFrame, dates: DataFrame, products: DataFrame, supermarkets: DataFrame) -> DataFrame:
+    """Sales and city-days by month, category, supermarket, temperature and rain, with all subtotals.
+
+    Facts are added up per city-day first, so only those few rows are copied for the 32
+    combinations of columns. A column left out of a subtotal is null.
+    """
+    city_days = (
+        fact.join(dates.select("date_id", F.trunc("full_date", "month").alias("month")), "date_id")
+        .join(products.select("product_id", "category_name"), "product_id")
+        .join(supermarkets.select("supermarket_id", "supermarket_name"), "supermarket_id")
+        .groupBy(*DASHBOARD_KEYS, "station_id", "date_id")
+        .agg(*_sales_measures())
+    )
+    return city_days.cube(*DASHBOARD_KEYS).agg(
+        F.sum("n_sales").alias("n_sales"), F.sum("units").alias("units"), F.sum("revenue_pence").alias("revenue_pence"),
+        F.count_distinct("station_id", "date_id").alias("city_days"),
+    )

@@ -23,14 +23,15 @@ def _stat_name(kind: str, *idx: int) -> str:
 
 
 def least_squares_by_group(
-    points: DataFrame, group_cols: Sequence[str], y: str, xs: Sequence[str], coef_names: Sequence[str]
+    points: DataFrame, group_cols: Sequence[str], y: str, xs: Sequence[str], coef_names: Sequence[str], error_names: Sequence[str] = ()
 ) -> DataFrame:
     """Ordinary least squares ``y = b0 + sum(b_i * x_i)`` for each group.
 
     Returns ``group_cols``, n_points, intercept, one column per ``coef_names`` and r2
     (1 - residual / total sum of squares). Coefficients are NULL when the fit is not
     unique (a regressor constant or collinear within the group); r2 is NULL when y
-    does not vary.
+    does not vary. ``error_names`` adds the coefficients' classical standard errors, which
+    are also NULL when the points leave no freedom.
     """
     group_cols = list(group_cols)
     xs = list(xs)
@@ -52,6 +53,7 @@ def least_squares_by_group(
         T.StructField("intercept", T.DoubleType()),
         *[T.StructField(c, T.DoubleType()) for c in coef_names],
         T.StructField("r2", T.DoubleType()),
+        *[T.StructField(c, T.DoubleType()) for c in error_names],
     ]
     schema = T.StructType(out_fields)
     # Plain values only: the grouped map below is shipped to Python workers by value.
@@ -61,6 +63,7 @@ def least_squares_by_group(
     xx_names = {(i, j): _stat_name("xx", i, j) for i in range(k) for j in range(i, k)}
     out_names = [f.name for f in out_fields]
     coef_names = list(coef_names)
+    error_names = list(error_names)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -104,6 +107,12 @@ def least_squares_by_group(
                 for name in coef_names:
                     out[name] = None
             out["r2"] = r2
+            freedom = n - k - 1
+            errors = [None] * k
+            if unique and freedom > 0:
+                variance = max(0.0, n * (syy - explained)) / freedom
+                errors = [float(x) for x in np.sqrt(variance * np.diag(np.linalg.inv(n * sxx)))]
+            out.update(zip(error_names, errors))
             rows.append(out)
         return pd.DataFrame(rows, columns=out_names)
 
@@ -136,6 +145,19 @@ def sales_weather_regression(silver: DataFrame) -> DataFrame:
     )
 
 
+def category_weather_elasticity(silver: DataFrame) -> DataFrame:
+    """Daily units per degree and per millimetre of rain for each category, with standard errors."""
+    fitted = least_squares_by_group(
+        daily_category_points(silver),
+        ["category_name"],
+        "units",
+        ["avg_temp", "precipitation", "is_weekend"],
+        ["units_per_degree", "units_per_mm", "units_on_weekends"],
+        ["se_degree", "se_mm", "se_weekend"],
+    )
+    return fitted.select("category_name", "n_points", "units_per_degree", "se_degree", "units_per_mm", "se_mm")
+
+
 def demand_forecast(silver: DataFrame, city_weather: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
     """Next week's daily units per category and city.
 

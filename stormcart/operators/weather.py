@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import (
@@ -108,3 +108,46 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.9, columns: Sequence
         return df
     sparse = [c for i, c in enumerate(df.columns) if row[f"_n{i}"] / rows > threshold]
     return df.drop(*sparse)
+
+
+def reading_gaps(observations: DataFrame, stations: DataFrame, elements: Sequence[str], first_day: str, last_day: str) -> DataFrame:
+    """Runs of days on which a station has no reading of an element, between two days.
+
+    ``stations`` has the column station_id. Readings of one station and day become one row
+    first, so the windows run over days only. Each day carries how many days with any reading
+    there are up to it; the difference across a gap tells on how many of its days the station
+    was silent altogether. Returns station_id, element, gap_start, gap_end, n_days, silent_days.
+    """
+    first, last = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+    ids = stations.select("station_id").distinct()
+    day = parse_compact_date("obs_date")
+    days = (
+        observations.join(ids, "station_id", "left_semi")
+        .select("station_id", "element", day.alias("day"))
+        .where(F.col("day").between(first, last))
+        .groupBy("station_id", "day")
+        .agg(F.collect_set("element").alias("elements"))
+        .withColumn("active", F.row_number().over(Window.partitionBy("station_id").orderBy("day")))
+    )
+    wanted = F.array(*map(F.lit, elements))
+    reported = days.select("station_id", "day", "active", F.explode(F.array_intersect("elements", wanted)).alias("element"))
+    # A day before the first and one after the last close the gaps at both ends.
+    totals = ids.join(days.groupBy("station_id").agg(F.max("active").alias("total")), "station_id", "left")
+    ends = F.array(
+        F.struct(F.date_sub(first, 1).alias("day"), F.lit(0).alias("active")),
+        F.struct(F.date_add(last, 1).alias("day"), (F.coalesce("total", F.lit(0)) + 1).alias("active")),
+    )
+    edges = totals.select("station_id", F.explode(ends).alias("end")).select(
+        "station_id", "end.day", "end.active", F.explode(wanted).alias("element")
+    )
+    before = Window.partitionBy("station_id", "element").orderBy("day")
+    return (
+        reported.unionByName(edges)
+        .withColumns({"before": F.lag("day").over(before), "active_before": F.lag("active").over(before)})
+        .withColumn("n_days", (F.date_diff("day", "before") - 1).cast("long"))
+        .where("n_days > 0")
+        .select(
+            "station_id", "element", F.date_add("before", 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"), "n_days",
+            (F.col("n_days") - (F.col("active") - 1 - F.col("active_before"))).cast("long").alias("silent_days"),
+        )
+    )

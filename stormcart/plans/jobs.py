@@ -23,7 +23,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcart.operators import profiling, sales, star, weather
+from stormcart.operators import analytics, profiling, sales, star, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.plans.reports import quality_stages
 from stormcart.session import fresh_work_dir, materialize
@@ -170,6 +170,14 @@ def publish_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def weather_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star tables, then the dashboard extract from the tables as published."""
+    layers = Layers(fresh_work_dir(spark, "layers"))
+    run_raw_to_silver(spark, data_dir, layers)
+    run_silver_to_gold(spark, layers)
+    return analytics.sales_dashboard(*(read_published(spark, layers.gold, x) for x in ("FACT_SALES", "DIM_DATE", "DIM_PRODUCT", "DIM_SUPERMARKET")))
+
+
 def sales_rejects_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows cleaning removes to a quarantine table beside silver; return it."""
     layers = Layers(fresh_work_dir(spark, "layers"))

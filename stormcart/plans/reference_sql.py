@@ -534,7 +534,99 @@ FROM groups gr LEFT JOIN far f ON gr.city_clean = f.city_clean
 """
 
 # Report name -> reference SQL.
+SUPERMARKET_CITY_SALES_SQL = _with(_CLEAN, _PREPARED) + f"""
+SELECT supermarket_name, city_clean, capture_date, {_SALES_AGG} FROM prepared GROUP BY 1, 2, 3
+"""
+
+LIKE_FOR_LIKE_INFLATION_SQL = _with(_CLEAN) + """
+, items AS (
+  SELECT category_name, product_name, supermarket_name, date_trunc('month', capture_date)::DATE AS month, avg(price_gbp) AS price
+  FROM clean_sales WHERE price_gbp > 0 GROUP BY 1, 2, 3, 4
+),
+months AS (
+  SELECT a.category_name, a.month, count(b.price) AS n_matched, exp(avg(ln(a.price / b.price))) AS price_ratio
+  FROM items a LEFT JOIN items b
+    ON a.category_name = b.category_name AND a.product_name = b.product_name
+   AND a.supermarket_name = b.supermarket_name AND b.month = a.month - INTERVAL 1 MONTH
+  GROUP BY 1, 2
+)
+SELECT m.category_name, m.month, m.n_matched, m.price_ratio,
+       (SELECT CASE WHEN count(*) = count(p.price_ratio) THEN 1e2 * coalesce(exp(sum(ln(p.price_ratio))), 1) END
+        FROM months p
+        WHERE p.category_name = m.category_name AND p.month <= m.month
+          AND p.month > (SELECT min(f.month) FROM months f WHERE f.category_name = m.category_name)) AS price_index
+FROM months m
+"""
+
+REDELIVERED_SALES_REPORT_SQL = _with(_CLEAN) + """
+, dated AS (
+  SELECT *, CAST(loaded_at AS DATE) AS delivery_date,
+         min(CAST(loaded_at AS DATE)) OVER (
+           PARTITION BY supermarket_name, product_name, category_name, unit, price_gbp, price_unit_gbp, capture_date, city
+         ) AS first_date
+  FROM clean_sales
+)
+SELECT delivery_date, count(*) AS n_sales, count(*) FILTER (WHERE first_date < delivery_date) AS n_resent,
+       CAST(coalesce(sum(CAST(round(price_gbp * 100) AS BIGINT)) FILTER (WHERE first_date < delivery_date), 0) AS BIGINT) AS resent_pence
+FROM dated GROUP BY 1
+"""
+
+WEATHER_STATION_GAPS_SQL = _with(_STATIONS) + """
+, days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
+readings AS (SELECT DISTINCT station_id, element, CAST(TRY_STRPTIME(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM weather_obs),
+missing AS (
+  SELECT s.station_id, e.element, d.day,
+         NOT EXISTS (SELECT 1 FROM readings a WHERE a.station_id = s.station_id AND a.day = d.day) AS silent,
+         date_diff('day', DATE '2024-01-01', d.day) - row_number() OVER (PARTITION BY s.station_id, e.element ORDER BY d.day) AS run
+  FROM (SELECT DISTINCT station_id FROM uk) s, (SELECT unnest(['TMAX', 'TMIN', 'PRCP', 'TAVG']) AS element) e, days d
+  WHERE NOT EXISTS (SELECT 1 FROM readings r WHERE r.station_id = s.station_id AND r.element = e.element AND r.day = d.day)
+)
+SELECT station_id, element, min(day) AS gap_start, max(day) AS gap_end, count(*) AS n_days, count(*) FILTER (WHERE silent) AS silent_days
+FROM missing GROUP BY station_id, element, run
+"""
+
+WEATHER_SALES_DASHBOARD_SQL = _SILVER_CHAIN + f"""
+SELECT date_trunc('month', capture_date)::DATE AS month, category_name, supermarket_name, temp_category, rain_category,
+       {_SALES_AGG}, count(DISTINCT (station_id, capture_date)) AS city_days
+FROM silver GROUP BY CUBE (1, 2, 3, 4, 5)
+"""
+
+CITY_STATION_DRIFT_SQL = _with(_CLEAN, _STATIONS) + f"""
+, sold AS (SELECT lower(trim(city)) AS city_clean, min(CAST(loaded_at AS DATE)) AS since FROM clean_sales GROUP BY 1),
+places AS (
+  SELECT s.city_clean, s.since, g.lat, g.lng FROM sold s JOIN gazetteer_cities g ON lower(trim(g.city)) = s.city_clean
+  WHERE g.lat IS NOT NULL AND g.lng IS NOT NULL
+),
+dates AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS delivery_date FROM retail_sales),
+distances AS (
+  SELECT u.station_id, p.city_clean, p.since,
+         min({_haversine("CAST(u.latitude AS DOUBLE)", "CAST(u.longitude AS DOUBLE)", "p.lat", "p.lng")}) AS distance_km
+  FROM uk u CROSS JOIN places p GROUP BY 1, 2, 3
+),
+picks AS (
+  SELECT d.delivery_date, x.station_id, min((x.distance_km, x.city_clean)) AS pick
+  FROM dates d JOIN distances x ON x.since <= d.delivery_date GROUP BY 1, 2
+),
+lookup AS (SELECT delivery_date, pick[2] AS city_clean, min((pick[1], station_id)) AS best FROM picks GROUP BY 1, 2),
+every AS (
+  SELECT c.city_clean, d.delivery_date, l.best[2] AS station_id, l.best[1] AS distance_km
+  FROM (SELECT DISTINCT city_clean FROM places) c CROSS JOIN dates d LEFT JOIN lookup l USING (city_clean, delivery_date)
+),
+steps AS (
+  SELECT *, lag(station_id) OVER w AS prev_station_id, lag(distance_km) OVER w AS prev_distance_km
+  FROM every WINDOW w AS (PARTITION BY city_clean ORDER BY delivery_date)
+)
+SELECT city_clean, delivery_date, prev_station_id, station_id, prev_distance_km, distance_km
+FROM steps WHERE station_id IS DISTINCT FROM prev_station_id
+"""
+
 REFERENCE_SQL = {
+    "supermarket_city_sales": SUPERMARKET_CITY_SALES_SQL,
+    "like_for_like_inflation": LIKE_FOR_LIKE_INFLATION_SQL,
+    "redelivered_sales_report": REDELIVERED_SALES_REPORT_SQL,
+    "weather_station_gaps": WEATHER_STATION_GAPS_SQL,
+    "weather_sales_dashboard": WEATHER_SALES_DASHBOARD_SQL,
+    "city_station_drift": CITY_STATION_DRIFT_SQL,
     "clean_sales": CLEAN_SALES_SQL,
     "sales_rejects": SALES_REJECTS_SQL,
     "load_station_metadata": LOAD_STATION_METADATA_SQL,

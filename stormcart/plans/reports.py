@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import haversine_km, normalize_key, parse_compact_date
-from stormcart.operators import analytics, enrich, geo, profiling, sales, weather
+from stormcart.operators import analytics, drift, enrich, geo, profiling, sales, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.sources.tables import GAZETTEER, SALES, STATION_LINES, WEATHER, RawTables
 
@@ -509,3 +509,40 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = _model(spark, data_dir)
     return demand_forecast(m.silver_rows, m.city_weather)
+
+
+def category_weather_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more units a category sells per degree and per millimetre of rain."""
+    from stormcart.operators.models import category_weather_elasticity as fit
+
+    return fit(_model(spark, data_dir).silver_rows)
+
+
+# -- deliveries and prices -----------------------------------------------------------
+
+
+def supermarket_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales, units and revenue per supermarket chain and city."""
+    return analytics.sales_by(_model(spark, data_dir).prepared_rows, ["supermarket_name", "city_clean", "capture_date"])
+
+
+def like_for_like_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price change per category, comparing only items sold in both months."""
+    return analytics.like_for_like_inflation(_model(spark, data_dir).clean)
+
+
+def redelivered_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales of each delivery repeat one delivered earlier."""
+    return analytics.redelivered_sales(_model(spark, data_dir).clean)
+
+
+def weather_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days in 2024 on which a UK station did not report an element."""
+    m = _model(spark, data_dir)
+    return weather.reading_gaps(m.raw.weather, m.uk_stations, ("TMAX", "TMIN", "PRCP", "TAVG"), "2024-01-01", "2024-12-31")
+
+
+def city_station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's looked-up station changes from delivery to delivery."""
+    m = _model(spark, data_dir)
+    return drift.station_drift(m.raw.sales, m.uk_stations, m.raw.gazetteer)
