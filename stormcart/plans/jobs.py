@@ -28,7 +28,7 @@ from stormcart.plans.model import SalesWeather
 from stormcart.plans.reports import quality_stages
 from stormcart.session import fresh_work_dir, materialize
 from stormcart.sources.sinks import path_exists, publish_tables, read_published, write_parquet
-from stormcart.sources.tables import RAW_TABLE_NAMES, RawTables, table_path
+from stormcart.sources.tables import RAW_TABLE_NAMES, DeliveredFiles, RawTables, table_path
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,8 +64,12 @@ def missing_inputs(spark: SparkSession, data_dir: str, names=RAW_TABLE_NAMES) ->
 
 
 def run_raw_to_silver(spark: SparkSession, data_dir: str, layers: Layers, strategy: str = "two_stage") -> None:
+    """Build silver from the Parquet tables of one folder."""
+    build_silver(spark, RawTables.load(spark, data_dir), layers, strategy)
+
+
+def build_silver(spark: SparkSession, raw: RawTables, layers: Layers, strategy: str = "two_stage") -> None:
     """Clean, profile, match and enrich; write silver sales, lookup, profile and quarantine."""
-    raw = RawTables.load(spark, data_dir)
     # The one shuffle of whole sales rows; profile, rejects and clean sales all come from it.
     counted = materialize(profiling.count_copies(raw.sales), "sales-copies")
     # Profile nulls and duplicates before cleaning (and after, for comparison).
@@ -141,6 +145,15 @@ def raw_to_silver_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(layers.silver_sales)
 
 
+def silver_from_files(spark: SparkSession, files: DeliveredFiles, layers: Layers) -> DataFrame:
+    """Build silver from the files as delivered; return the silver sales.
+
+    Nothing is written when a source is missing, so earlier tables stay untouched.
+    """
+    build_silver(spark, RawTables.from_files(spark, files), layers)
+    return spark.read.parquet(layers.silver_sales)
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw to silver, then silver to gold; return the published fact table."""
     layers = Layers(fresh_work_dir(spark, "layers"))

@@ -534,6 +534,18 @@ FROM groups gr LEFT JOIN far f ON gr.city_clean = f.city_clean
 """
 
 # Report name -> reference SQL.
+# Silver without transaction ids, whose order within one day is free.
+SILVER_SQL = _SILVER_CHAIN + "SELECT * FROM silver"
+
+# One row of null counts and one of percentages.
+NULL_PROFILE_WIDE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{metric}' AS metric, " + ", ".join(f"{value.format(c)} AS {c}" for c in SALES_COLS.split(", ")) + " FROM retail_sales"
+    for metric, value in (
+        ("null_count", "CAST(count(*) - count({0}) AS DOUBLE)"),
+        ("null_pct", "round((count(*) - count({0})) * 1e2 / count(*), 2)"),
+    )
+)
+
 SUPERMARKET_CITY_SALES_SQL = _with(_CLEAN, _PREPARED) + f"""
 SELECT supermarket_name, city_clean, capture_date, {_SALES_AGG} FROM prepared GROUP BY 1, 2, 3
 """
@@ -673,6 +685,7 @@ REFERENCE_SQL = {
     "rainy_day_streaks": RAINY_DAY_STREAKS_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "null_profile_wide": NULL_PROFILE_WIDE_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "gazetteer_name_conflicts": GAZETTEER_NAME_CONFLICTS_SQL,
     "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,

@@ -17,6 +17,13 @@ from stormcart.functions.columns import fixed_field
 from stormcart.sources.schemas import GAZETTEER_SCHEMA, STATION_FIELDS, WEATHER_SCHEMA
 
 
+#: CSV options under which a written text comes back unchanged.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"'}
+
+#: What the CSV parser gives for a quoted empty field, so that it is not taken for a missing one.
+EMPTY_FIELD = "\0"
+
+
 def read_csv_header(
     spark: SparkSession,
     path: str,
@@ -25,14 +32,15 @@ def read_csv_header(
 ) -> DataFrame:
     """CSV with a header row; keeps ``columns`` when given.
 
-    Leading and trailing spaces inside fields are kept, so padded names survive.
+    Text is kept as it is: spaces at either end, commas, and quotes (doubled within quoted
+    fields) and line breaks survive. An empty field is NULL, a quoted empty one is empty text.
     Without a schema the types are inferred, at the cost of one extra pass.
     """
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    )
+    reader = spark.read.option("header", True).options(**EXACT_TEXT, multiLine="true", emptyValue=EMPTY_FIELD)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and (not columns or f.name in columns)]
+    df = df.withColumns({x: F.when(F.col(f"`{x}`") == EMPTY_FIELD, "").otherwise(F.col(f"`{x}`")) for x in texts})
     return df.select(*columns) if columns else df
 
 

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcart.sources.readers import name_by_position, parse_fixed_width
-from stormcart.sources.schemas import SALES_COLUMNS, STATION_FIELDS, WEATHER_SCHEMA
+from stormcart.sources.readers import name_by_position, parse_fixed_width, read_csv_header, read_csv_positional
+from stormcart.sources.schemas import GAZETTEER_SCHEMA, SALES_COLUMNS, STATION_FIELDS, WEATHER_SCHEMA
+from stormcart.sources.sinks import path_exists
 
 SALES = "retail_sales"
 WEATHER = "weather_obs"
@@ -30,6 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """Where the four sources were delivered, each a file or a folder of files."""
+
+    sales: str  # Parquet
+    weather: str  # CSV without a header, eight columns
+    stations: str  # fixed-width text, one record a line
+    gazetteer: str  # CSV with a header
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Lazy handles on the raw inputs of one delivery."""
@@ -48,6 +59,22 @@ class RawTables:
             gazetteer_raw=read_table(spark, data_dir, GAZETTEER),
         )
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, files: DeliveredFiles) -> RawTables:
+        """The same inputs from the files in which they are delivered.
+
+        A missing source is an error at once, before any job runs.
+        """
+        missing = [path for path in vars(files).values() if not path_exists(spark, path)]
+        if missing:
+            raise FileNotFoundError(f"missing inputs: {', '.join(missing)}")
+        return cls(
+            sales=spark.read.parquet(files.sales).select(*SALES_COLUMNS),
+            weather=read_csv_positional(spark, files.weather),
+            station_lines=spark.read.option("lineSep", "\n").text(files.stations).withColumnRenamed("value", "line"),
+            gazetteer_raw=read_csv_header(spark, files.gazetteer, schema=GAZETTEER_SCHEMA),
+        )
+
     @property
     def stations(self) -> DataFrame:
         """Parsed station metadata, one row per line."""

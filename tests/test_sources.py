@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormcart.operators.star import build_gold
+from stormcart.plans.jobs import Layers, build_silver, silver_from_files
 from stormcart.plans.model import SalesWeather
 from stormcart.sources import readers, sinks
-from stormcart.sources.tables import RawTables
+from stormcart.sources.readers import EXACT_TEXT
+from stormcart.sources.tables import DeliveredFiles, RawTables
 from tests.compare import assert_same_rows
 
 
@@ -60,3 +63,29 @@ def test_publish_through_jdbc_dimensions_first(spark, sf0001):
     # A second publication replaces the tables whole.
     sinks.publish_tables(gold, format="jdbc", options=options)
     assert spark.read.format("jdbc").options(**options).option("dbtable", "DIM_DATE").load().count() == gold["DIM_DATE"].count()
+
+
+def test_delivered_files_give_the_rows_of_the_tables(spark, data_root, tmp_path):
+    """Silver from CSV, text and Parquet files equals silver from Parquet tables, repeats and nulls included."""
+    folder = f"{data_root}/odd"
+    raw = RawTables.load(spark, folder)
+    odd_names = [(" a, \"b\"\r\nx ", 1.0), ("", 2.0), (None, 3.0), ("\\", None), ("é  è", 4.0), ("\n", 5.0)]
+    extra = spark.createDataFrame(odd_names, "city string, lat double").selectExpr("city", "lat", "lat as lng")
+    gazetteer = raw.gazetteer_raw.unionByName(extra, allowMissingColumns=True)
+    files = DeliveredFiles(*(str(tmp_path / x) for x in ("sales", "weather", "stations", "gazetteer")))
+    raw.sales.write.parquet(files.sales)
+    with pytest.raises(FileNotFoundError, match="weather.*stations.*gazetteer"):
+        silver_from_files(spark, files, Layers(str(tmp_path / "layers")))
+    assert not (tmp_path / "layers").exists()
+    raw.weather.write.options(**EXACT_TEXT).csv(files.weather)
+    raw.station_lines.write.text(files.stations)
+    gazetteer.write.options(**EXACT_TEXT).csv(files.gazetteer, header=True)
+    ordered = lambda frame: sorted((tuple(r) for r in frame.collect()), key=repr)
+    read = RawTables.from_files(spark, files)
+    assert ordered(read.gazetteer_raw) == ordered(gazetteer)
+    assert ordered(read.stations) == ordered(raw.stations)
+    silver = silver_from_files(spark, files, Layers(str(tmp_path / "layers")))
+    whole = Layers(str(tmp_path / "whole"))
+    build_silver(spark, raw, whole)
+    assert ordered(silver.drop("transc_id")) == ordered(spark.read.parquet(whole.silver_sales).drop("transc_id"))
+    assert silver.select("transc_id").distinct().count() == silver.count() > 1000

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormcart.operators import star
+from stormcart.operators import models, star
 from stormcart.plans import incremental, jobs, reports
 from stormcart.plans.model import SalesWeather
+from stormcart.plans.reference_sql import SILVER_SQL
+from tests.compare import assert_same_rows, duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -228,3 +230,37 @@ def test_product_upsert_day_by_day_equals_grouped_merges(spark, data_root):
     # Ties inside one name and category may be numbered either way; batches and names may not.
     order = lambda ids: sorted(ids, key=lambda k: ids[k])
     assert [k[:2] for k in order(daily_ids)] == [k[:2] for k in order(grouped_ids)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_job_equals_reference(spark, data_root, folder):
+    """The job's written sales, copies and nulls in the input included, against SQL over the raw tables."""
+    silver = jobs.raw_to_silver(spark, f"{data_root}/{folder}").drop("transc_id")
+    columns, rows = duckdb_rows(f"{data_root}/{folder}", SILVER_SQL)
+    assert_same_rows(silver.columns, silver.collect(), columns, rows)
+
+
+def test_dates_from_timestamps_and_texts(spark):
+    dates = spark.createDataFrame([("2024-02-29",), ("2024-03-02",), ("2024-02-29",)], "capture_date string")
+    wanted = [(20240229, "Thu", 0), (20240302, "Sat", 1)]
+    for kind in ("string", "date", "timestamp"):
+        found = star.dim_date(dates.selectExpr(f"cast(capture_date as {kind}) as capture_date"))
+        assert sorted(tuple(r) for r in found.select("date_id", "day_name", "is_weekend").collect()) == wanted
+
+
+def test_elasticity_matches_textbook_errors(spark, sf001):
+    points = models.daily_category_points(SalesWeather.load(spark, sf001).silver_rows).toPandas()
+    found = {r.category_name: r for r in reports.category_weather_elasticity(spark, sf001).collect()}
+    assert found.keys() == set(points.category_name)
+    for category, own in points.groupby("category_name"):
+        x = np.column_stack([np.ones(len(own)), own.avg_temp, own.precipitation, own.is_weekend]).astype(float)
+        y, r = own.units.astype(float).to_numpy(), found[category]
+        assert r.n_points == len(own)
+        if np.linalg.matrix_rank(x) < 4:
+            assert r.units_per_degree is None and r.se_degree is None
+            continue
+        slopes = np.linalg.solve(x.T @ x, x.T @ y)
+        variance = ((y - x @ slopes) ** 2).sum() / (len(y) - 4)
+        errors = np.sqrt(variance * np.diag(np.linalg.inv(x.T @ x)))
+        wanted = [slopes[1], errors[1], slopes[2], errors[2]]
+        assert [r.units_per_degree, r.se_degree, r.units_per_mm, r.se_mm] == pytest.approx(wanted, rel=1e-6, abs=1e-9)
