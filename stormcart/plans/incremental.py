@@ -15,7 +15,7 @@ Silver by capture day
     dates. Rows of one date depend on other rows only through the city-station lookup,
     which changes only on days a new gazetteer city first lands. Consecutive batches
     between such days are therefore merged together - exactly the result of merging
-    them one per day - and each merge writes a new version of the silver table.
+    them one per day - and each merge replaces the files of its own dates only.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from stormcart.operators.keys import number_rows_sorted
 from stormcart.operators.star import PRODUCT_KEY
 from stormcart.plans.model import SalesWeather
 from stormcart.session import fresh_work_dir, materialize
-from stormcart.sources.sinks import write_parquet
+from stormcart.sources.sinks import replace_partitions, write_parquet
 from stormcart.sources.tables import RawTables
 
 _ID_NUMBER = r"(\d+)$"
@@ -112,12 +112,6 @@ def dim_product_upsert(spark: SparkSession, data_dir: str, n_merges: int | None
     return stored
 
 
-def replace_dates(stored: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    """Stored rows of untouched capture dates, plus the fresh rows of touched dates."""
-    keep = stored.join(touched, "capture_date", "left_anti")
-    return keep.unionByName(fresh.join(touched, "capture_date", "left_semi"))
-
-
 def lookup_epochs(raw: RawTables) -> list:
     """Landing days on which a gazetteer city first occurs among complete sales rows."""
     names = raw.gazetteer.select(normalize_key("city").alias("city_clean")).distinct()
@@ -134,7 +128,10 @@ def lookup_epochs(raw: RawTables) -> list:
 
 
 def silver_upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver current by replacing the capture dates each landing batch touches."""
+    """Keep silver current by replacing the capture dates each landing batch touches.
+
+    Silver is stored by capture date, and a merge writes only the dates that it touches.
+    """
     root = fresh_work_dir(spark, "silver-upsert")
     raw = RawTables.load(spark, data_dir)
     landed = _landing_day(raw.sales)
@@ -144,20 +141,17 @@ def silver_upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         return SalesWeather(raw).silver
     starts = sorted({first_day, *[d for d in epochs if d > first_day]})
     ends = [*starts[1:], None]
-    stored = None
-    for i, (start, end) in enumerate(zip(starts, ends)):
+    top = 100
+    for start, end in zip(starts, ends):
         upto = landed if end is None else landed.where(F.col("_batch") < F.lit(end))
         in_group = upto.where(F.col("_batch") >= F.lit(start))
-        touched = in_group.where(F.col("capture_date").isNotNull()).select("capture_date").distinct()
+        touched = materialize(in_group.where(F.col("capture_date").isNotNull()).select("capture_date").distinct(), "touched-dates")
         so_far = RawTables(upto.drop("_batch"), raw.weather, raw.station_lines, raw.gazetteer_raw)
         fresh = SalesWeather(so_far).silver
-        if stored is None:
-            merged = fresh.join(touched, "capture_date", "left_semi").select(*fresh.columns)
-        else:
-            top = stored.agg(F.max(id_number("transc_id")).alias("m")).first()["m"] or 100
-            fresh = fresh.withColumn("transc_id", prefixed_id("transc_", id_number("transc_id") - F.lit(100), top + 1))
-            merged = replace_dates(stored, fresh, touched).select(*fresh.columns)
-        path = os.path.join(root, f"version={i}")
-        write_parquet(merged, path)
-        stored = spark.read.parquet(path)
-    return stored
+        columns, schema = fresh.columns, fresh.schema
+        number = prefixed_id("transc_", id_number("transc_id") - F.lit(100), top + 1)
+        rows = fresh.join(F.broadcast(touched), "capture_date", "left_semi").select(*columns).withColumn("transc_id", number)
+        rows = materialize(rows, "silver")
+        replace_partitions(rows, root, "capture_date", touched)
+        top = rows.agg(F.max(id_number("transc_id")).alias("top")).first()["top"] or top
+    return spark.read.schema(schema).parquet(root).select(*columns)

@@ -96,7 +96,8 @@ class SalesWeather:
             return geo.best_per_target(self.nearest_city_per_station)
         if self.strategy == "nearest":
             nearest = geo.match_stations_nearest(self.uk_stations, self.cities)
-            st = self.uk_stations.select("station_id", "latitude", "longitude").dropDuplicates(["station_id"])
+            place = F.min(F.struct("latitude", "longitude")).alias("place")
+            st = self.uk_stations.groupBy("station_id").agg(place).select("station_id", "place.*")
             names = self.cities.groupBy("city_clean").agg(F.min("city").alias("nearest_city"))
             return nearest.join(st, "station_id").join(names, "city_clean").select(
                 "station_id", "latitude", "longitude", "nearest_city", "city_clean"

@@ -387,7 +387,7 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates()
     days = sales.sales_city_days(m.raw.sales).select("city_clean", F.col("capture_date").alias("date"))
     queries = days.join(g, "city_clean", "inner")
-    st = m.uk_stations.select("station_id", F.col("latitude").alias("_st_lat"), F.col("longitude").alias("_st_lng")).dropDuplicates(["station_id"])
+    st = m.uk_stations.select("station_id", F.col("latitude").alias("_st_lat"), F.col("longitude").alias("_st_lng")).dropDuplicates()
     reporting = _uk_daily(m).where(F.col("date").isNotNull()).select(
         "station_id", "date", F.col("tavg").alias("avg_temp"), F.col("prcp").alias("precipitation")
     )
