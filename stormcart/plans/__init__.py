@@ -4,5 +4,6 @@
 * ``reports``     - reports over one delivery (``fn(spark, input_folder)``).
 * ``jobs``        - raw to silver, silver to gold, the daily refresh, publication.
 * ``incremental`` - product-dimension growth and silver replacement by capture day.
+* ``refresh``     - one delivery of sales applied to stored silver and star tables.
 * ``reference_sql`` - DuckDB SQL stating what many reports return.
 """
