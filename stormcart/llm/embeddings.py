@@ -40,7 +40,9 @@ def _codes(passes: int):
             sizes = batch.column("embedding").value_lengths().to_numpy()
             for size in np.unique(sizes).tolist():
                 rows = batch.filter(pa.array(sizes == size))
-                vectors = matrix(pa.chunked_array([rows.column("embedding")]))
+                vectors = _directions(matrix(pa.chunked_array([rows.column("embedding")])))
+                vectors -= matrix(pa.chunked_array([rows.column("middle")]))
+                rows = rows.drop_columns(["middle"])
                 for turn in range(passes):
                     planes = np.random.default_rng([turn, size]).standard_normal((size, 64))
                     code = np.packbits(vectors @ planes > 0, axis=1).view(">u8")[:, 0]
@@ -98,6 +100,25 @@ def _count(cosine: float):
     return run
 
 
+def _with_middle(vectors: DataFrame) -> DataFrame:
+    """Add the mean direction of all vectors with the same label and length.
+
+    Planes through it tell vectors apart that all point much the same way.
+    """
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    group = ("label", "size")
+    sized = vectors.withColumn("size", F.size("embedding"))
+    means = (
+        sized.select(*group, norm.alias("norm"), F.posexplode("embedding").alias("place", "x"))
+        .groupBy(*group, "place")
+        .agg(F.coalesce(F.avg(F.try_divide("x", "norm")), F.lit(0.0)).alias("x"))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "x"))).alias("means"))
+    )
+    middle = materialize(means.select(*group, F.col("means.x").alias("middle")), "middles")
+    return sized.join(middle, list(group)).drop("size")
+
+
 def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, passes: int = PASSES) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``, and group them.
 
@@ -123,7 +144,7 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, passes: int =
         "vectors",
     )
     links = (
-        kinds.select(F.col("label").cast("long").alias("label"), "vec_id", "embedding")
+        _with_middle(kinds.select(F.col("label").cast("long").alias("label"), "vec_id", "embedding"))
         .mapInArrow(_codes(passes), "pass long, label long, vec_id long, embedding array<double>, code long")
         .repartitionByRange("pass", "label", "code", "vec_id")
         .sortWithinPartitions("pass", "label", "code", "vec_id")

@@ -63,3 +63,16 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in link_embeddings(frame).collect())
     assert got == [(0, 0, 0), (1, 1, 1), (1, 1, 1)]
     assert link_embeddings(frame.limit(0)).count() == 0
+
+
+def test_pairs_among_many_vectors_of_one_direction(spark):
+    """Nearly all planted pairs are found among 20,000 vectors with a mean cosine of 0.9."""
+    random = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(3 * unit(random.standard_normal((1, 64))) + unit(random.standard_normal((20_000, 64))))
+    copies = unit(vectors[:1000] + 0.17 * unit(random.standard_normal((1000, 64))))
+    assert ((vectors[:1000] * copies).sum(axis=1) > 0.98).all()
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.concatenate([vectors, copies]))]
+    linked = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(20))
+    component = {r.vec_id: r.component_id for r in linked.select("vec_id", "component_id").collect()}
+    assert sum(component[k] == component[20_000 + k] for k in range(1000)) >= 950
