@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import regex
 
 from stormcart.llm.training_order import END_OF_TEXT, PATTERN, Tokenizer, in_training_order, permuted, read_from, write_shards
@@ -48,10 +49,15 @@ def test_ids_equal_byte_pair_merges():
 def test_round_trip_and_resuming(spark, tmp_path):
     rows = [*enumerate(["", None, "a " * 40_000, *texts()])]
     frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, slot int").repartition(3)
-    write_shards(in_training_order(frame, RANKS, length=16, shard=100), str(tmp_path / "out"))
-    found = read_from(spark, str(tmp_path / "out")).collect()
+    sequences = in_training_order(frame, RANKS, length=16, shard=100)
+    found = sorted(sequences.collect(), key=lambda r: r.slot)
     assert [r.slot for r in found] == list(range(len(found)))
-    assert all(len(r.tokens) == 32 and r.shard == r.slot // 100 and r.offset == r.slot % 100 * 32 for r in found)
+    folder = tmp_path / "out"
+    write_shards(sequences, str(folder))
+    files = sorted(folder.glob("*.records"))
+    assert [f.stat().st_size for f in files[:-1]] == [3200] * (len(files) - 1)
+    for r in found[::97]:
+        assert files[r.shard].read_bytes()[r.offset : r.offset + 32] == r.tokens
     with open(RANKS, "rb") as file:
         coder = Tokenizer(file.read()).coder
     parts = {}
@@ -59,7 +65,21 @@ def test_round_trip_and_resuming(spark, tmp_path):
         parts.setdefault(r.doc_id, []).extend(np.frombuffer(r.tokens, dtype="<u2")[: r.n_tokens].tolist())
     for i, text in rows:
         assert parts[i][-1] == END_OF_TEXT and coder.decode(parts[i][:-1]) == (text or "")
-    assert [r.slot for r in read_from(spark, str(tmp_path / "out"), 777).select("slot").collect()] == list(range(777, len(found)))
+    for slot in (0, 777, len(found) - 1, len(found)):
+        assert [tuple(r) for r in read_from(spark, str(folder), slot, 16).collect()] == [(r.slot, r.tokens) for r in found[slot:]]
+    with pytest.raises(FileExistsError):
+        write_shards(sequences, str(folder))
+
+
+def test_order_is_the_same_for_other_files_and_partitions(spark):
+    rows = [(i % 290 or None, t) for i, t in enumerate(texts())] + [(7, "again")] * 3
+    random.seed(5)
+    orders = []
+    for partitions in (1, 4, 12):
+        random.shuffle(rows)
+        frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+        orders.append([(r.slot, r.doc_id, r.part, r.tokens) for r in in_training_order(frame, RANKS, length=16).sort("slot").collect()])
+    assert orders[0] == orders[1] == orders[2]
 
 
 def test_repeated_rows_and_empty_table(spark):
