@@ -15,11 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcart.llm.rows import read_table
+from stormcart.session import materialize
 
 WORDS = 8
 
-#: Blocks of the filter. It has as many rows at most, of 72 bytes each, whatever the list.
-BLOCKS = 4096
+#: Listed URLs for each block; about one in a thousand others then passes the filter.
+URLS_PER_BLOCK = 32
+
+#: Blocks that are broadcast at most, of 72 bytes each. With a list too long for them, more
+#: URLs pass to the join, which decides in any case.
+MOST_BLOCKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -81,14 +86,14 @@ def _masks(url: Column) -> list[Column]:
     return [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(bits, 6 * k).bitwiseAND(63).cast("int")) for k in range(WORDS)]
 
 
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS))
+def _block(url: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(blocks))
 
 
-def bloom_blocks(listed: DataFrame) -> DataFrame:
-    """The filter of a column ``canonical``: block and its words w0 to w7."""
+def bloom_blocks(listed: DataFrame, blocks: int) -> DataFrame:
+    """The filter of a column ``canonical``: block (below ``blocks``) and its words w0 to w7."""
     url = F.col("canonical")
-    return listed.groupBy(_block(url).alias("block")).agg(*(F.bit_or(m).alias(f"w{k}") for k, m in enumerate(_masks(url))))
+    return listed.groupBy(_block(url, blocks).alias("block")).agg(*(F.bit_or(m).alias(f"w{k}") for k, m in enumerate(_masks(url))))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -110,10 +115,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RULE
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), canonical_url(F.col("url")).alias("canonical"))
     judged = judged.withColumns({"rule": chosen(lambda r: r.name), "verdict": chosen(lambda r: r.verdict)})
     listed = listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical != ''").distinct()
-    blocks = F.broadcast(bloom_blocks(listed))
+    listed = materialize(listed, "listed-urls")
+    size = min(MOST_BLOCKS, listed.count() // URLS_PER_BLOCK + 1)
+    blocks = F.broadcast(bloom_blocks(listed, size))
     possible = reduce(Column.__and__, (F.col(f"w{k}").bitwiseAND(m) != 0 for k, m in enumerate(_masks(F.col("canonical")))))
     columns = ["page_id", "host", "path", "rule"]
-    checked = judged.join(blocks, _block(F.col("canonical")) == F.col("block"), "left").withColumn(
+    checked = judged.join(blocks, _block(F.col("canonical"), size) == F.col("block"), "left").withColumn(
         "possible", F.col("rule").isNull() & F.coalesce(possible, F.lit(False))
     )
     exact = listed.select("canonical", F.lit("block").alias("found"))

@@ -42,8 +42,9 @@ def test_rules_and_list(spark, monkeypatch):
     }
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate([*cases, *cases])], "page_id long, url string, rule string")
     listed = spark.createDataFrame([(u,) for u in LISTED], "url string")
-    for blocks in (urls.BLOCKS, 1):
-        monkeypatch.setattr(urls, "BLOCKS", blocks)
+    for urls_per_block, most in ((32, 1 << 20), (1, 1 << 20), (1, 1)):
+        monkeypatch.setattr(urls, "URLS_PER_BLOCK", urls_per_block)
+        monkeypatch.setattr(urls, "MOST_BLOCKS", most)
         got = {r.page_id: r for r in judge_urls(pages, listed).collect()}
         for i, (url, verdict) in enumerate([*cases.items()] * 2):
             host, path, rule = plain(url)
@@ -56,4 +57,4 @@ def test_filter_passes_all_listed_and_few_others(spark):
     listed = spark.range(20_000).selectExpr("concat('http://a.net/', id) url")
     pages = spark.range(40_000).selectExpr("id page_id", "concat('http://a.net/', id) url")
     assert {r.verdict: r["count"] for r in judge_urls(pages, listed, []).groupBy("verdict").count().collect()} == {"allow": 20_000, "block": 20_000}
-    assert bloom_blocks(listed.toDF("canonical")).count() <= urls.BLOCKS
+    assert bloom_blocks(listed.toDF("canonical"), 625).count() == 625
