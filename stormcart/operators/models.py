@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormcart.functions.columns import day_name
+from stormcart.session import materialize
 
 
 def _stat_name(kind: str, *idx: int) -> str:
@@ -158,6 +159,68 @@ def category_weather_elasticity(silver: DataFrame) -> DataFrame:
     return fitted.select("category_name", "n_points", "units_per_degree", "se_degree", "units_per_mm", "se_mm")
 
 
+#: Points that a category needs before a week is predicted.
+LEAST_HISTORY = 30
+
+
+def _unique_fit(means: np.ndarray, moments: np.ndarray, varies: np.ndarray, used: list[int]) -> list[float] | None:
+    """Intercept and slopes of variable 0 on the ``used`` ones, or None if they are not unique."""
+    if not varies[used].all():
+        return None
+    inner = moments[np.ix_(used, used)]
+    scale = np.sqrt(np.diag(inner))
+    if np.linalg.matrix_rank(inner / np.outer(scale, scale), tol=1e-9) < len(used):
+        return None
+    slopes = np.linalg.solve(inner, moments[used, 0])
+    return [float(means[0] - slopes @ means[used]), *map(float, slopes)]
+
+
+def forecast_backtest(silver: DataFrame) -> DataFrame:
+    """Mean absolute errors of weekly unit forecasts per category, with and without the weather.
+
+    Each week is predicted by least-squares fits on all points before it. Points are reduced to
+    means and co-moments per week; adding these up week by week gives every fit, so no point is
+    read once per later week. Errors are null with fewer than LEAST_HISTORY earlier points, or
+    if a fit is not unique.
+
+    Returns category_name, week_start, n_train, n_test, mae_weather and mae_plain.
+    """
+    names = ["units", "is_weekend", "avg_temp", "precipitation"]
+    number = [F.col(c).cast("double") for c in names]
+    points = daily_category_points(silver).withColumn("week_start", F.trunc("capture_date", "week"))
+    points = materialize(points, "daily-points")
+    weeks = points.groupBy("category_name", "week_start").agg(
+        F.count("*").alias("n_test"),
+        F.array(*map(F.avg, number)).alias("means"),
+        F.array(*(F.covar_pop(a, b) for a in number for b in number)).alias("moments"),
+        F.array(*map(F.min, number)).alias("low"),
+        F.array(*map(F.max, number)).alias("high"),
+    )
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        k, n, out = len(names), 0, []
+        means, moments, low, high = np.zeros(k), np.zeros((k, k)), np.full(k, np.inf), np.full(k, -np.inf)
+        for r in rows.sort_values("week_start").itertuples():
+            enough = n >= LEAST_HISTORY
+            fits = [_unique_fit(means, moments, low < high, x) if enough else None for x in ([1, 2, 3], [1])]
+            out.append((r.category_name, r.week_start, n, r.n_test, *fits))
+            gap, total = np.asarray(r.means) - means, n + r.n_test
+            moments = moments + r.n_test * np.reshape(r.moments, (k, k)) + np.outer(gap, gap) * (n * r.n_test / total)
+            means, n = means + gap * (r.n_test / total), total
+            low, high = np.minimum(low, r.low), np.maximum(high, r.high)
+        return pd.DataFrame(out, columns=["category_name", "week_start", "n_train", "n_test", "weather", "plain"])
+
+    fits = weeks.groupBy("category_name").applyInPandas(
+        fit, "category_name string, week_start date, n_train long, n_test long, weather array<double>, plain array<double>"
+    )
+    plain = F.col("plain")[0] + F.col("plain")[1] * F.col("is_weekend")
+    weather = F.col("weather")[0] + sum(F.col("weather")[i] * F.col(names[i]) for i in (1, 2, 3))
+    error = lambda predicted: F.avg(F.abs(F.col("units") - predicted))
+    return points.join(fits, ["category_name", "week_start"]).groupBy("category_name", "week_start", "n_train", "n_test").agg(
+        error(weather).alias("mae_weather"), error(plain).alias("mae_plain")
+    )
+
+
 def demand_forecast(silver: DataFrame, city_weather: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
     """Next week's daily units per category and city.
 

@@ -151,3 +151,28 @@ def reading_gaps(observations: DataFrame, stations: DataFrame, elements: Sequenc
             (F.col("n_days") - (F.col("active") - 1 - F.col("active_before"))).cast("long").alias("silent_days"),
         )
     )
+
+
+def failed_reading_impact(silver: DataFrame, observations: DataFrame) -> DataFrame:
+    """City-days of silver that rest on failed readings, with their weather as it is and without them.
+
+    A reading has failed if its quality flag is X. The columns named checked_ are null where no
+    other reading of that station and day is left. Observations are cut to stations and days with
+    a failed core reading before they are reshaped.
+    """
+    readings = observations.withColumn("date", parse_compact_date("obs_date"))
+    failed = readings.where((F.col("q_flag") == "X") & F.col("element").isin(*CORE_ELEMENTS) & F.col("date").isNotNull())
+    failed = failed.groupBy("station_id", "date").agg(F.count("*").alias("n_failed"))
+    others = readings.where(~F.col("q_flag").eqNullSafe("X")).join(failed, ["station_id", "date"], "left_semi").drop("date")
+    checked = daily_weather(others).select(
+        "station_id", "date", F.col("tavg").alias("checked_avg_temp"), F.col("prcp").alias("checked_precipitation"),
+        F.col("temp_category").alias("checked_temp_category"), F.col("rain_category").alias("checked_rain_category"),
+    )
+    measures = ["avg_temp", "precipitation", "temp_category", "rain_category"]  # one value a station and day
+    city_days = silver.groupBy("city_clean", F.col("capture_date").alias("date"), "station_id").agg(
+        F.count("*").alias("n_sales"), *(F.max(c).alias(c) for c in measures)
+    )
+    found = city_days.join(failed, ["station_id", "date"]).join(checked, ["station_id", "date"], "left")
+    return found.select(
+        "city_clean", F.col("date").alias("capture_date"), "station_id", "n_failed", "n_sales", *(x for c in measures for x in (c, f"checked_{c}"))
+    )

@@ -632,7 +632,26 @@ SELECT city_clean, delivery_date, prev_station_id, station_id, prev_distance_km,
 FROM steps WHERE station_id IS DISTINCT FROM prev_station_id
 """
 
+_CHECKED_DAILY = _DAILY.replace("FROM weather_obs", "FROM weather_obs WHERE q_flag IS DISTINCT FROM 'X'")
+
+WEATHER_QUALITY_IMPACT_SQL = _SILVER_CHAIN + f"""
+, checked AS (WITH {_CHECKED_DAILY} SELECT * FROM daily),
+failed AS (
+  SELECT station_id, CAST(TRY_STRPTIME(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS date, count(*) AS n_failed
+  FROM weather_obs WHERE q_flag = 'X' AND element IN ('TMAX', 'TMIN', 'PRCP', 'TAVG') GROUP BY 1, 2
+)
+SELECT s.city_clean, s.capture_date, s.station_id, any_value(f.n_failed) AS n_failed, count(*) AS n_sales,
+       any_value(s.avg_temp) AS avg_temp, any_value(c.tavg) AS checked_avg_temp,
+       any_value(s.precipitation) AS precipitation, any_value(c.prcp) AS checked_precipitation,
+       any_value(s.temp_category) AS temp_category, any_value(c.temp_category) AS checked_temp_category,
+       any_value(s.rain_category) AS rain_category, any_value(c.rain_category) AS checked_rain_category
+FROM silver s JOIN failed f ON f.station_id = s.station_id AND f.date = s.capture_date
+LEFT JOIN checked c ON c.station_id = s.station_id AND c.date = s.capture_date
+GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
+    "weather_quality_impact": WEATHER_QUALITY_IMPACT_SQL,
     "supermarket_city_sales": SUPERMARKET_CITY_SALES_SQL,
     "like_for_like_inflation": LIKE_FOR_LIKE_INFLATION_SQL,
     "redelivered_sales_report": REDELIVERED_SALES_REPORT_SQL,

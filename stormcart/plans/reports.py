@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import haversine_km, normalize_key, parse_compact_date
-from stormcart.operators import analytics, drift, enrich, geo, profiling, sales, weather
+from stormcart.operators import analytics, drift, enrich, geo, prices, profiling, sales, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.sources.tables import GAZETTEER, SALES, STATION_LINES, WEATHER, RawTables
 
@@ -546,3 +546,21 @@ def city_station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's looked-up station changes from delivery to delivery."""
     m = _model(spark, data_dir)
     return drift.station_drift(m.raw.sales, m.uk_stations, m.raw.gazetteer)
+
+
+def supermarket_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which supermarket is cheapest for the same goods, month by month."""
+    return prices.price_levels(_model(spark, data_dir).clean)
+
+
+def weather_quality_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-days whose weather rests on readings that failed their quality check."""
+    m = _model(spark, data_dir)
+    return weather.failed_reading_impact(m.silver_rows, enrich.readings_of_stations(m.raw.weather, m.lookup))
+
+
+def weather_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether knowing the weather improves the forecast of a week's units."""
+    from stormcart.operators.models import forecast_backtest
+
+    return forecast_backtest(_model(spark, data_dir).silver_rows)

@@ -29,8 +29,36 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on the file system that the path names."""
+    found, files = _file_system(spark, path)
+    return files.exists(found)
+
+
+def _file_system(spark: SparkSession, path: str):
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, on the file system that the path names; none if it doesn't exist."""
+    found, files = _file_system(spark, folder)
+    return [x.getPath().getName() for x in files.listStatus(found)] if files.exists(found) else []
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file with a short ASCII text."""
+    found, files = _file_system(spark, path)
+    out = files.create(found, False)
+    out.writeBytes(text)
+    out.close()
+
+
+def move_new_file(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file in one step to a name that no file has yet."""
+    found, files = _file_system(spark, path)
+    new, _ = _file_system(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(found, new):
+        raise FileExistsError(target)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame) -> None:

@@ -8,15 +8,19 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
 from stormcart.operators import star
-from stormcart.plans.jobs import Layers
+from stormcart.plans.feed import append_changes, silver_changes
+from stormcart.plans.jobs import Layers, build_silver, run_silver_to_gold
 from stormcart.plans.model import SalesWeather
 from stormcart.plans.refresh import apply_delivery
+from stormcart.plans.release import FailedChecks, read_released, release, release_report, release_star_tables, versions
 from stormcart.session import materialize
 from stormcart.sources.schemas import GAZETTEER_SCHEMA, SALES_SCHEMA, WEATHER_SCHEMA
+from stormcart.sources.sinks import write_parquet
 from stormcart.sources.tables import RawTables
 
 
@@ -158,3 +162,63 @@ def test_delivery_without_sales(spark, raw, tmp_path):
     before = facts(apply_delivery(spark, raw, raw.sales, layers))
     assert len(before) == 4
     assert facts(apply_delivery(spark, raw, empty.sales, layers)) == before
+
+
+def silver_after(raw, date):
+    """Silver built anew from the sales landed up to a date."""
+    sales = materialize(raw.sales.where(f"to_date(loaded_at) <= date'{date}'").coalesce(1))
+    return Counter(tuple(r) for r in SalesWeather(dataclasses.replace(raw, sales=sales)).silver_rows.collect())
+
+
+def test_changes_add_up_to_silver_after_every_delivery(spark, raw, tmp_path):
+    """Selby takes York's station on day 5; sales of York then go, and return nowhere."""
+    path = str(tmp_path / "feed")
+    assert append_changes(spark, raw, path).count() == 4
+    whole, _ = delivered(
+        spark, raw, sale("Beta", MILK, 4, "Selby", 5), sale("Alpha", PEAS, 2, "York", 6), sale("Alpha", MILK, 1, "Selby", 7), sale("Beta", PEAS, 2, "Leeds", 7)
+    )
+    feed = append_changes(spark, whole, path, after=day(4))
+    rows = [tuple(r) for r in feed.collect()]
+    assert Counter(rows) == Counter(tuple(r) for r in silver_changes(whole).collect())
+    assert [r[:2] for r in rows if r[1] == "delete"] == [(day(5), "delete")]
+    for n in range(1, 8):
+        stored = Counter()
+        for date, change, *row in sorted(rows, key=lambda r: (r[0], r[1])):
+            if date <= day(n):
+                stored[tuple(row)] += 1 if change == "insert" else -1
+        assert +stored == silver_after(whole, day(n)) and min(stored.values(), default=0) >= 0
+    again = append_changes(spark, whole, path, after=day(4))
+    assert Counter(tuple(r) for r in again.collect()) == Counter(rows)
+    assert silver_changes(dataclasses.replace(raw, sales=raw.sales.limit(0))).count() == 0
+
+
+def test_versions_are_released_whole_or_not_at_all(spark, raw, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    fact_rows = lambda version=None: read_released(spark, root, version)["FACT_SALES"].count()
+    assert versions(spark, root) == []
+    assert release_star_tables(spark, raw, root) == 1 and fact_rows() == 4
+    whole, _ = delivered(spark, raw, sale("Beta", PEAS, 2, "Leeds", 5))
+
+    def stopped(*_, **__):
+        raise RuntimeError("the run was stopped")
+
+    with monkeypatch.context() as patch:  # silver is written, the star tables are not
+        patch.setattr("stormcart.plans.release.run_silver_to_gold", stopped)
+        with pytest.raises(RuntimeError):
+            release_star_tables(spark, whole, root)
+    assert versions(spark, root) == [1] and fact_rows() == 4
+
+    # A run whose tables don't fit together: a product is missing.
+    layers = Layers(os.path.join(root, "runs", "unfit"))
+    build_silver(spark, whole, layers)
+    run_silver_to_gold(spark, layers)
+    products = spark.read.parquet(os.path.join(layers.gold, "DIM_PRODUCT"))
+    write_parquet(materialize(products.where("product_name != 'Peas 500g'")), os.path.join(layers.gold, "DIM_PRODUCT"))
+    with pytest.raises(FailedChecks, match="unresolved_product: 3"):
+        release(spark, root, "unfit")
+    assert versions(spark, root) == [1] and fact_rows() == 4
+
+    assert release_star_tables(spark, whole, root) == 2
+    assert fact_rows() == 5 and fact_rows(1) == 4
+    report = [tuple(r) for r in release_report(spark, root).collect()]
+    assert len(report) == 10 and {(1, "FACT_SALES", 4, False), (2, "FACT_SALES", 5, True), (2, "DIM_SUPERMARKET", 2, True)} < set(report)
