@@ -27,14 +27,23 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Documents of which the chain model learns at most, and words on each side of what it learns.
+#: Documents of which the chain model learns at most.
 TRAINING_DOCUMENTS = 8_000
-CONTEXT = 8
+
+#: It learns from stretches of so many words: at most SECRET_STRETCHES of a document's that hold
+#: secrets, and PLAIN_STRETCHES from anywhere in it.
+STRETCH = 16
+SECRET_STRETCHES = 32
+PLAIN_STRETCHES = 4
+
+#: Holds back weights that rest on few examples, such as those of the words around one secret.
+PENALTY = 1e-3
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 SHAPES, NAMES, FILES = 256, 1024, 4
 _OFFSETS = np.cumsum([0, SHAPES, SHAPES, SHAPES, NAMES, NAMES])
-FEATURES = int(_OFFSETS[-1]) + FILES
+PADDING = int(_OFFSETS[-1]) + FILES  # stands for words after a text's end
+FEATURES = PADDING + 1
 
 Span = tuple[int, int, int]  # start, end, index of its kind
 KINDS = ("assign", "access", "hex", "chain")
@@ -160,23 +169,29 @@ def _known_tags(words: Words, texts: list[str | None]) -> np.ndarray:
     return tags
 
 
+def _evenly(values: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` of the values, from all over their range."""
+    return values if len(values) <= count else values[np.linspace(0, len(values) - 1, count).astype(np.int64)]
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short stretches around known secrets, and one from each text without any."""
-    width = 2 * CONTEXT
+    """Stretches of each text: some around known secrets, and some from all over it."""
     for batch in blocks(batches):
         words = find_words(batch.column("text"))
         tags, features = _known_tags(words, batch.column("text").to_pylist()), word_features(words)
         found = []
         for a, b in zip(words.first[:-1], words.first[1:], strict=True):
-            if b - a >= width:
-                secrets = np.flatnonzero(tags[a:b] == BEGIN)[:2]
-                for k in secrets if len(secrets) else [(b - a) // 2]:
-                    start = a + min(max(k - CONTEXT, 0), b - a - width)
-                    found.append((features[start : start + width], tags[start : start + width]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x.astype(np.int32).tobytes() for x, _ in found], type=pa.binary()), pa.array([t.tobytes() for _, t in found], type=pa.binary())],
-            names=["features", "tags"],
-        )
+            secrets = a + _evenly(np.flatnonzero(tags[a:b] == BEGIN), SECRET_STRETCHES)
+            before = np.maximum(secrets - STRETCH // 2, a)
+            around = np.where(tags[before] == INSIDE, secrets, before)  # none begins within a secret
+            anywhere = _evenly(np.arange(a, max(b - STRETCH, a) + (b > a)), PLAIN_STRETCHES)
+            for start in np.unique(np.concatenate([around, anywhere[tags[anywhere] != INSIDE]])):
+                size = min(STRETCH, b - start)
+                stretch = np.full((STRETCH, features.shape[1]), PADDING, dtype=np.int32)
+                known = np.zeros(STRETCH, dtype=np.int8)
+                stretch[:size], known[:size] = features[start : start + size], tags[start : start + size]
+                found.append((stretch.tobytes(), known.tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], type=pa.binary()) for k in range(2)], names=["features", "tags"])
 
 
 def fit_chain(features: np.ndarray, tags: np.ndarray, turns: int = 80) -> Chain:
@@ -187,24 +202,28 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, turns: int = 80) -> Chain:
     before = np.concatenate([np.zeros((n, 1), dtype=np.int8), tags[:, :-1]], axis=1)
     np.add.at(true_step, (before, tags), 1)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (emit, step)]
-    one = np.eye(3)
-    flat = features.reshape(n * length, -1)
+    truth = np.eye(3)[tags]
+    flat = features.reshape(n * length, -1).astype(np.int64)
+    columns = [x.copy() for x in flat.T]
+    shares = lambda x, axes: x / x.sum(axis=axes, keepdims=True)
     for turn in range(1, turns + 1):
         scores = Chain(emit, step).scores(flat).reshape(n, length, 3)
-        forward, backward = np.empty((n, length, 3)), np.zeros((n, length, 3))
-        forward[:, 0] = step[OUTSIDE] + scores[:, 0]
+        odds, change = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(step)
+        # Only the proportions between tags matter, so each place is scaled to a sum of 1.
+        forward, backward = np.empty((n, length, 3)), np.ones((n, length, 3))
+        forward[:, 0] = shares(change[OUTSIDE] * odds[:, 0], 1)
         for k in range(1, length):
-            forward[:, k] = np.logaddexp.reduce(forward[:, k - 1, :, None] + step, axis=1) + scores[:, k]
+            forward[:, k] = shares(forward[:, k - 1] @ change * odds[:, k], 1)
         for k in range(length - 2, -1, -1):
-            backward[:, k] = np.logaddexp.reduce(step + (scores[:, k + 1] + backward[:, k + 1])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)
-        each = np.exp(forward + backward - total[:, None, None])
-        pairs = np.exp(forward[:, :-1, :, None] + step + (scores[:, 1:] + backward[:, 1:])[:, :, None, :] - total[:, None, None, None])
+            backward[:, k] = shares((odds[:, k + 1] * backward[:, k + 1]) @ change.T, 1)
+        each = shares(forward * backward, 2)
+        pairs = shares(forward[:, :-1, :, None] * change * (odds * backward)[:, 1:, None, :], (2, 3))
         expected = pairs.sum(axis=(0, 1))
         expected[OUTSIDE] += each[:, 0].sum(axis=0)
-        error = (each - one[tags]).reshape(-1, 3)
-        slope = np.stack([sum(np.bincount(flat[:, f], weights=error[:, t], minlength=FEATURES) for f in range(flat.shape[1])) for t in range(3)], axis=1)
-        for x, g, (mean, square) in zip((emit, step), (slope / n + 1e-4 * emit, (expected - true_step) / n), state, strict=True):
+        error = (each - truth).reshape(-1, 3)
+        slope = np.stack([sum(np.bincount(f, weights=e, minlength=FEATURES) for f in columns) for e in error.T.copy()], axis=1)
+        slopes = (slope / n + PENALTY * emit, (expected - true_step) / n + PENALTY * step)
+        for x, g, (mean, square) in zip((emit, step), slopes, state, strict=True):  # Adam
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             x -= 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
@@ -218,7 +237,7 @@ def fit_secrets(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Chain
     tags = [np.frombuffer(x, dtype=np.int8) for x in rows.column("tags").to_pylist()]
     if not any(x.any() for x in tags):
         return None
-    features = np.stack([np.frombuffer(x, dtype=np.int32).reshape(2 * CONTEXT, -1) for x in rows.column("features").to_pylist()])
+    features = np.stack([np.frombuffer(x, dtype=np.int32).reshape(STRETCH, -1) for x in rows.column("features").to_pylist()])
     return fit_chain(features, np.stack(tags))
 
 

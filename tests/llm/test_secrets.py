@@ -4,6 +4,7 @@ All credentials here are made up for the tests.
 """
 
 import itertools
+import os
 import random
 import re
 
@@ -58,6 +59,15 @@ def test_patterns_stay_and_chain_adds(spark):
     again = spark.createDataFrame([*enumerate(held_out)], "doc_id long, text string")
     added = {(r.doc_id, x.start) for r in find_secrets(again, chain).collect() for x in r.secrets if x.kind == "chain"}
     assert sum(x in added for x in short) >= 0.9 * len(short) > 0
+    # Hardly anything else is added but parts of made-up secrets.
+    near = sum(re.search(r"AKIA|[=:\d]", held_out[i][start:].split(maxsplit=1)[0]) is not None for i, start in added)
+    assert near >= 0.95 * len(added)
+
+
+def test_plain_texts_stay_plain(spark, data_root):
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    added = find_secrets(documents, fit_secrets(documents)).selectExpr("explode(secrets) as s").where("s.kind = 'chain'")
+    assert added.count() <= 2  # no secret there misses its pattern
 
 
 def test_best_tags_equal_search_over_all():
