@@ -650,7 +650,24 @@ LEFT JOIN checked c ON c.station_id = s.station_id AND c.date = s.capture_date
 GROUP BY 1, 2, 3
 """
 
+PRODUCT_EQUIVALENTS_SQL = _with(_CLEAN) + """, products AS (
+  SELECT category_name, unit, product_name, list(DISTINCT supermarket_name) AS sellers,
+         avg(price_unit_gbp) FILTER (WHERE price_unit_gbp > 0) AS price,
+         list_distinct(list_filter(string_split(lower(product_name), ' '), lambda x: x <> '')) AS words
+  FROM clean_sales GROUP BY 1, 2, 3
+), pairs AS (
+  SELECT a.category_name, a.unit, a.product_name AS product_a, b.product_name AS product_b,
+         len(list_intersect(a.words, b.words)) AS n, len(a.words) + len(b.words) - n AS n_either,
+         CAST(len(list_intersect(a.sellers, b.sellers)) AS BIGINT) AS n_shared_supermarkets,
+         a.price AS unit_price_a, b.price AS unit_price_b
+  FROM products a JOIN products b USING (category_name, unit) WHERE a.product_name < b.product_name
+)
+SELECT category_name, unit, product_a, product_b, n / n_either AS similarity, n_shared_supermarkets, unit_price_a, unit_price_b
+FROM pairs WHERE n > 0 AND 5 * n >= 3 * n_either
+"""
+
 REFERENCE_SQL = {
+    "product_equivalents": PRODUCT_EQUIVALENTS_SQL,
     "weather_quality_impact": WEATHER_QUALITY_IMPACT_SQL,
     "supermarket_city_sales": SUPERMARKET_CITY_SALES_SQL,
     "like_for_like_inflation": LIKE_FOR_LIKE_INFLATION_SQL,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import haversine_km, normalize_key, parse_compact_date
-from stormcart.operators import analytics, drift, enrich, geo, prices, profiling, sales, weather
+from stormcart.operators import analytics, drift, enrich, geo, prices, products, profiling, sales, weather
 from stormcart.plans.model import SalesWeather
 from stormcart.sources.tables import GAZETTEER, SALES, STATION_LINES, WEATHER, RawTables
 
@@ -553,6 +553,11 @@ def supermarket_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_levels(_model(spark, data_dir).clean)
 
 
+def product_equivalents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like goods under different names, such as own brands, with their unit prices."""
+    return products.similar_products(_model(spark, data_dir).clean)
+
+
 def weather_quality_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-days whose weather rests on readings that failed their quality check."""
     m = _model(spark, data_dir)
