@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormcart.operators import profiling, sales
-from stormcart.plans import reports
+from stormcart.plans import jobs, reports
 from stormcart.plans.model import SalesWeather
 
 
@@ -47,6 +47,12 @@ def test_copies_of_a_sale_are_combined_before_the_shuffle(spark):
         assert any("HashAggregate" in line for line in lines[shuffle + 1 : shuffle + 4])
 
 
+def test_facts_find_their_products_last(spark, sf0001):
+    fact = jobs.fact_sales_reference_join(spark, sf0001)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_name" in plan.splitlines()[first_line(plan, "Join Inner")]
+
+
 def test_sales_never_pass_through_a_single_partition(spark, sf0001):
     df = reports.prepare_sales(spark, sf0001)
     plan = executed_plan(df)
