@@ -60,8 +60,11 @@ def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner"
 
 def enrich_sales(prepared: DataFrame, daily: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Silver sales: prepared sales with the weather of their city's lookup station."""
-    city_weather = attach_city(daily, lookup)
-    return attach_weather(prepared, city_weather, how)
+    if how == "inner":
+        # Sales of cities without a station go before the join would shuffle them.
+        cities = lookup.select(F.col("city_clean").alias("_l_city"))
+        prepared = prepared.join(F.broadcast(cities), prepared["city_clean"] == cities["_l_city"], "left_semi")
+    return attach_weather(prepared, attach_city(daily, lookup), how)
 
 
 def enrich_keep_unmatched(prepared: DataFrame, daily: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -27,6 +27,44 @@ from stormcart.session import materialize, require_checkpoint_dir
 # window group (one task), so no task sorts more than about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+#: A row's hash bucket within its key value, and its number within that bucket.
+BUCKET, PLACE = "_bucket", "_place"
+
+
+def in_buckets(df: DataFrame, key: str, hashed: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``BUCKET``: each key value is split into ceil(rows / ``rows_per_bucket``) parts by hash."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows")).select(
+        F.col(key).alias("_kkey"),
+        F.greatest(F.lit(1), F.ceil(F.col("_key_rows") / F.lit(rows_per_bucket))).alias("_nbuckets"),
+    )
+    # One row per key value: sent to the rows, which stay where they are.
+    keyed = df.join(F.broadcast(per_key), F.col(key).eqNullSafe(F.col("_kkey")), "inner")
+    return keyed.withColumn(BUCKET, F.pmod(F.xxhash64(*hashed), F.col("_nbuckets"))).drop("_kkey", "_nbuckets")
+
+
+def with_places(bucketed: DataFrame, key: str, order_by: Sequence[F.Column]) -> DataFrame:
+    """Add ``PLACE``, a row's number 1..n within its key value and bucket."""
+    return bucketed.withColumn(PLACE, F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(*order_by)))
+
+
+def number_places(placed: DataFrame, key: str, id_col: str, prefix: str, start: int = 101) -> DataFrame:
+    """Turn places within buckets into consecutive ids, as ``number_rows_by_key`` gives them.
+
+    ``placed`` is read twice, so it should be a written table. Only the bucket sizes are summed.
+    """
+    sizes = placed.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(F.col(key).asc_nulls_first(), BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(key).alias("_okey"),
+        F.col(BUCKET).alias("_obucket"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    same = F.col(key).eqNullSafe(F.col("_okey")) & (F.col(BUCKET) == F.col("_obucket"))
+    joined = placed.join(F.broadcast(offsets), same, "inner")
+    return joined.withColumn(id_col, prefixed_id(prefix, F.col("_offset") + F.col(PLACE), start)).drop(
+        BUCKET, PLACE, "_okey", "_obucket", "_offset"
+    )
+
 
 def number_rows_by_key(
     df: DataFrame,
@@ -44,35 +82,12 @@ def number_rows_by_key(
     rows is numbered by many tasks. Inside one key value the order is
     ``(bucket, *order_within)``, deterministic as long as ``order_within`` is a total
     order (e.g. every column of a de-duplicated table), so a recomputed partition gets
-    the same ids. Only two small tables - rows per key, rows per bucket - are summed.
+    the same ids. The rows are shuffled once and written to the session's shared folder;
+    only two small tables - rows per key, rows per bucket - are summed.
     """
-    order_within = list(order_within)
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows")).select(
-        F.col(key).alias("_kkey"),
-        F.greatest(F.lit(1), F.ceil(F.col("_key_rows") / F.lit(rows_per_bucket))).alias("_nbuckets"),
-    )
-    keyed = df.join(per_key, F.col(key).eqNullSafe(F.col("_kkey")), "inner").withColumn(
-        "_bucket", F.pmod(F.xxhash64(*order_within), F.col("_nbuckets"))
-    ).drop("_kkey", "_nbuckets")
-    sizes = keyed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(key).asc_nulls_first(), "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(
-        F.col(key).alias("_okey"),
-        F.col("_bucket").alias("_obucket"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-    )
-    inside = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_within])
-    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
-    joined = numbered.join(
-        offsets,
-        F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_bucket") == F.col("_obucket")),
-        "inner",
-    )
-    return joined.withColumn(id_col, prefixed_id(prefix, F.col("_offset") + F.col("_rn"), start)).drop(
-        "_bucket", "_okey", "_obucket", "_offset", "_rn"
-    )
+    order = [F.col(c).asc_nulls_first() for c in order_within]
+    placed = with_places(in_buckets(df, key, order_within, rows_per_bucket), key, order)
+    return number_places(materialize(placed, "places"), key, id_col, prefix, start)
 
 
 def number_rows_sorted(

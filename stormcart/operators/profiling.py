@@ -16,6 +16,9 @@ from stormcart.functions.columns import percent
 #: Holds how often a row occurs, in tables that keep each distinct row once.
 COPIES = "_copies"
 
+#: Rows with this many copies are added up before a shuffle.
+MANY_COPIES = 10_000
+
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -26,13 +29,31 @@ def _distinct_rows(df: DataFrame) -> F.Column:
     return F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
 
 
-def count_copies(df: DataFrame) -> DataFrame:
+def _common_rows(df: DataFrame) -> list[int]:
+    """Hashes of the rows that a table holds over and over; at most a thousand, mostly none."""
+    top = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("row")).agg(F.expr("approx_top_k(row, 1000, 10000)"))
+    return [found["item"] for found in top.first()[0] if found["count"] >= MANY_COPIES]
+
+
+def count_copies(df: DataFrame, together: Sequence[str] | None = None) -> DataFrame:
     """Each distinct whole row once (NULLs equal, NaNs equal), with its number of copies.
 
-    Copies are added up inside each map task first, so a row that repeats without end
-    reaches the shuffle once per task.
+    Rows are shuffled as they are: most occur once, and looking for copies before the shuffle
+    would hold all rows of a file part in memory. Only rows that repeat without end are added up
+    inside each map task first, so that they never gather in one task. ``together`` names the
+    columns by whose values the result is partitioned.
     """
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Floating-point columns are left out, as equal numbers can have several forms (0.0, -0.0).
+    together = together or [f"`{c}`" for c, kind in df.dtypes if kind not in ("double", "float")]
+    if not together:
+        return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
+    rows = df.withColumn(COPIES, F.lit(1).cast("long"))
+    if common := _common_rows(df):
+        is_common = F.xxhash64(*columns).isin(common)
+        combined = df.where(is_common).groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
+        rows = combined.unionByName(rows.where(~is_common))
+    return rows.repartition(*together).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
 
 
 def null_profile(df: DataFrame, table_name: str | None = None, with_duplicates: bool = False) -> DataFrame:

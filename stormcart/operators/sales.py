@@ -18,7 +18,15 @@ from stormcart.functions.columns import (
     is_weekend,
     normalize_key,
 )
-from stormcart.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows_by_key
+from stormcart.operators.keys import (
+    BUCKET,
+    DEFAULT_ROWS_PER_BUCKET,
+    PLACE,
+    in_buckets,
+    number_places,
+    number_rows_by_key,
+    with_places,
+)
 from stormcart.operators.profiling import COPIES, count_copies
 
 
@@ -55,10 +63,21 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
 def clean_sales(sales: DataFrame) -> DataFrame:
     """One copy of each distinct complete sales row.
 
-    Copies are combined inside each map task before the shuffle, so a row that is
-    delivered over and over never gathers in one task.
+    A row that is delivered over and over never gathers in one task (see ``count_copies``).
+    """
+    return count_copies(drop_null_rows(sales)).drop(COPIES)
+
+
+def count_and_place(sales: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each distinct sales row with its number of copies and its place among its day's sales.
+
+    One shuffle of the sales serves both. The complete rows of a bucket have the first places,
+    so ``prepare_sales`` can number them without moving them again.
     """
-    return drop_null_rows(sales).dropDuplicates()
+    bucketed = in_buckets(sales, "capture_date", sales.columns, rows_per_bucket)
+    counted = count_copies(bucketed, together=["capture_date", BUCKET])
+    order = [incomplete(sales), *[F.col(c).asc_nulls_first() for c in sales.columns]]
+    return with_places(counted, "capture_date", order)
 
 
 def kept_rows(counted: DataFrame) -> DataFrame:
@@ -137,15 +156,14 @@ def with_sale_attributes(clean: DataFrame) -> DataFrame:
 
 
 def prepare_sales(clean: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Cleaned sales with derived columns and ``transc_id`` numbered by capture date."""
-    base_cols = clean.columns
-    enriched = with_sale_attributes(clean)
-    numbered = number_rows_by_key(
-        enriched,
-        key="capture_date",
-        order_within=base_cols,
-        id_col="transc_id",
-        prefix="transc_",
-        rows_per_bucket=rows_per_bucket,
-    )
-    return numbered.select(*enriched.columns, "transc_id")
+    """Cleaned sales with derived columns and ``transc_id`` numbered by capture date.
+
+    Sales that have their places already (``count_and_place``, written) are not shuffled again.
+    """
+    columns = [c for c in clean.columns if c not in (BUCKET, PLACE)]
+    if PLACE in clean.columns:
+        numbered = number_places(clean, "capture_date", "transc_id", "transc_")
+    else:
+        numbered = number_rows_by_key(clean, "capture_date", columns, "transc_id", "transc_", rows_per_bucket=rows_per_bucket)
+    enriched = with_sale_attributes(numbered)
+    return enriched.select(*[c for c in enriched.columns if c != "transc_id"], "transc_id")

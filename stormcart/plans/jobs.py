@@ -71,7 +71,8 @@ def run_raw_to_silver(spark: SparkSession, data_dir: str, layers: Layers, strate
 def build_silver(spark: SparkSession, raw: RawTables, layers: Layers, strategy: str = "two_stage") -> None:
     """Clean, profile, match and enrich; write silver sales, lookup, profile and quarantine."""
     # The one shuffle of whole sales rows; profile, rejects and clean sales all come from it.
-    counted = materialize(profiling.count_copies(raw.sales), "sales-copies")
+    placed = materialize(sales.count_and_place(raw.sales), "sales-copies")
+    counted = placed.select(*raw.sales.columns, profiling.COPIES)
     # Profile nulls and duplicates before cleaning (and after, for comparison).
     write_parquet(profiling.quality_report(quality_stages(raw, counted)), layers.quality)
     # Drop weather columns that are mostly empty, as measured on this delivery.
@@ -80,7 +81,7 @@ def build_silver(spark: SparkSession, raw: RawTables, layers: Layers, strategy:
     model = SalesWeather(raw, strategy)
     write_parquet(model.lookup, layers.silver_lookup)
     written_lookup = spark.read.parquet(layers.silver_lookup)
-    model_from_lookup = SalesWeather(raw, strategy, lookup=written_lookup, clean=sales.kept_rows(counted))
+    model_from_lookup = SalesWeather(raw, strategy, lookup=written_lookup, counted=placed)
     write_parquet(model_from_lookup.silver, layers.silver_sales)
 
 

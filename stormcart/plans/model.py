@@ -2,8 +2,8 @@
 
 ``SalesWeather`` wires the operators into the raw-to-silver flow. A property is built
 when it is first asked for, so a query plans only the part of the flow that it needs, and
-Catalyst prunes unused columns end to end. ``cities`` and ``lookup`` are written to the
-shared folder at that moment; all others stay lazy.
+Catalyst prunes unused columns end to end. ``cities``, ``lookup`` and
+the sales behind ``prepared`` are written to the shared folder at that moment; all others stay lazy.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ class SalesWeather:
     ``strategy`` chooses the city-station lookup: ``"two_stage"`` (each station picks
     its nearest city, each city keeps its closest picker) or ``"nearest"`` (each city
     gets its truly nearest station). A ``lookup`` already built (e.g. read back from
-    the silver layer) replaces the matching, and ``clean`` sales replace the cleaning.
+    the silver layer) replaces the matching, and written sales from
+    ``sales.count_and_place`` (``counted``) replace the cleaning.
     """
 
     def __init__(
@@ -32,12 +33,12 @@ class SalesWeather:
         raw: RawTables,
         strategy: str = "two_stage",
         lookup: DataFrame | None = None,
-        clean: DataFrame | None = None,
+        counted: DataFrame | None = None,
     ):
         self.raw = raw
         self.strategy = strategy
         self._given_lookup = lookup
-        self._given_clean = clean
+        self._given_counted = counted
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, strategy: str = "two_stage") -> SalesWeather:
@@ -46,7 +47,9 @@ class SalesWeather:
     # -- sales -------------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        return sales.clean_sales(self.raw.sales) if self._given_clean is None else self._given_clean
+        if self._given_counted is None:
+            return sales.clean_sales(self.raw.sales)
+        return sales.kept_rows(self._given_counted).select(*self.raw.sales.columns)
 
     @cached_property
     def prepared_rows(self) -> DataFrame:
@@ -55,7 +58,10 @@ class SalesWeather:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return sales.prepare_sales(self.clean)
+        counted = self._given_counted
+        if counted is None:
+            counted = materialize(sales.count_and_place(self.raw.sales), "sales-copies")
+        return sales.prepare_sales(sales.kept_rows(counted))
 
     # -- stations and cities ----------------------------------------------
     @cached_property

@@ -47,12 +47,29 @@ def test_copies_of_a_sale_are_combined_before_the_shuffle(spark):
         assert any("HashAggregate" in line for line in lines[shuffle + 1 : shuffle + 4])
 
 
+def test_sales_that_rarely_repeat_are_shuffled_without_a_table_of_them(spark, sf0001):
+    plan = executed_plan(SalesWeather.load(spark, sf0001).clean)
+    lines = plan.splitlines()
+    shuffle = first_line(plan, "Exchange hashpartitioning")
+    assert not any("HashAggregate" in line for line in lines[shuffle + 1 : shuffle + 4])
+
+
+def test_sales_are_numbered_from_one_written_table(spark, sf0001):
+    # A second read of the sales must not clean them again.
+    assert "keys=[supermarket_name" not in executed_plan(SalesWeather.load(spark, sf0001).prepared)
+
+
 def test_facts_find_their_products_last(spark, sf0001):
     fact = jobs.fact_sales_reference_join(spark, sf0001)
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "product_name" in plan.splitlines()[first_line(plan, "Join Inner")]
 
 
+def test_sales_of_cities_without_a_station_go_before_the_weather_join(spark, sf0001):
+    plan = SalesWeather.load(spark, sf0001).silver._jdf.queryExecution().optimizedPlan().toString()
+    assert first_line(plan, "Join LeftSemi", "city_clean") > first_line(plan, "Join Inner", "capture_date")
+
+
 def test_sales_never_pass_through_a_single_partition(spark, sf0001):
     df = reports.prepare_sales(spark, sf0001)
     plan = executed_plan(df)

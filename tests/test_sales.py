@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 from stormcart.operators import sales
+from stormcart.operators.profiling import count_copies
+from stormcart.session import materialize
 from stormcart.sources.schemas import SALES_SCHEMA
 
 T0 = dt.datetime(2024, 1, 2, 3, 0, 0)
@@ -42,6 +44,24 @@ def test_prepare_sales_derives_columns_and_numbers_by_date(spark):
     assert first["quantity"] == 4 and first["city_clean"] == "york" and first["day_name"] == "Mon"
 
 
+def test_counted_sales_are_numbered_like_cleaned_ones(spark):
+    df = spark.createDataFrame(_rows(), SALES_SCHEMA)
+    for per_bucket in (1, 1_000_000):
+        counted = materialize(sales.count_and_place(df, rows_per_bucket=per_bucket))
+        assert sorted(r[0] for r in counted.select("_copies").collect()) == [1, 1, 1, 2, 3]
+        prepared = {r["transc_id"]: r for r in sales.prepare_sales(sales.kept_rows(counted)).collect()}
+        assert sorted(prepared) == ["transc_101", "transc_102", "transc_103"]
+        assert prepared["transc_103"]["capture_date"] == dt.date(2024, 1, 6)
+
+
+def test_a_sale_without_end_counts_all_its_copies(spark):
+    # Made-up sales for the test: one row a hundred thousand times among others.
+    sale = spark.range(100_300).selectExpr("if(id < 100000, 'Tea', concat('Milk ', id)) as product", "if(id % 2 = 0, 0.0D, -0.0D) as price")
+    counted = {r["product"]: r["_copies"] for r in count_copies(sale).collect()}
+    assert len(counted) == 301 and counted["Tea"] == 100_000
+    assert sales.clean_sales(sale).count() == 301
+
+
 def test_expand_copies_repeats_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7)], "k string, n long")
     got = sorted(r["k"] for r in sales.expand_copies(df, "n", chunk=3).collect())
