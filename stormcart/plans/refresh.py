@@ -50,7 +50,7 @@ def touched_dates(raw: RawTables, delivery: DataFrame, changed: DataFrame) -> Da
 
 def with_stored_ids(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each fresh silver row its stored transc_id, or an unused one if it has none."""
-    known = fresh.join(stored.select(*SALES_COLUMNS, "transc_id"), SALES_COLUMNS, "left")
+    known = materialize(fresh.join(stored.select(*SALES_COLUMNS, "transc_id"), SALES_COLUMNS, "left"), "known")
     top = stored.agg(F.max(id_number("transc_id")).alias("top")).first()["top"] or 100
     new = number_rows_by_key(
         known.where("transc_id is null").drop("transc_id"), "capture_date", SALES_COLUMNS, "transc_id", "transc_", start=top + 1
@@ -82,10 +82,11 @@ def apply_delivery(spark: SparkSession, raw: RawTables, delivery: DataFrame, lay
     """
     lookup = SalesWeather(raw).lookup
     first = not path_exists(spark, layers.silver_lookup)
-    silver = SalesWeather(raw, lookup=lookup).silver
-    columns, schema = silver.columns, silver.schema
+    # All sales are numbered in the first call only; later ones need no more than the columns.
+    model = SalesWeather(raw if first else dataclasses.replace(raw, sales=raw.sales.limit(0)), lookup=lookup)
+    columns, schema = model.silver.columns, model.silver.schema
     if first:
-        silver = materialize(silver, "silver")
+        silver = materialize(model.silver, "silver")
         dates = materialize(silver.select("capture_date").distinct(), "touched-dates")
     else:
         changed = materialize(changed_cities(spark.read.parquet(layers.silver_lookup), lookup), "changed-cities")
@@ -94,7 +95,7 @@ def apply_delivery(spark: SparkSession, raw: RawTables, delivery: DataFrame, lay
         landed = raw.sales.join(F.broadcast(dates), "capture_date", "left_semi").select(*SALES_COLUMNS)
         fresh = SalesWeather(dataclasses.replace(raw, sales=landed), lookup=lookup).silver_rows
         stored = spark.read.schema(schema).parquet(layers.silver_sales)
-        silver = materialize(with_stored_ids(materialize(fresh, "fresh"), stored).select(*columns), "silver")
+        silver = materialize(with_stored_ids(fresh, stored).select(*columns), "silver")
     replace_partitions(silver, layers.silver_sales, "capture_date", dates)
 
     days = star.dim_date(silver)

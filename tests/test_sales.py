@@ -7,6 +7,7 @@ import math
 
 from stormcart.operators import sales
 from stormcart.operators.profiling import count_copies
+from stormcart.plans.refresh import with_stored_ids
 from stormcart.session import materialize
 from stormcart.sources.schemas import SALES_SCHEMA
 
@@ -62,6 +63,14 @@ def test_a_sale_without_end_counts_all_its_copies(spark):
     assert sales.clean_sales(sale).count() == 301
 
 
+def test_stored_ids_are_looked_up_once(spark):
+    clean = sales.clean_sales(spark.createDataFrame(_rows(), SALES_SCHEMA))
+    stored = materialize(sales.prepare_sales(clean).where("transc_id <> 'transc_102'"))
+    found = with_stored_ids(clean, stored)
+    assert sorted(r["transc_id"] for r in found.collect()) == ["transc_101", "transc_103", "transc_104"]
+    assert "LeftOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_expand_copies_repeats_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7)], "k string, n long")
     got = sorted(r["k"] for r in sales.expand_copies(df, "n", chunk=3).collect())
