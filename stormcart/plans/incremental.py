@@ -20,6 +20,7 @@ Silver by capture day
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from collections.abc import Sequence
 
@@ -147,11 +148,12 @@ def silver_upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         in_group = upto.where(F.col("_batch") >= F.lit(start))
         touched = materialize(in_group.where(F.col("capture_date").isNotNull()).select("capture_date").distinct(), "touched-dates")
         so_far = RawTables(upto.drop("_batch"), raw.weather, raw.station_lines, raw.gazetteer_raw)
-        fresh = SalesWeather(so_far).silver
+        # Only sales of these dates are cleaned and numbered; the lookup follows from all that landed.
+        dated = so_far.sales.join(F.broadcast(touched), "capture_date", "left_semi").select(*so_far.sales.columns)
+        fresh = SalesWeather(dataclasses.replace(so_far, sales=dated), lookup=SalesWeather(so_far).lookup).silver
         columns, schema = fresh.columns, fresh.schema
         number = prefixed_id("transc_", id_number("transc_id") - F.lit(100), top + 1)
-        rows = fresh.join(F.broadcast(touched), "capture_date", "left_semi").select(*columns).withColumn("transc_id", number)
-        rows = materialize(rows, "silver")
+        rows = materialize(fresh.withColumn("transc_id", number), "silver")
         replace_partitions(rows, root, "capture_date", touched)
         top = rows.agg(F.max(id_number("transc_id")).alias("top")).first()["top"] or top
     return spark.read.schema(schema).parquet(root).select(*columns)
