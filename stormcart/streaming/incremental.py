@@ -151,6 +151,15 @@ def merged_daily_weather(spark: SparkSession, partials: str) -> DataFrame:
     return weather.finish_daily(wide).select(*weather.DAILY_COLUMNS)
 
 
+def with_city_weather(rows: DataFrame, city_weather: DataFrame) -> DataFrame:
+    """Sales of one batch with their city's weather that day.
+
+    The weather table is small as a file but many times larger unpacked, and grows with cities
+    and days, so it is never gathered on the driver for a broadcast.
+    """
+    return enrich.attach_weather(rows, city_weather.hint("merge"), "inner")
+
+
 def sales_enrichment_stream(
     spark: SparkSession,
     landing: str,
@@ -171,7 +180,7 @@ def sales_enrichment_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = sales.with_sale_attributes(accept_sales(batch, batch_id, accepted))
-        _partials_writer(target)(enrich.attach_weather(rows, city_weather, "inner"), batch_id)
+        _partials_writer(target)(with_city_weather(rows, city_weather), batch_id)
 
     _run(
         stream.writeStream.foreachBatch(write)

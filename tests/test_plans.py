@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stormcart.operators import profiling, sales
 from stormcart.plans import jobs, reports
 from stormcart.plans.model import SalesWeather
+from stormcart.session import materialize
+from stormcart.streaming.incremental import with_city_weather
 
 
 def executed_plan(df) -> str:
@@ -70,6 +72,12 @@ def test_sales_of_cities_without_a_station_go_before_the_weather_join(spark, sf0
     assert first_line(plan, "Join LeftSemi", "city_clean") > first_line(plan, "Join Inner", "capture_date")
 
 
+def test_weather_for_streamed_sales_is_not_gathered_for_a_broadcast(spark, sf0001):
+    model = SalesWeather.load(spark, sf0001)
+    joined = with_city_weather(model.prepared_rows, materialize(model.city_weather))
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sales_never_pass_through_a_single_partition(spark, sf0001):
     df = reports.prepare_sales(spark, sf0001)
     plan = executed_plan(df)
