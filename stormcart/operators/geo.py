@@ -40,6 +40,9 @@ from stormcart.functions.columns import (
     unit_vector,
 )
 
+#: A task searches for about so many points' neighbours, each among some hundred candidates.
+QUERIES_PER_TASK = 20_000
+
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -142,7 +145,7 @@ def _levels_from_extent(n: int, extents: list[float]) -> list[float]:
         return []
     ext = sorted(extents)
     area = max(ext[1] * ext[2], 1e-12)
-    h = min(max(8.0 * math.sqrt(area / n), 1e-6), 2.0)
+    h = min(max(4.0 * math.sqrt(area / n), 1e-6), 2.0)
     levels = []
     while h < 2.0:
         levels.append(h)
@@ -153,7 +156,7 @@ def _levels_from_extent(n: int, extents: list[float]) -> list[float]:
 def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     """Cell sizes to try, starting from the candidates' density.
 
-    The first size puts about 64 distinct candidate locations in a cell, spread over
+    The first size puts about 16 distinct candidate locations in a cell, spread over
     the area the candidates span (from one aggregation of their 3-D extent), so the
     first level nearly always resolves every query - one round of jobs - while the work
     per query stays bounded by the local density, not by the total count; each later
@@ -166,8 +169,8 @@ def grid_levels(candidates_xyz: DataFrame, prefix: str = "_k") -> list[float]:
     return _levels_from_extent(row["n"] or 0, [float(row[f"e{a}"] or 0.0) for a in "xyz"])
 
 
-def _search_plan(q: DataFrame, c: DataFrame) -> tuple[list[float], bool]:
-    """Grid levels and which side to copy into neighbouring cells, from one aggregation."""
+def _search_plan(q: DataFrame, c: DataFrame) -> tuple[list[float], bool, int]:
+    """Grid levels, which side to copy into neighbouring cells, and how many tasks to search in, from one aggregation."""
     tagged = q.select(F.lit(True).alias("_is_q"), *[F.lit(None).cast("double").alias(f"_k{a}") for a in "xyz"]).unionByName(
         c.select(F.lit(False).alias("_is_q"), *[F.col(f"_k{a}") for a in "xyz"])
     )
@@ -179,7 +182,7 @@ def _search_plan(q: DataFrame, c: DataFrame) -> tuple[list[float], bool]:
         *[(F.max(f"_k{a}") - F.min(f"_k{a}")).alias(f"e{a}") for a in "xyz"],
     ).first()
     levels = _levels_from_extent(row["n"] or 0, [float(row[f"e{a}"] or 0.0) for a in "xyz"])
-    return levels, row["nq"] <= row["nc"]
+    return levels, row["nq"] <= row["nc"], math.ceil(row["nq"] / QUERIES_PER_TASK)
 
 
 def nearest_neighbor(
@@ -233,26 +236,35 @@ def nearest_neighbor(
     )
     # The neighbour relation between cells is symmetric, so whichever side has fewer
     # rows is the one copied into its 27 neighbouring cells.
-    found_levels, explode_queries = _search_plan(q, c)
+    found_levels, explode_queries, tasks = _search_plan(q, c)
     if levels is None:
         levels = found_levels
 
-    def level_pairs(left: DataFrame, h: float) -> DataFrame:
+    def scored_pairs(left: DataFrame, h: float, also: Sequence[str] = ()) -> DataFrame:
+        point = [*query_key, "_qlat", "_qlng", *also]
         if explode_queries:
-            qe = left.select(*query_key, "_qlat", "_qlng", _neighbour_cells("_q", h).alias("_n")).select(
-                *query_key, "_qlat", "_qlng", "_n.*"
-            )
+            qe = left.select(*point, _neighbour_cells("_q", h).alias("_n")).select(*point, "_n.*")
             ce = c.select(*cand_cols, "_clat", "_clng", *_cell("_k", h))
         else:
-            qe = left.select(*query_key, "_qlat", "_qlng", *_cell("_q", h))
+            qe = left.select(*point, *_cell("_q", h))
             ce = c.select(*cand_cols, "_clat", "_clng", _neighbour_cells("_k", h).alias("_n")).select(
                 *cand_cols, "_clat", "_clng", "_n.*"
             )
-        return qe.join(ce, keys + ["_cx", "_cy", "_cz"], "inner")
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        scored = pairs.withColumn("distance_km", haversine_km("_qlat", "_qlng", "_clat", "_clng"))
-        return scored.groupBy(*query_key).agg(F.min(F.struct(*carried)).alias("_best"))
+        cell = [*keys, "_cx", "_cy", "_cz"]
+        if tasks > 1:
+            # The points take few bytes but form many pairs, so bytes don't tell how many tasks they need.
+            qe = qe.repartition(tasks, *cell)
+        return qe.join(ce, cell, "inner").withColumn("distance_km", haversine_km("_qlat", "_qlng", "_clat", "_clng"))
+
+    def best_of(left: DataFrame, h: float, bound: float = math.inf) -> DataFrame:
+        # The least distance comes first: a plain number is kept in a hash table, whereas the least
+        # of whole candidates would have all pairs sorted. Then only ties are left to compare.
+        least = scored_pairs(left, h).groupBy(*query_key).agg(F.min("distance_km").alias("_least"))
+        least = least.where(F.col("_least") < F.lit(bound)).withColumnsRenamed({k: f"_l_{k}" for k in query_key})
+        least = materialize(least, "least")
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in query_key])
+        tied = scored_pairs(left.join(least, same), h, ["_least"]).where(F.col("distance_km") <= F.col("_least") * (1 + 1e-12))
+        return tied.groupBy(*query_key).agg(F.min(F.struct(*carried)).alias("_best"))
 
     def same_key(left: DataFrame, right: DataFrame) -> Column:
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in query_key])
@@ -260,10 +272,8 @@ def nearest_neighbor(
     resolved = []
     remaining = q
     for h in levels:
-        best = best_of(level_pairs(remaining, h))
         # Strictly inside the certified radius: nothing outside the block can tie.
-        bound = _chord_to_km(h) * (1 - 1e-9)
-        certain = materialize(best.where(F.col("_best.distance_km") < F.lit(bound)), "nearest")
+        certain = materialize(best_of(remaining, h, bound=_chord_to_km(h) * (1 - 1e-9)), "nearest")
         resolved.append(certain)
         remaining = remaining.join(certain, same_key(remaining, certain), "left_anti")
         if remaining.isEmpty():
@@ -271,7 +281,7 @@ def nearest_neighbor(
     else:
         # Last level for queries with nothing nearby: cells of size 2 put the whole unit
         # sphere inside every block, so the best candidate found is exact.
-        resolved.append(best_of(level_pairs(remaining, 2.0)))
+        resolved.append(best_of(remaining, 2.0))
     out = reduce(DataFrame.unionByName, resolved)
     return out.select(
         *query_key,

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from stormcart.operators import geo
+from stormcart.session import materialize
 
 
 def hav(lat1, lon1, lat2, lon2):
@@ -125,3 +126,19 @@ def test_one_to_one_matching_of_few_distant_stations(spark):
     stations = spark.createDataFrame(places, "station_id string, latitude double, longitude double")
     nearest = min(places, key=lambda s: hav(51.0, 0.0, s[1], s[2]))[0]
     assert [r.station_id for r in geo.match_stations_one_to_one(stations, cities).collect()] == [nearest]
+
+
+def test_pairs_are_not_sorted_for_the_nearest(spark, monkeypatch):
+    # Made-up places for the test. A task that sorts holds all pairs of its points at once.
+    monkeypatch.setattr(geo, "QUERIES_PER_TASK", 100)
+    written = []
+    monkeypatch.setattr(geo, "materialize", lambda df, name: written.append((name, df)) or materialize(df, name))
+    qs = spark.createDataFrame([(i, *p) for i, p in enumerate(_points(300, 3))], "qid int, lat double, lng double")
+    cs = spark.createDataFrame([(str(i), *p) for i, p in enumerate(_points(300, 4))], "cid string, clat double, clng double")
+    found = geo.nearest_neighbor(
+        qs, cs, query_key=["qid"], query_lat="lat", query_lng="lng", cand_lat="clat", cand_lng="clng", payload=["cid"], tiebreak=["cid"]
+    )
+    assert found.count() == 300
+    name, least = written[0]
+    plan = least._jdf.queryExecution().executedPlan().toString()
+    assert name == "least" and "SortAggregate" not in plan and "REPARTITION_BY_NUM" in plan
