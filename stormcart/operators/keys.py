@@ -24,8 +24,9 @@ from stormcart.functions.columns import prefixed_id
 from stormcart.session import materialize, require_checkpoint_dir
 
 # Rows per hash bucket when a key value is split: each bucket is numbered by one
-# window group (one task), so no task sorts more than about this many rows.
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# window group (one task). A task gets several buckets; they are small, so that tasks
+# get about equally many rows even when a few hundred dates hold all of a large table.
+DEFAULT_ROWS_PER_BUCKET = 50_000
 
 #: A row's hash bucket within its key value, and its number within that bucket.
 BUCKET, PLACE = "_bucket", "_place"

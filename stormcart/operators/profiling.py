@@ -6,6 +6,7 @@ plus one de-duplicating pass for duplicates, returned as tables rather than prin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ COPIES = "_copies"
 #: Rows with this many copies are added up before a shuffle.
 MANY_COPIES = 10_000
 
+#: About so many rows are compared in one task, however large the table is.
+ROWS_PER_TASK = 500_000
+
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -29,10 +33,12 @@ def _distinct_rows(df: DataFrame) -> F.Column:
     return F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
 
 
-def _common_rows(df: DataFrame) -> list[int]:
-    """Hashes of the rows that a table holds over and over; at most a thousand, mostly none."""
-    top = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("row")).agg(F.expr("approx_top_k(row, 1000, 10000)"))
-    return [found["item"] for found in top.first()[0] if found["count"] >= MANY_COPIES]
+def _common_rows(df: DataFrame) -> tuple[list[int], int]:
+    """Hashes of the rows that a table holds over and over (at most a thousand, mostly none), and the number of other rows."""
+    hashed = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    top, total = hashed.agg(F.expr("approx_top_k(row, 1000, 10000)"), F.count(F.lit(1))).first()
+    common = [found for found in top if found["count"] >= MANY_COPIES]
+    return [found["item"] for found in common], total - sum(found["count"] for found in common)
 
 
 def count_copies(df: DataFrame, together: Sequence[str] | None = None) -> DataFrame:
@@ -41,7 +47,8 @@ def count_copies(df: DataFrame, together: Sequence[str] | None = None) -> DataFr
     Rows are shuffled as they are: most occur once, and looking for copies before the shuffle
     would hold all rows of a file part in memory. Only rows that repeat without end are added up
     inside each map task first, so that they never gather in one task. ``together`` names the
-    columns by whose values the result is partitioned.
+    columns by whose values the result is partitioned. Large tables are dealt to as many tasks as
+    they have rows for, so that a task's memory doesn't grow with the table.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
     # Floating-point columns are left out, as equal numbers can have several forms (0.0, -0.0).
@@ -49,11 +56,14 @@ def count_copies(df: DataFrame, together: Sequence[str] | None = None) -> DataFr
     if not together:
         return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
     rows = df.withColumn(COPIES, F.lit(1).cast("long"))
-    if common := _common_rows(df):
+    common, others = _common_rows(df)
+    if common:
         is_common = F.xxhash64(*columns).isin(common)
         combined = df.where(is_common).groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
         rows = combined.unionByName(rows.where(~is_common))
-    return rows.repartition(*together).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
+    tasks = math.ceil(others / ROWS_PER_TASK)
+    dealt = rows.repartition(tasks, *together) if tasks > 1 else rows.repartition(*together)
+    return dealt.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
 
 
 def null_profile(df: DataFrame, table_name: str | None = None, with_duplicates: bool = False) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from stormcart.operators import sales
+from pyspark.sql import functions as F
+
+from stormcart.operators import profiling, sales
+from stormcart.operators.keys import BUCKET, in_buckets
 from stormcart.operators.profiling import count_copies
 from stormcart.plans.refresh import with_stored_ids
 from stormcart.session import materialize
@@ -63,6 +66,15 @@ def test_a_sale_without_end_counts_all_its_copies(spark):
     assert sales.clean_sales(sale).count() == 301
 
 
+def test_sales_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    # Made-up sales for the test: two days with most of the rows.
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 20_000)
+    sale = spark.range(400_000).selectExpr("id as product", "date_add(date'2024-01-01', int(id % 2)) as capture_date")
+    for dealt in (count_copies(sale), count_copies(in_buckets(sale, "capture_date", sale.columns), together=["capture_date", BUCKET])):
+        tasks = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 400_000 and max(tasks) <= 200_000
+
+
 def test_stored_ids_are_looked_up_once(spark):
     clean = sales.clean_sales(spark.createDataFrame(_rows(), SALES_SCHEMA))
     stored = materialize(sales.prepare_sales(clean).where("transc_id <> 'transc_102'"))
