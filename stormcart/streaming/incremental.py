@@ -58,7 +58,8 @@ def accept_sales(batch: DataFrame, batch_id: int, accepted: str) -> DataFrame:
         earlier = stored.where((F.col("batch_id") < batch_id) & F.col("landing_day").isin(days))
         rows = rows.join(earlier, [*SALES_COLUMNS, "landing_day"], "left_anti")
     path = os.path.join(accepted, f"batch_id={batch_id}")
-    rows.write.mode("overwrite").partitionBy("landing_day").parquet(path)
+    # Few tasks write a day, as each writes a file of its own for every day that it holds.
+    rows.hint("rebalance", "landing_day").write.mode("overwrite").partitionBy("landing_day").parquet(path)
     return spark.read.schema(SALES_SCHEMA).parquet(path).select(*SALES_COLUMNS)
 
 
