@@ -12,6 +12,7 @@ from stormcart.functions.columns import (
     haversine_km,
     is_weekend,
     normalize_key,
+    pack_texts,
     parse_compact_date,
     pence,
     percent,
@@ -19,6 +20,7 @@ from stormcart.functions.columns import (
     rain_category,
     temp_category,
     unit_vector,
+    unpack_text,
     utc_date,
     utc_midnight_seconds,
 )
@@ -35,6 +37,7 @@ __all__ = [
     "haversine_km",
     "is_weekend",
     "normalize_key",
+    "pack_texts",
     "parse_compact_date",
     "pence",
     "percent",
@@ -42,6 +45,7 @@ __all__ = [
     "rain_category",
     "temp_category",
     "unit_vector",
+    "unpack_text",
     "utc_date",
     "utc_midnight_seconds",
 ]

@@ -24,6 +24,9 @@ HOT_MIN_C = 20.0
 
 SECONDS_PER_DAY = 86400
 
+# Packed texts: what stands between two of them, and what stands for a NULL.
+_BETWEEN, _NULL_TEXT = "\x00", "\x01"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,6 +53,26 @@ def prefixed_id(prefix: str, n, start: int = 101) -> Column:
     return F.concat(F.lit(prefix), (_col(n) + F.lit(start - 1)).cast("string"))
 
 
+def pack_texts(*texts) -> Column:
+    """Several texts as one, from which ``unpack_text`` gets each back unchanged, also a NULL.
+
+    Equal texts give equal packed texts. A shuffled row with one text is about a third smaller
+    than one with the same characters in five.
+    """
+    def marked(c) -> Column:
+        plain = F.replace(_col(c), F.lit(_NULL_TEXT), F.lit(_NULL_TEXT + "a"))
+        return F.coalesce(F.replace(plain, F.lit(_BETWEEN), F.lit(_NULL_TEXT + "b")), F.lit(_NULL_TEXT))
+
+    return F.concat_ws(_BETWEEN, *[marked(c) for c in texts])
+
+
+def unpack_text(packed, place: int) -> Column:
+    """The text at a 0-based place of ``pack_texts``."""
+    found = F.substring_index(F.substring_index(_col(packed), _BETWEEN, place + 1), _BETWEEN, -1)
+    text = F.replace(F.nullif(found, F.lit(_NULL_TEXT)), F.lit(_NULL_TEXT + "b"), F.lit(_BETWEEN))
+    return F.replace(text, F.lit(_NULL_TEXT + "a"), F.lit(_NULL_TEXT))
+
+
 def parse_compact_date(c) -> Column:
     """An integer or string ``yyyyMMdd`` as a date; NULL when it is not a calendar day."""
     return F.try_to_date(_col(c).cast("string"), "yyyyMMdd")

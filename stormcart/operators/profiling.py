@@ -12,11 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcart.functions.columns import percent
+from stormcart.functions.columns import pack_texts, percent, unpack_text
 
 #: Holds how often a row occurs, in tables that keep each distinct row once.
 COPIES = "_copies"
 
+#: Holds all texts of a row while it is shuffled.
+TEXTS = "_texts"
+
 #: Rows with this many copies are added up before a shuffle.
 MANY_COPIES = 10_000
 
@@ -48,22 +51,28 @@ def count_copies(df: DataFrame, together: Sequence[str] | None = None) -> DataFr
     would hold all rows of a file part in memory. Only rows that repeat without end are added up
     inside each map task first, so that they never gather in one task. ``together`` names the
     columns by whose values the result is partitioned. Large tables are dealt to as many tasks as
-    they have rows for, so that a task's memory doesn't grow with the table.
+    they have rows for, so that a task's memory doesn't grow with the table. On the way, a row's
+    texts are one text, which makes the shuffle smaller.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
+    texts = [c for c, kind in df.dtypes if kind == "string" and c not in (together or [])]
+    packed = [F.col(f"`{c}`") for c in df.columns if c not in texts] + ([pack_texts(*[F.col(f"`{c}`") for c in texts]).alias(TEXTS)] if texts else [])
+    rows = df.withColumn(COPIES, F.lit(1).cast("long"))
     # Floating-point columns are left out, as equal numbers can have several forms (0.0, -0.0).
-    together = together or [f"`{c}`" for c, kind in df.dtypes if kind not in ("double", "float")]
+    together = together or [f"`{c}`" for c, kind in df.select(*packed).dtypes if kind not in ("double", "float")]
     if not together:
         return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
-    rows = df.withColumn(COPIES, F.lit(1).cast("long"))
     common, others = _common_rows(df)
     if common:
         is_common = F.xxhash64(*columns).isin(common)
         combined = df.where(is_common).groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
         rows = combined.unionByName(rows.where(~is_common))
+    rows = rows.select(*packed, COPIES)
     tasks = math.ceil(others / ROWS_PER_TASK)
     dealt = rows.repartition(tasks, *together) if tasks > 1 else rows.repartition(*together)
-    return dealt.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
+    counted = dealt.groupBy(*[F.col(f"`{c}`") for c in rows.columns if c != COPIES]).agg(F.sum(COPIES).alias(COPIES))
+    unpacked = {c: unpack_text(TEXTS, i).alias(c) for i, c in enumerate(texts)}
+    return counted.select(*[unpacked.get(c, F.col(f"`{c}`")) for c in df.columns], COPIES)
 
 
 def null_profile(df: DataFrame, table_name: str | None = None, with_duplicates: bool = False) -> DataFrame:

@@ -84,15 +84,15 @@ def quality_stages(raw: RawTables, counted_sales: DataFrame | None = None) -> li
     """Tables profiled before cleaning and after it.
 
     Both sales profiles come from the distinct rows with their copies counted, which a
-    job that needs them elsewhere can pass in.
+    job that needs them elsewhere can pass in. Copies of readings are counted likewise.
     """
     counted = profiling.count_copies(raw.sales) if counted_sales is None else counted_sales
     once = sales.kept_rows(counted).withColumn(profiling.COPIES, F.lit(1).cast("long"))
     return [
-        ("raw", "weather", raw.weather),
+        ("raw", "weather", profiling.count_copies(raw.weather)),
         ("raw", "stations", raw.stations),
         ("raw", "sales", counted),
-        ("clean", "weather", weather.drop_sparse_columns(raw.weather)),
+        ("clean", "weather", profiling.count_copies(weather.drop_sparse_columns(raw.weather))),
         ("clean", "sales", once),
     ]
 

@@ -68,8 +68,9 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, but runs the plan only once
     (an eager checkpoint computes it a second time to save it), and the re-read table
-    carries real file sizes for the planner's join decisions.
+    carries real file sizes for the planner's join decisions. Zstandard makes it about a
+    quarter smaller than Spark's default.
     """
     path = fresh_work_dir(df.sparkSession, f"materialized/{name}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)

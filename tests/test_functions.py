@@ -31,6 +31,14 @@ def test_quantity_is_a_ceiling_in_double_precision_and_null_on_zero(spark):
     assert got == [4, None, 2]
 
 
+def test_packed_texts_come_back_unchanged(spark):
+    # Made-up texts for the test, some with the characters that packing itself uses.
+    rows = [("Tea", "", None), (None, None, None), ("", "", ""), ("\x01", "\x00", "\x01b\x00a"), ("a\x00", "b", "é \x01a"), ("a", "\x00b", "é \x01a")]
+    df = spark.createDataFrame(rows, "a string, b string, c string").select("*", C.pack_texts("a", "b", "c").alias("p"))
+    got = df.select("p", *[C.unpack_text("p", i) for i in range(3)]).collect()
+    assert [tuple(r)[1:] for r in got] == rows and len({r["p"] for r in got}) == len(rows)
+
+
 def test_weekend_flag_and_day_name(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 5),), (dt.date(2024, 1, 6),), (None,)], "d date")
     rows = df.select(C.is_weekend("d").alias("w"), C.day_name("d").alias("n")).collect()
