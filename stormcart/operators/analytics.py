@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcart.functions.columns import pence, utc_date
@@ -289,17 +289,29 @@ DASHBOARD_KEYS = ("month", "category_name", "supermarket_name", "temp_category",
 def sales_dashboard(fact: DataFrame, dates: DataFrame, products: DataFrame, supermarkets: DataFrame) -> DataFrame:
     """Sales and city-days by month, category, supermarket, temperature and rain, with all subtotals.
 
-    Facts are added up per city-day first, so only those few rows are copied for the 32
-    combinations of columns. A column left out of a subtotal is null.
+    Facts are added up per city-day first. What was sold on a city-day is then in one row, so that its
+    categories and supermarkets are told apart there for each of the 32 combinations of columns, and
+    only totals are shuffled. A column left out of a subtotal is null.
     """
-    city_days = (
+    sold = (
         fact.join(dates.select("date_id", F.trunc("full_date", "month").alias("month")), "date_id")
         .join(products.select("product_id", "category_name"), "product_id")
         .join(supermarkets.select("supermarket_id", "supermarket_name"), "supermarket_id")
         .groupBy(*DASHBOARD_KEYS, "station_id", "date_id")
         .agg(*_sales_measures())
     )
-    return city_days.cube(*DASHBOARD_KEYS).agg(
-        F.sum("n_sales").alias("n_sales"), F.sum("units").alias("units"), F.sum("revenue_pence").alias("revenue_pence"),
-        F.count_distinct("station_id", "date_id").alias("city_days"),
-    )
+    measures = ["n_sales", "units", "revenue_pence"]
+    city_days = sold.groupBy("station_id", "date_id").agg(F.collect_list(F.struct(*DASHBOARD_KEYS, *measures)).alias("sold"))
+    combined = city_days.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DASHBOARD_KEYS) - 1))).alias("combination"))
+
+    def kept(row: Column) -> Column:
+        """The columns of a combination; its number has a bit for each."""
+        bit = F.col("combination").bitwiseAND
+        return F.struct(*[F.when(bit(2**i) != 0, row[key]).alias(key) for i, key in enumerate(DASHBOARD_KEYS)])
+
+    a_day = F.when(F.col("station_id").isNotNull() & F.col("date_id").isNotNull(), 1).cast("long")
+    no_sales = [F.lit(None).cast("long").alias(m) for m in measures]
+    sales = F.transform("sold", lambda row: F.struct(kept(row).alias("key"), *[row[m].alias(m) for m in measures], F.lit(0).cast("long").alias("city_days")))
+    days = F.transform(F.array_distinct(F.transform("sold", kept)), lambda key: F.struct(key.alias("key"), *no_sales, a_day.alias("city_days")))
+    totals = combined.select("combination", F.inline(F.concat(sales, days))).groupBy("combination", *[f"key.{k}" for k in DASHBOARD_KEYS])
+    return totals.agg(*[F.sum(m).alias(m) for m in [*measures, "city_days"]]).drop("combination")

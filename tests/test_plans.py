@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stormcart.operators import profiling, sales
+from stormcart.operators import analytics, profiling, sales
 from stormcart.plans import jobs, reports
 from stormcart.plans.model import SalesWeather
 from stormcart.session import materialize
@@ -67,6 +67,20 @@ def test_facts_find_their_products_last(spark, sf0001):
     assert "product_name" in plan.splitlines()[first_line(plan, "Join Inner")]
 
 
+def test_dashboard_copies_no_city_day_for_its_subtotals(spark):
+    # Made-up facts for the test: two categories sold on one city-day, one of them on a second.
+    fact = spark.createDataFrame(
+        [("a", 1, "p1", "m", 2, 1.0), ("a", 1, "p2", "m", None, 2.0), ("a", 2, "p1", "m", 1, 1.0)],
+        "station_id string, date_id int, product_id string, supermarket_id string, quantity long, price_gbp double",
+    ).selectExpr("*", "'Mild' as temp_category", "'Dry' as rain_category")
+    dates = spark.sql("select explode(array(1, 2)) as date_id, date'2024-05-03' as full_date")
+    products = spark.createDataFrame([("p1", "tea"), ("p2", "milk")], "product_id string, category_name string")
+    out = analytics.sales_dashboard(fact, dates, products, spark.sql("select 'm' as supermarket_id, 'Shop' as supermarket_name"))
+    got = {r[1]: tuple(r)[5:] for r in out.where("month is null and supermarket_name is null and temp_category is null and rain_category is null").collect()}
+    assert got == {None: (3, 3, 400, 2), "tea": (2, 3, 200, 2), "milk": (1, None, 200, 1)}
+    assert "Expand" not in executed_plan(out)
+
+
 def test_sales_of_cities_without_a_station_go_before_the_weather_join(spark, sf0001):
     plan = SalesWeather.load(spark, sf0001).silver._jdf.queryExecution().optimizedPlan().toString()
     assert first_line(plan, "Join LeftSemi", "city_clean") > first_line(plan, "Join Inner", "capture_date")
