@@ -15,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormcart.functions.columns import pack_texts, unpack_text
+
+#: Holds the texts of a sale while it is shuffled to its weather.
+_TEXTS = "_sale_texts"
+
 WEATHER_OUT = ["station_id", "avg_temp", "max_temp", "min_temp", "precipitation", "temp_category", "rain_category"]
 
 
@@ -41,6 +46,23 @@ def attach_city(daily: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(sales: DataFrame) -> list[str]:
+    """The text columns that only travel along when sales are joined by city or station, and day."""
+    return [c for c, kind in sales.dtypes if kind == "string" and c not in ("city_clean", "station_id")]
+
+
+def _packed(sales: DataFrame) -> DataFrame:
+    """Sales with their texts as one, which makes a shuffle of whole rows smaller; ``_unpacked`` undoes it."""
+    texts = _texts_of(sales)
+    return sales.select(*[c for c in sales.columns if c not in texts], pack_texts(*texts).alias(_TEXTS)) if texts else sales
+
+
+def _unpacked(sales: DataFrame) -> list[F.Column]:
+    """The columns of ``sales``, to be selected from a join of its packed rows."""
+    texts = {c: unpack_text(_TEXTS, i).alias(c) for i, c in enumerate(_texts_of(sales))}
+    return [texts.get(c, F.col(c)) for c in sales.columns]
+
+
 def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner") -> DataFrame:
     """Join prepared sales to their city's weather on the capture day.
 
@@ -69,9 +91,16 @@ def enrich_sales(prepared: DataFrame, daily: DataFrame, lookup: DataFrame, how:
 
 def enrich_keep_unmatched(prepared: DataFrame, daily: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every prepared sale, with its lookup station when the city has one and the
-    station's weather when that day has a row; NULLs where nothing matched."""
+    station's weather when that day has a row; NULLs where nothing matched.
+
+    Only sales with a station are joined to the weather; the others stay where they are.
+    ``prepared`` is read twice for that, so it should come from a written table.
+    """
     stations = lookup.select(F.col("city_clean").alias("_l_city"), F.col("station_id"))
-    with_station = prepared.join(stations, prepared["city_clean"] == stations["_l_city"], "left").drop("_l_city")
+    # At most one row per gazetteer name, so it is sent to the sales.
+    known = F.broadcast(stations.where(F.col("station_id").isNotNull()))
+    same_city = prepared["city_clean"] == known["_l_city"]
+    with_station = prepared.join(known, same_city, "inner").drop("_l_city")
     dw = daily.where(F.col("date").isNotNull()).select(
         F.col("station_id").alias("_w_station"),
         F.col("date").alias("_w_date"),
@@ -82,12 +111,12 @@ def enrich_keep_unmatched(prepared: DataFrame, daily: DataFrame, lookup: DataFra
         "temp_category",
         "rain_category",
     )
-    joined = with_station.join(
-        dw,
-        (with_station["station_id"] == dw["_w_station"]) & (with_station["capture_date"] == dw["_w_date"]),
-        "left",
-    )
-    return joined.select(*prepared.columns, *WEATHER_OUT)
+    sent = _packed(with_station)
+    joined = sent.join(dw, (sent["station_id"] == dw["_w_station"]) & (sent["capture_date"] == dw["_w_date"]), "left")
+    found = joined.select(*_unpacked(with_station), *WEATHER_OUT[1:])
+    no_weather = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in WEATHER_OUT]
+    without_station = prepared.join(known, same_city, "left_anti").select(*prepared.columns, *no_weather)
+    return found.unionByName(without_station)
 
 
 def unmatched_reasons(prepared: DataFrame, gazetteer: DataFrame, daily: DataFrame, lookup: DataFrame) -> DataFrame:

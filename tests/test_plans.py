@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stormcart.operators import analytics, profiling, sales
+from stormcart.operators import analytics, enrich, profiling, sales
 from stormcart.plans import jobs, reports
 from stormcart.plans.model import SalesWeather
 from stormcart.session import materialize
@@ -86,6 +86,32 @@ def test_sales_of_cities_without_a_station_go_before_the_weather_join(spark, sf0
     assert first_line(plan, "Join LeftSemi", "city_clean") > first_line(plan, "Join Inner", "capture_date")
 
 
+@pytest.fixture
+def sales_and_weather(spark):
+    """Made-up sales for the tests: two in a city with a station (one on a day without weather), one elsewhere."""
+    prepared = spark.sql(
+        """select * from values ('Shop', null, 1.5, 'leeds', date'2024-05-03', 't1'), ('', 'Tea', 2.5, 'leeds', date'2024-05-04', 't2'),
+        ('Shop', 'Milk', 3.5, 'nowhere', date'2024-05-03', 't3') as t(supermarket_name, product_name, price_gbp, city_clean, capture_date, transc_id)"""
+    )
+    daily = spark.sql(
+        """select 'UK1' as station_id, date'2024-05-03' as date, 9.5d as tavg, 12d as tmax, 7d as tmin, 0d as prcp,
+        'Cold' as temp_category, 'Dry' as rain_category"""
+    )
+    lookup = spark.sql("select 'UK1' as station_id, 'leeds' as city_clean")
+    return materialize(prepared), materialize(daily), materialize(lookup)
+
+
+def test_only_sales_with_a_station_are_shuffled_to_the_weather(sales_and_weather):
+    out = enrich.enrich_keep_unmatched(*sales_and_weather)
+    assert {r["transc_id"]: (r[0], r[1], *tuple(r)[6:]) for r in out.collect()} == {
+        "t1": ("Shop", None, "UK1", 9.5, 12.0, 7.0, 0.0, "Cold", "Dry"),
+        "t2": ("", "Tea", "UK1", *[None] * 6),
+        "t3": ("Shop", "Milk", *[None] * 7),
+    }
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert first_line(plan, "Join LeftOuter") < first_line(plan, "Join Inner") < first_line(plan, "Join LeftAnti")
+
+
 def test_weather_for_streamed_sales_is_not_gathered_for_a_broadcast(spark, sf0001):
     model = SalesWeather.load(spark, sf0001)
     joined = with_city_weather(model.prepared_rows, materialize(model.city_weather))
