@@ -63,12 +63,16 @@ def _unpacked(sales: DataFrame) -> list[F.Column]:
     return [texts.get(c, F.col(c)) for c in sales.columns]
 
 
-def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner") -> DataFrame:
+def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner", whole_rows: bool = False) -> DataFrame:
     """Join prepared sales to their city's weather on the capture day.
 
     Sales keep their columns; the weather columns follow. With ``how="inner"`` a sale
     without a city, station or weather row is dropped; ``"left"`` keeps it with NULLs.
+    Set ``whole_rows`` when all columns are wanted: a sale's texts are then shuffled as one,
+    so that none of them can be left out.
     """
+    if whole_rows:
+        return attach_weather(_packed(sales), city_weather, how).select(*_unpacked(sales), *WEATHER_OUT)
     w = city_weather.where(F.col("date").isNotNull()).select(
         F.col("city_clean").alias("_w_city"), F.col("date").alias("_w_date"), *WEATHER_OUT
     )
@@ -80,13 +84,15 @@ def attach_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner"
     return joined.select(*sales.columns, *WEATHER_OUT)
 
 
-def enrich_sales(prepared: DataFrame, daily: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Silver sales: prepared sales with the weather of their city's lookup station."""
+def enrich_sales(
+    prepared: DataFrame, daily: DataFrame, lookup: DataFrame, how: str = "inner", whole_rows: bool = False
+) -> DataFrame:
+    """Silver sales: prepared sales with the weather of their city's lookup station (see ``attach_weather``)."""
     if how == "inner":
         # Sales of cities without a station go before the join would shuffle them.
         cities = lookup.select(F.col("city_clean").alias("_l_city"))
         prepared = prepared.join(F.broadcast(cities), prepared["city_clean"] == cities["_l_city"], "left_semi")
-    return attach_weather(prepared, attach_city(daily, lookup), how)
+    return attach_weather(prepared, attach_city(daily, lookup), how, whole_rows)
 
 
 def enrich_keep_unmatched(prepared: DataFrame, daily: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -129,4 +129,4 @@ class SalesWeather:
     @cached_property
     def silver(self) -> DataFrame:
         """Weather-enriched sales with transaction ids (numbered before the join)."""
-        return enrich.enrich_sales(self.prepared, self.daily, self.lookup)
+        return enrich.enrich_sales(self.prepared, self.daily, self.lookup, whole_rows=True)

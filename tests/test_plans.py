@@ -112,6 +112,15 @@ def test_only_sales_with_a_station_are_shuffled_to_the_weather(sales_and_weather
     assert first_line(plan, "Join LeftOuter") < first_line(plan, "Join Inner") < first_line(plan, "Join LeftAnti")
 
 
+def test_whole_sales_are_shuffled_to_the_weather_with_one_text(sales_and_weather):
+    prepared, daily, lookup = sales_and_weather
+    out = enrich.enrich_sales(prepared, daily, lookup, whole_rows=True)
+    plain = enrich.enrich_sales(prepared, daily, lookup)
+    assert out.schema == plain.schema and out.collect() == plain.collect() != []
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert first_line(plan, "concat_ws") > first_line(plan, "Join Inner", "capture_date")
+
+
 def test_weather_for_streamed_sales_is_not_gathered_for_a_broadcast(spark, sf0001):
     model = SalesWeather.load(spark, sf0001)
     joined = with_city_weather(model.prepared_rows, materialize(model.city_weather))
